@@ -169,7 +169,8 @@ def nearest_seeds(adjacency: DataFrame, seeds: DataFrame, plain_steps: int = 12)
             jumps = jumps.withColumn("hops", F.col("hops") + F.col("length"))
             offers = offers.unionByName(jumps.select(*offers.columns))
         best = F.min(F.struct("hops", "seed", "improved")).alias("best")
-        merged = state.rows.unionByName(offers).groupBy("node").agg(best)
+        known = state.rows.withColumn("improved", F.lit(False))
+        merged = known.unionByName(offers).groupBy("node").agg(best)
         state.replace(merged.select("node", "best.*"))
     return state.rows.drop("improved")
 
