@@ -32,12 +32,13 @@ def approx_distinct_reviewers(
         .where(all_present(["user_id", "business_id", "review_year"]))
     )
     level = F.get(F.lit(["city_year", "city", "all"]), F.bit_count(F.grouping_id()))
+    reviewers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         skew_join(reviews, inputs.cities(spark, data_dir), "business_id")
         .groupBy("city", "review_year")
         .agg(F.hll_sketch_agg(F.xxhash64("user_id"), sketch_bits).alias("sketch"))
         .rollup("city", "review_year")
-        .agg(level.alias("level"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reviewers"))
+        .agg(level.alias("level"), reviewers.alias("reviewers"))
         .select("level", "city", "review_year", "reviewers")
     )
 
@@ -64,7 +65,7 @@ def approx_category_audience_overlap(
         return audiences.select(F.lit(0).alias("matrix"), F.struct("*").alias(name))
 
     either = F.col("either_users")
-    shared = F.col("a.users") + F.col("b.users") - either
+    shared = F.least(F.col("a.users") + F.col("b.users") - either, either, "a.users", "b.users")
     return (
         tiled_join(side("a"), side("b"), "matrix", _SKETCHES_PER_TILE)
         .where(F.col("a.category") < F.col("b.category"))
@@ -73,6 +74,6 @@ def approx_category_audience_overlap(
             F.col("a.category").alias("category_a"),
             F.col("b.category").alias("category_b"),
             either,
-            F.greatest(F.least(shared, either, "a.users", "b.users"), F.lit(0)).alias("shared_users"),
+            F.greatest(shared, F.lit(0)).alias("shared_users"),
         )
     )

@@ -37,6 +37,8 @@ def approx_frequent_phrases(
             F.expr(f"approx_top_k_accumulate(phrase, {counters})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Merging no sketches at all is an error, and an empty task forms no group.
+        .groupBy(F.lit("everything"))
         .agg(F.expr(leaders).alias("leaders"), F.sum("total").alias("total"))
         .select("total", F.inline("leaders").alias("phrase", "occurrences"))
         .where(F.col("occurrences") * one_in >= F.col("total"))

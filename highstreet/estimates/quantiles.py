@@ -18,7 +18,7 @@ ACCURACY = 2000
 def approx_popularity_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of popularity in each city, which one outlier cannot distort as it can a range."""
+    """Percentiles of popularity in each city. Unlike a range, they withstand an outlier."""
     fractions = [percentile / 100 for percentile in percentiles]
     return (
         inputs.established(spark, data_dir)

@@ -2,7 +2,7 @@
 
 What a delivery changes depends only on the lines and on what is stored. Deliveries may therefore
 be applied singly, together, out of order or twice, and a stopped job is repaired by running it
-again. The cost of a delivery is one scan of the stored keys plus the rows that it changes.
+again. The cost of a delivery is one scan of the stored table plus the rows that it changes.
 """
 
 from __future__ import annotations
@@ -16,120 +16,124 @@ from pyspark.sql.types import LongType, StructField, StructType
 from highstreet.functions.json_lines import has_value, json_fields, well_typed_columns
 from highstreet.operators.checkins import valid_check_ins
 from highstreet.operators.ranking import top_per_group
-from highstreet.sources import files, schemas
+from highstreet.sources import schemas
 from highstreet.sources.readers import read_table
-from highstreet.sources.stored_tables import BatchLog, KeyedTable
+from highstreet.sources.stored_tables import KeyedTable
 from highstreet.workspace import materialize, scratch_path
 
+# Of several rows with one id in a dump, the greatest by these columns is the current one.
+_PREFERENCE = {
+    "business": ("review_count", "stars", "is_open"),
+    "user": ("review_count", "fans", "average_stars"),
+}
 
-class BusinessTable:
-    """The current listing of every business, with the `line_id` of its last change."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = StructType([*schemas.BUSINESSES, StructField("line_id", LongType())])
-        self._table = KeyedTable(spark, path, schema, ["business_id"])
+class CurrentRecords:
+    """The current record of every business or every user, with the `line_id` of its last change."""
+
+    def __init__(self, spark: SparkSession, path: str, entity: str) -> None:
+        schema = StructType([*schemas.BY_ENTITY[entity], StructField("line_id", LongType())])
+        self._id = schema.names[0]
+        self._preference = _PREFERENCE[entity]
+        self._table = KeyedTable(spark, path, schema, [self._id])
 
     def start(self, dump: DataFrame) -> None:
-        """Store the dump, unless that has been done. Of repeated ids the fullest listing wins."""
-        preferred = ["review_count", "stars", "is_open"]
-        order = [F.desc(name) for name in [*preferred, *dump.drop(*preferred).columns]]
-        identified = dump.where(F.col("business_id").isNotNull())
-        listings = top_per_group(identified, ["business_id"], order, 1)
-        self._table.upsert(listings.withColumn("line_id", F.lit(None).cast("long")), batch=0)
+        """Store one row per id of the dump, unless the table has been started."""
+        columns = [*self._preference, *dump.drop(*self._preference).columns]
+        identified = dump.where(F.col(self._id).isNotNull())
+        records = top_per_group(identified, [self._id], [F.desc(name) for name in columns], 1)
+        self._table.upsert(records.withColumn("line_id", F.lit(None).cast("long")), batch=0)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply rows of `business_changes`. A line never replaces a row from a higher `line_id`."""
-        newest = top_per_group(changes, ["business_id"], [F.desc("line_id")], 1)
-        stored = self._table.read(only=changes).select("business_id", F.col("line_id").alias("had"))
-        newer = F.col("had").isNull() | (F.col("line_id") > F.col("had"))
-        winners = newest.join(stored, "business_id", "left").where(newer)
-        self._table.upsert(winners, self._table.last_batch() + 1)
+        """Apply rows of `changed_records`. A line never replaces a row from a higher `line_id`."""
+        versions = self._table.read(only=changes).unionByName(changes.drop("received_at"))
+        newest = top_per_group(versions, [self._id], [F.desc("line_id")], 1)
+        self._table.upsert(newest, self._table.last_batch() + 1)
 
     def read(self) -> DataFrame:
-        """One row per business."""
+        """One row per id."""
         return self._table.read()
 
 
 class MonthlyCheckIns:
     """Distinct check-ins counted per business and month.
 
-    A log of the check-ins seen so far tells new ones from resent ones. The counts follow the log
-    under the same batch numbers, so after a stop between the two writes they catch up.
+    A stored row keeps the times that it counts, to tell a resent check-in from a new one. A month
+    has under three million seconds, which bounds the row however busy the business is.
     """
 
-    _SEEN = "business_id string, timestamp timestamp_ntz"
-    _COUNTS = "business_id string, month_start date, check_ins long, last_check_in timestamp_ntz"
     _KEY = ("business_id", "month_start")
+    _COLUMNS = (
+        "business_id string, month_start date, check_ins long, last_check_in timestamp_ntz, "
+        "times array<timestamp_ntz>"
+    )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._seen = BatchLog(spark, files.child(path, "seen"), StructType.fromDDL(self._SEEN))
-        self._counts = KeyedTable(
-            spark, files.child(path, "counts"), StructType.fromDDL(self._COUNTS), self._KEY
-        )
+        self._table = KeyedTable(spark, path, StructType.fromDDL(self._COLUMNS), self._KEY)
 
     def start(self, dump: DataFrame) -> None:
-        """Count the lists of the dump, unless that has been done."""
-        if self._counts.last_batch() < 0:
+        """Count the lists of the dump, unless the table has been started."""
+        if self._table.last_batch() < 0:
             self.merge(dump)
 
     def merge(self, lists: DataFrame) -> None:
         """Add the check-ins in `lists` that have not been seen before."""
-        pair = ["business_id", "timestamp"]
-        new = valid_check_ins(lists).select(*pair).distinct()
-        batch = self._seen.last_batch() + 1
-        if batch:
-            # Narrowing the log first lets Spark broadcast a small delivery and leave the log put.
-            delivered = materialize(new, "delivered")
-            resent = self._seen.read().join(delivered, pair, "left_semi")
-            new = delivered.join(resent, pair, "left_anti")
-        self._seen.append(new, batch)
-
-        uncounted = self._seen.read(after=self._counts.last_batch()).select(
-            "business_id",
-            F.trunc(F.to_date("timestamp"), "month").alias("month_start"),
-            F.lit(1).alias("check_ins"),
-            F.col("timestamp").alias("last_check_in"),
-        )
-        counts = (
-            uncounted.unionByName(self._counts.read(only=uncounted))
+        month_start = F.trunc("check_in_date", "month").alias("month_start")
+        arrived = valid_check_ins(lists).select("business_id", month_start, "timestamp")
+        known = self._table.read(only=arrived).select(*self._KEY, F.explode("times"))
+        months = (
+            arrived.union(known)
+            .distinct()
             .groupBy(*self._KEY)
-            .agg(F.sum("check_ins").alias("check_ins"), F.max("last_check_in").alias("last_check_in"))
+            .agg(F.collect_list("timestamp").alias("times"))
+            .withColumn("check_ins", F.size("times").cast("long"))
+            .withColumn("last_check_in", F.array_max("times"))
         )
-        self._counts.upsert(counts, batch)
+        self._table.upsert(months, self._table.last_batch() + 1)
 
     def read(self) -> DataFrame:
         """One row per business and month with a check-in."""
-        return self._counts.read()
+        return self._table.read().drop("times")
 
 
-def business_changes(lines: DataFrame) -> DataFrame:
-    """The listings in the business lines that have a string id and a whole review count."""
-    return _records(lines, "business", business_id="string", review_count="integer")
+def changed_records(lines: DataFrame, entity: str) -> DataFrame:
+    """The records in the business or user lines that have a string id and a whole review count."""
+    id_field = schemas.BY_ENTITY[entity].names[0]
+    return _records(lines, entity, {id_field: "string", "review_count": "integer"})
 
 
 def checkin_lists(lines: DataFrame) -> DataFrame:
     """The lists in the check-in lines that have a string id and a string of times."""
-    return _records(lines, "checkin", business_id="string", date="string")
+    return _records(lines, "checkin", {"business_id": "string", "date": "string"})
 
 
-def deliveries(records: DataFrame) -> Iterator[DataFrame]:
-    """The records of each delivery, in the order of `received_at`. They are parsed only once."""
+def deliveries(records: DataFrame, max_batches: int = 50) -> Iterator[DataFrame]:
+    """The records of each delivery, in the order of `received_at`. They are parsed only once.
+
+    In a backlog of more than `max_batches` deliveries, the last batch holds all that remain.
+    """
     records = materialize(records, "deliveries")
     received = F.col("received_at")
-    times = records.select(received.cast("string")).distinct().collect()
-    for (time,) in sorted(times):
-        yield records.where(received == F.lit(time).cast("timestamp_ntz"))
+    first_times = records.select(received.cast("string").alias("time")).distinct().orderBy("time")
+    times = [F.lit(row.time).cast("timestamp_ntz") for row in first_times.take(max_batches)]
+    yield from (records.where(received == time) for time in times[:-1])
+    yield from (records.where(received >= time) for time in times[-1:])
 
 
 def business_feed_upsert(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
     """Merge each delivery of changed and new listings into the dump, and return the result."""
-    table = BusinessTable(spark, table_path or scratch_path(spark, "businesses"))
-    table.start(read_table(spark, data_dir, "businesses"))
-    for delivery in deliveries(business_changes(read_table(spark, data_dir, "feed_lines"))):
-        table.merge(delivery)
-    return table.read().select("business_id", "stars", "review_count", "is_open", "line_id")
+    current = _merge_records(spark, data_dir, "business", table_path)
+    return current.select("business_id", "stars", "review_count", "is_open", "line_id")
+
+
+def user_feed_upsert(
+    spark: SparkSession, data_dir: str, table_path: str | None = None
+) -> DataFrame:
+    """Merge each delivery of changed and new profiles into the dump, and return the result."""
+    current = _merge_records(spark, data_dir, "user", table_path)
+    return current.select("user_id", "review_count", "fans", "average_stars", "line_id")
 
 
 def checkin_counts_incremental(
@@ -143,7 +147,17 @@ def checkin_counts_incremental(
     return table.read()
 
 
-def _records(lines: DataFrame, entity: str, **required_types: str) -> DataFrame:
+def _merge_records(
+    spark: SparkSession, data_dir: str, entity: str, table_path: str | None
+) -> DataFrame:
+    table = CurrentRecords(spark, table_path or scratch_path(spark, f"current-{entity}"), entity)
+    table.start(read_table(spark, data_dir, schemas.TABLE_OF_ENTITY[entity]))
+    for delivery in deliveries(changed_records(read_table(spark, data_dir, "feed_lines"), entity)):
+        table.merge(delivery)
+    return table.read()
+
+
+def _records(lines: DataFrame, entity: str, required_types: dict[str, str]) -> DataFrame:
     """An entity's lines that have the required fields, typed; other misfitting fields are null."""
     schema = schemas.BY_ENTITY[entity]
     # Through a generator, the filters below cannot be pushed down to parse each line again.

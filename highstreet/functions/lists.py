@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,14 +27,19 @@ def category_labels(categories: Column | str) -> Column:
     return F.array_remove(F.array_distinct(trimmed), "")
 
 
+def array_of(template: str, numbers: Iterable[int]) -> Column:
+    """An array of the SQL expression `template`, with each of the numbers in place of ``{}``."""
+    return F.expr(f"array({', '.join(map(template.format, numbers))})")
+
+
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array, 0 if it is empty."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def array_mean(numbers: Column) -> Column:
     """The mean of an array, or null if it is empty."""
-    return once(
-        numbers,
-        lambda values: F.try_divide(
-            F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values)
-        ),
-    )
+    return once(numbers, lambda values: F.try_divide(array_sum(values), F.size(values)))
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from highstreet.functions.lists import once
 from highstreet.sources.schemas import WEEKDAYS
 
 _MINUTES_PER_DAY = 24 * 60
 _MINUTES_PER_WEEK = 7 * _MINUTES_PER_DAY
-_CLOCK = r"([01]?\d|2[0-3]):[0-5]?\d"
+_CLOCK = r"([01]?\d|2[0-3]):([0-5]?\d)"
+_SPAN = rf"^{_CLOCK}-{_CLOCK}\z"
 
 
 def minute_of_week(time: Column) -> Column:
@@ -17,27 +19,33 @@ def minute_of_week(time: Column) -> Column:
     return F.weekday(time) * _MINUTES_PER_DAY + F.hour(time) * 60 + F.minute(time)
 
 
-def opening_spans(hours: Column) -> Column:
-    """The (`opens`, `minutes`) of every weekday whose hours are written as ``H:M-H:M``.
+def daily_hours(hours: Column) -> Column:
+    """The hours as written for each weekday, as a list that starts with Monday."""
+    return F.array(*(hours[day] for day in WEEKDAYS))
+
+
+def opening_span(text: Column, weekday: Column) -> Column:
+    """The (`opens`, `minutes`) of a weekday's hours; both are null unless it reads ``H:M-H:M``.
 
     An end at or before the start lies on the next day, so ``0:0-0:0`` is the whole day.
     """
 
-    def span(text: Column, weekday: Column) -> Column:
-        numbers = F.split(text, "[:-]").cast("array<int>")
-        start, end = (numbers[at] * 60 + numbers[at + 1] for at in (0, 2))
-        return F.when(
-            text.rlike(rf"^{_CLOCK}-{_CLOCK}\z"),
-            F.struct(
-                (weekday * _MINUTES_PER_DAY + start).alias("opens"),
-                (F.pmod(end - start - 1, F.lit(_MINUTES_PER_DAY)) + 1).alias("minutes"),
-            ),
-        )
+    def number(group: int) -> Column:
+        return F.regexp_extract(text, _SPAN, group).cast("int")
 
-    return F.array_compact(F.transform(F.array(*(hours[day] for day in WEEKDAYS)), span))
+    start, end = number(1) * 60 + number(2), number(3) * 60 + number(4)
+    opens = weekday * _MINUTES_PER_DAY + start
+    minutes = F.pmod(end - start - 1, F.lit(_MINUTES_PER_DAY)) + 1
+    readable = text.rlike(_SPAN)
+    return F.struct(
+        F.when(readable, opens).alias("opens"), F.when(readable, minutes).alias("minutes")
+    )
 
 
 def is_open_at(spans: Column | str, minute: Column) -> Column:
     """Whether a minute of the week lies in one of the spans; Sunday night runs into Monday."""
     week = F.lit(_MINUTES_PER_WEEK)
-    return F.exists(spans, lambda span: F.pmod(minute - span["opens"], week) < span["minutes"])
+    return once(
+        minute,
+        lambda at: F.exists(spans, lambda span: F.pmod(at - span["opens"], week) < span["minutes"]),
+    )

@@ -10,24 +10,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from highstreet.functions.lists import SEPARATOR
+
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 SECONDS_PER_DAY = 24 * 60 * 60
 
 # A cast checks the calendar much faster than a format pattern, but it accepts many layouts.
-_STARTS_WITH_DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
-_IS_TIME = _STARTS_WITH_DAY + r" \d\d:\d\d:\d\d\z"
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = _DAY + r" \d\d:\d\d:\d\d"
 
 
 def exact_time(text: Column | str) -> Column:
     """The time written exactly as ``yyyy-MM-dd HH:mm:ss``, or null."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(_IS_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"^{_TIME}\z"), text.try_cast("timestamp_ntz"))
+
+
+def exact_times(packed: Column | str) -> Column:
+    """The `exact_time` of those pieces of a list that are shaped like a time, found in one pass."""
+    piece = rf"(?:^|{SEPARATOR})({_TIME})(?={SEPARATOR}|\z)"
+    return F.regexp_extract_all(packed, F.lit(piece)).try_cast("array<timestamp_ntz>")
 
 
 def leading_day(text: Column | str) -> Column:
     """The ``yyyy-MM-dd`` day with which the text starts, whatever follows it, or null."""
     day = F.substring(text, 1, len("yyyy-MM-dd"))
-    return F.when(day.rlike(_STARTS_WITH_DAY), day.try_cast("date"))
+    return F.when(day.rlike(f"^{_DAY}"), day.try_cast("date"))
 
 
 def clock_seconds(time: Column) -> Column:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from highstreet.functions.lists import list_length
+from highstreet.functions.lists import array_sum, list_length
 from highstreet.functions.times import leading_day
 from highstreet.operators.reviews import each_once
 from highstreet.reports import inputs
@@ -16,6 +16,7 @@ from highstreet.sources.readers import read_table
 from highstreet.workspace import WorkingTable, materialize
 
 _ACTIVITIES = ("visit", "review")
+_TIMING = {"count": F.count, "first": F.min, "mean": F.avg, "last": F.max}
 _MIDDLE_STARS = 3.0
 _DAYS_PER_YEAR = 365.25
 
@@ -37,22 +38,24 @@ def business_closure_risk(spark: SparkSession, data_dir: str, folds: int = 3) ->
         evidence.rows.where(F.col("is_closed").isNotNull()).select(
             "business_id",
             "is_closed",
-            array_to_vector(F.array(*features)).alias("features"),
+            F.array(*features).alias("features"),
             F.pmod(F.xxhash64("business_id"), F.lit(folds)).alias("fold"),
         ),
         "examples",
     )
     # One featureless example of each kind keeps the fit defined when a fold has only one kind.
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), len(features)))
-    prior = spark.range(2, numPartitions=1).select("id", blank)
+    prior = spark.range(2, numPartitions=1).select("id", F.array_repeat(F.lit(0.0), len(features)))
     learner = LogisticRegression(labelCol="is_closed", regParam=0.01, maxIter=25, tol=1e-4)
 
-    def scored(fold: int) -> DataFrame:
-        others = examples.where(F.col("fold") != fold).select("is_closed", "features")
-        return learner.fit(others.union(prior)).transform(examples.where(F.col("fold") == fold))
+    def log_odds(fold: int) -> Column:
+        others = examples.where(F.col("fold") != fold).select("is_closed", "features").union(prior)
+        model = learner.fit(others.withColumn("features", array_to_vector(F.col("features"))))
+        weights = F.lit(model.coefficients.toArray().tolist())
+        terms = F.zip_with("features", weights, lambda feature, weight: feature * weight)
+        return F.when(F.col("fold") == fold, array_sum(terms) + model.intercept)
 
-    probability = vector_to_array(F.col("probability"))[1].alias("closure_probability")
-    return sinks.stack(map(scored, range(folds))).select("business_id", "is_closed", probability)
+    probability = 1 / (1 + F.exp(-F.coalesce(*map(log_odds, range(folds)))))
+    return examples.select("business_id", "is_closed", probability.alias("closure_probability"))
 
 
 def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,7 @@ def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     timing = [
         measure(activity).alias(f"{name}_{activity}")
         for activity in _ACTIVITIES
-        for name, measure in (("count", F.count), ("first", F.min), ("mean", F.avg), ("last", F.max))
+        for name, measure in _TIMING.items()
     ]
     return (
         sinks.stack([listings, visits, reviews])
@@ -99,9 +102,7 @@ def _features(end_day: int) -> list[Column]:
         F.log1p(end_day - F.greatest(*(f"last_{activity}" for activity in _ACTIVITIES))),
     ]
     for activity in _ACTIVITIES:
-        count, first, mean, last = (
-            F.col(f"{name}_{activity}") for name in ("count", "first", "mean", "last")
-        )
+        count, first, mean, last = (F.col(f"{name}_{activity}") for name in _TIMING)
         silence = end_day - last
         missed_at_old_pace = silence * count / (last - first + _DAYS_PER_YEAR)
         features += [

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highstreet.models.holdout import HOLDOUT_YEAR, split_by_year
-from highstreet.operators import graph
+from highstreet.operators.adjacency import Adjacency
 from highstreet.operators.linear_systems import conjugate_gradients
-from highstreet.operators.ranking import number_in_order
+from highstreet.operators.ranking import numbered
 from highstreet.operators.reviews import each_once
 from highstreet.operators.rules import all_present
 from highstreet.operators.skew import skew_join
@@ -59,20 +59,20 @@ def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> OffsetM
             F.sum(F.col("stars") - mean).alias("excess"),
             (F.count("*") + float(penalty)).alias("weight"),
         )
-        return number_in_order(totals, [id_column], "node")
+        return numbered(totals, "node").rows
 
     users, businesses = parties("user_id"), parties("business_id")
     arcs = skew_join(stored.rows, users.select("user_id", F.col("node").alias("user")), "user_id")
     arcs = materialize(skew_join(arcs, businesses, "business_id").select("node", "user"), "arcs")
-    to_users = graph.neighbour_lists(arcs.toDF("node", "neighbour"))
-    to_businesses = graph.neighbour_lists(arcs.toDF("neighbour", "node"))
+    to_users = Adjacency(arcs.toDF("node", "neighbour"), stored.size)
+    to_businesses = Adjacency(arcs.toDF("neighbour", "node"), stored.size)
 
     def user_means(business_values: DataFrame) -> DataFrame:
         shrunk = F.sum("value") / (F.count("*") + float(penalty))
-        return graph.send(to_users, business_values).groupBy("node").agg(shrunk.alias("value"))
+        return to_users.send(business_values).groupBy("node").agg(shrunk.alias("value"))
 
     def with_user_sums(rows: DataFrame, user_values: DataFrame) -> DataFrame:
-        received = graph.send(to_businesses, user_values)
+        received = to_businesses.send(user_values)
         return rows.join(received.groupBy("node").agg(F.sum("value").alias("from_users")), "node")
 
     def multiply(rows: DataFrame, vector: Column) -> DataFrame:

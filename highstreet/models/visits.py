@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from highstreet.functions.lists import array_of, array_sum
+from highstreet.models.clustering import with_clusters
 from highstreet.models.holdout import HOLDOUT_YEAR
 from highstreet.reports import inputs
 from highstreet.workspace import WorkingTable
@@ -29,25 +30,18 @@ def business_visit_segments(
 
     The clustering is k-means on the 24 hourly shares, the best of several starts.
     """
-    hour_shares = _array_of("count_if(check_in_hour = {}) / count(*)", _HOURS)
-    profiles = WorkingTable(
+    hour_shares = array_of("count_if(check_in_hour = {}) / count(*)", _HOURS)
+    profiles = (
         inputs.check_ins(spark, data_dir)
         .groupBy("business_id")
         .agg(F.count("*").alias("total_check_ins"), hour_shares.alias("profile"))
-        .where(F.col("total_check_ins") >= min_check_ins),
-        "profiles",
-        size=F.count("*"),
+        .where(F.col("total_check_ins") >= min_check_ins)
     )
-    assigned = profiles.rows.withColumn("segment", F.lit(0))
-    if profiles.metrics["size"]:
-        k_means = KMeans(k=segments, featuresCol="profile", predictionCol="segment", maxIter=50)
-        models = (k_means.setSeed(seed).fit(profiles.rows) for seed in range(restarts))
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        assigned = best.transform(profiles.rows)
+    assigned = with_clusters(profiles, "profile", "segment", segments, restarts=restarts)
 
-    centres = assigned.groupBy("segment").agg(_array_of("avg(profile[{}])", _HOURS).alias("centre"))
+    centres = assigned.groupBy("segment").agg(array_of("avg(profile[{}])", _HOURS).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(array_sum(squares))
     # There are at most `segments` centres.
     return assigned.join(F.broadcast(centres), "segment").select(
         "business_id", "total_check_ins", "segment", distance.alias("distance")
@@ -74,11 +68,11 @@ def checkin_forecast(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEA
             F.count_if(F.col("years_ago") > 0).alias("known"),
             F.count_if(F.col("years_ago") == 1).alias("last_year"),
             F.count_if(F.col("years_ago") == 2).alias("year_before"),
-            _array_of("count_if(years_ago > 0 AND month = {})", _MONTHS).alias("seasons"),
-            _array_of("count_if(years_ago = 0 AND month = {})", _MONTHS).alias("actuals"),
+            array_of("count_if(years_ago > 0 AND month = {})", _MONTHS).alias("seasons"),
+            array_of("count_if(years_ago = 0 AND month = {})", _MONTHS).alias("actuals"),
         ),
         "histories",
-        seasons=_array_of("zeroifnull(sum(seasons[{} - 1])) + 1", _MONTHS),
+        seasons=array_of("zeroifnull(sum(seasons[{} - 1])) + 1", _MONTHS),
         last_year=F.zeroifnull(F.sum(F.when(continuing, F.col("last_year")))) + _GROWTH_PRIOR,
         year_before=F.zeroifnull(F.sum(F.when(continuing, F.col("year_before")))) + _GROWTH_PRIOR,
     )
@@ -103,7 +97,3 @@ def checkin_forecast(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEA
             (whole_year * growth * season).alias("forecast"),
         )
     )
-
-
-def _array_of(template: str, values: range) -> Column:
-    return F.expr(f"array({', '.join(template.format(value) for value in values)})")

@@ -12,36 +12,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highstreet.functions.lists import split_list
-from highstreet.operators.ranking import number_in_order
+from highstreet.operators.adjacency import simple_edges
+from highstreet.operators.ranking import numbered
 from highstreet.operators.skew import skew_join
+from highstreet.workspace import WorkingTable
 
 
 @dataclass(frozen=True)
 class FriendNetwork:
     """`users` maps each `user_id` to a `node` that sorts as the id does.
 
-    `links` has a row (`node`, `neighbour`) for each time that one known user names another.
+    `edges` has one row (`node`, `neighbour`) for each friendship.
     """
 
-    users: DataFrame
-    links: DataFrame
+    users: WorkingTable
+    edges: WorkingTable
 
     def by_node(self, rows: DataFrame) -> DataFrame:
         """Replace `user_id` by `node`, leaving out the rows of users without a profile."""
-        return skew_join(rows, self.users, "user_id").drop("user_id")
+        return skew_join(rows, self.users.rows, "user_id").drop("user_id")
 
     def with_ids(self, rows: DataFrame, node_column: str, id_column: str) -> DataFrame:
         """Replace a column of nodes by one of the user ids that they stand for."""
-        ids = self.users.withColumnsRenamed({"node": node_column, "user_id": id_column})
+        ids = self.users.rows.withColumnsRenamed({"node": node_column, "user_id": id_column})
         return skew_join(rows, ids, node_column).drop(node_column)
 
 
 def friend_network(profiles: DataFrame) -> FriendNetwork:
     """Number the users of `profiles` and resolve their friend lists."""
     identified = profiles.where(F.col("user_id").isNotNull())
-    users = number_in_order(identified.select("user_id").distinct(), ["user_id"], "node")
-    named = skew_join(identified, users, "user_id").select(
+    users = numbered(identified.select("user_id").distinct().orderBy("user_id"), "node")
+    named = skew_join(identified, users.rows, "user_id").select(
         "node", F.explode(split_list("friends")).alias("user_id")
     )
-    links = skew_join(named, users.withColumnRenamed("node", "neighbour"), "user_id")
-    return FriendNetwork(users, links.select("node", "neighbour"))
+    links = skew_join(named, users.rows.withColumnRenamed("node", "neighbour"), "user_id")
+    return FriendNetwork(users, simple_edges(links))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from highstreet.operators.ranking import earliest_place, number_in_order, top_per_group
+from highstreet.operators.ranking import earliest_place, numbered, top_per_group
 from highstreet.operators.reviews import reviewed_pairs
 from highstreet.operators.skew import skew_join, tiled_join
 from highstreet.sources.readers import read_table
@@ -31,9 +31,8 @@ def co_reviewed_businesses(
     """
     reviewed = materialize(reviewed_pairs(read_table(spark, data_dir, "reviews")), "reviewed")
     audiences = reviewed.groupBy("business_id").agg(F.count("*").alias("audience"))
-    businesses = number_in_order(
-        audiences.where(F.col("audience") >= min_shared), ["business_id"], "business"
-    )
+    eligible = audiences.where(F.col("audience") >= min_shared)
+    businesses = numbered(eligible.orderBy("business_id"), "business").rows
     activity = reviewed.groupBy("user_id").agg(F.count("*").alias("activity"))
     links = skew_join(reviewed, activity.where(F.col("activity") > 1), "user_id")
     links = materialize(
@@ -154,8 +153,8 @@ def _similar_user_candidates(reviewed: DataFrame, threshold: float, min_size: in
     most_shared = F.least(F.col("a.remaining"), F.col("b.remaining"), (both_sizes - differing) / 2)
     return (
         tiled_join(smaller, larger, "business_id")
-        .where((most_shared >= F.ceil(both_sizes * pair_share - _SLACK)) & (F.col("a") < F.col("b")))
-        .where(F.col("a.user_id") != F.col("b.user_id"))
+        .where(most_shared >= F.ceil(both_sizes * pair_share - _SLACK))
+        .where((F.col("a") < F.col("b")) & (F.col("a.user_id") != F.col("b.user_id")))
         .select("a.user_id", "b.user_id", both_sizes)
         .toDF("smaller", "larger", "both_sizes")
         .distinct()

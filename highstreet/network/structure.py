@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from highstreet.network.friendships import friend_network
 from highstreet.operators import graph
+from highstreet.operators.adjacency import Adjacency
 from highstreet.operators.users import MIN_FRIENDS
 from highstreet.sources.readers import read_table
 
@@ -14,15 +15,15 @@ from highstreet.sources.readers import read_table
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of users that chains of friendship connect, each named by its least user id."""
     network = friend_network(read_table(spark, data_dir, "user_profiles"))
-    labels = graph.connected_components(network.links)
-    return graph.name_groups(network.users, labels, "user_id", "component")
+    labels = graph.connected_components(network.edges)
+    return graph.name_groups(network.users.rows, labels, "user_id", "component")
 
 
 def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closely knit circles of friends, each named by its least user id."""
     network = friend_network(read_table(spark, data_dir, "user_profiles"))
-    labels = graph.communities(graph.adjacency_lists(network.links))
-    return graph.name_groups(network.users, labels, "user_id", "community")
+    labels = graph.communities(Adjacency.undirected(network.edges))
+    return graph.name_groups(network.users.rows, labels, "user_id", "community")
 
 
 def friend_influence_rank(
@@ -30,7 +31,7 @@ def friend_influence_rank(
 ) -> DataFrame:
     """Each user's PageRank, which rises with having well-connected friends and adds up to 1."""
     network = friend_network(read_table(spark, data_dir, "user_profiles"))
-    ranks = graph.page_rank(network.users, graph.adjacency_lists(network.links), damping, steps)
+    ranks = graph.page_rank(network.users, Adjacency.undirected(network.edges), damping, steps)
     return ranks.select("user_id", "degree", "rank").toDF("user_id", "num_friends", "influence")
 
 
@@ -39,11 +40,15 @@ def friend_core_members(
 ) -> DataFrame:
     """The core of the community: users with at least ten friends who are in the core themselves."""
     network = friend_network(read_table(spark, data_dir, "user_profiles"))
-    adjacency = graph.adjacency_lists(network.links)
-    core = graph.k_core(adjacency, min_friends)
+    adjacency = Adjacency.undirected(network.edges)
+    core_friends = (
+        adjacency.send(graph.k_core(adjacency, min_friends))
+        .groupBy("node")
+        .agg(F.count("*").alias("core_friends"))
+    )
     counted = (
-        network.users.join(graph.degrees(adjacency), "node", "left")
-        .join(graph.count_neighbours_in(adjacency, core, "core_friends"), "node", "left")
+        network.users.rows.join(adjacency.degrees(), "node", "left")
+        .join(core_friends, "node", "left")
         .fillna(0)
     )
     # The core is as large as it can be, so whoever has enough friends in it is a member.
@@ -57,7 +62,7 @@ def friend_hops_from_elite(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many friendships separate each user from the nearest one with a year of distinction."""
     profiles = read_table(spark, data_dir, "user_profiles")
     network = friend_network(profiles)
-    elite = network.by_node(profiles.where(F.col("elite").rlike("[0-9]")).select("user_id").distinct())
-    nearest = graph.nearest_seeds(graph.adjacency_lists(network.links), elite)
+    elite = profiles.where(F.col("elite").rlike("[0-9]")).select("user_id").distinct()
+    nearest = graph.nearest_seeds(Adjacency.undirected(network.edges), network.by_node(elite))
     named = network.with_ids(nearest, "seed", "nearest_elite_id")
-    return network.users.join(named, "node", "left").select("user_id", "hops", "nearest_elite_id")
+    return network.users.rows.join(named, "node", "left").drop("node")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from highstreet.functions.times import leading_day
 from highstreet.network.friendships import friend_network
-from highstreet.operators.graph import both_ways
+from highstreet.operators.adjacency import both_ways
 from highstreet.operators.ranking import earliest_place, shortlists, top_per_group
 from highstreet.operators.reviews import GOOD_STARS
 from highstreet.operators.rules import all_present
@@ -34,12 +34,12 @@ def friend_led_reviews(spark: SparkSession, data_dir: str, within_days: int = 90
         .where(F.col("day").isNotNull())
     )
     arrivals = materialize(
-        skew_join(first_days, network.users, "user_id", "left").drop("user_id"), "arrivals"
+        skew_join(first_days, network.users.rows, "user_id", "left").drop("user_id"), "arrivals"
     )
     visits = arrivals.where(F.col("node").isNotNull()).select("node", "business_id", "day")
     loads = visits.groupBy("node").agg(F.count("*").alias("load"))
 
-    weighed = skew_join(both_ways(network.links), loads, "node")
+    weighed = skew_join(both_ways(network.edges.rows), loads, "node")
     weighed = skew_join(weighed, loads.toDF("neighbour", "neighbour_load"), "neighbour")
     from_lighter = F.array("load", "node") < F.array("neighbour_load", "neighbour")
     friendships = materialize(weighed.where(from_lighter).select("node", "neighbour"), "friends")
@@ -89,7 +89,8 @@ def friend_based_suggestions(spark: SparkSession, data_dir: str, top: int = 5) -
         F.col("node").alias("neighbour"), "business_id", "popularity"
     )
     like_counts = likes.groupBy("neighbour").agg(F.count("*").alias("likes"))
-    advisers = materialize(skew_join(both_ways(network.links), like_counts, "neighbour"), "advisers")
+    friends = both_ways(network.edges.rows)
+    advisers = materialize(skew_join(friends, like_counts, "neighbour"), "advisers")
     keenest = advisers.groupBy("node").agg(
         F.max_by("neighbour", F.struct("likes", "neighbour")).alias("keenest"),
         F.max("likes").alias("keenest_likes"),

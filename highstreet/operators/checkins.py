@@ -13,25 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highstreet.functions.lists import list_length, once, split_list
-from highstreet.functions.times import WEEKDAY_NAMES, exact_time, weekday_name
+from highstreet.functions.times import WEEKDAY_NAMES, exact_time, exact_times, weekday_name
+from highstreet.operators.rules import all_present
 
 
 def unpack_check_ins(checkins: DataFrame) -> DataFrame:
     """One row per piece of each list. Unreadable pieces stay, with a null time, day and hour."""
-    others = [name for name in checkins.columns if name != "date"]
-    return (
-        checkins.select(*others, F.explode(split_list("date")).alias("piece"))
-        .select(*others, exact_time("piece").alias("timestamp"))
-        .withColumns(
-            {"check_in_date": F.to_date("timestamp"), "check_in_hour": F.hour("timestamp")}
-        )
-    )
+    pieces = checkins.withColumn("date", F.explode(split_list("date")))
+    return _dated(pieces, exact_time("date"))
 
 
 def valid_check_ins(checkins: DataFrame) -> DataFrame:
     """The rows of `unpack_check_ins` that have both a business and a time."""
-    identified = checkins.where(F.col("business_id").isNotNull())
-    return unpack_check_ins(identified).where(F.col("timestamp").isNotNull())
+    timed = _dated(checkins, F.explode(exact_times("date")))
+    return timed.where(all_present(["business_id", "timestamp"]))
 
 
 def count_by(check_ins: DataFrame, *periods: Column | str) -> DataFrame:
@@ -131,3 +126,8 @@ def weekday_counts(histograms: DataFrame) -> DataFrame:
         .select("business_id", days, "peak_day")
         .withColumn("peak_day", F.when(F.col("day_of_week") == peak, peak))
     )
+
+
+def _dated(rows: DataFrame, time: Column) -> DataFrame:
+    parts = {"check_in_date": F.to_date("timestamp"), "check_in_hour": F.hour("timestamp")}
+    return rows.withColumn("timestamp", time).withColumns(parts).drop("date")

@@ -1,8 +1,7 @@
-"""Algorithms on undirected graphs whose nodes are 64-bit numbers.
+"""Algorithms on undirected graphs.
 
 Each step is a join and an aggregation whose result goes to the shared folder, so plans stay short
-and a lost executor costs one step at most. Nothing about a single node has to fit in one task:
-a hub's neighbours lie in many rows, and what is sent to it is combined before the shuffle.
+and a lost executor costs only the work since the last write.
 """
 
 from __future__ import annotations
@@ -12,127 +11,89 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highstreet.operators.skew import broadcast_if_few, shard, skew_join
+from highstreet.operators.adjacency import Adjacency, both_ways, simple_edges
+from highstreet.operators.skew import broadcast_if_few, skew_join
 from highstreet.workspace import WorkingTable, materialize
 
-_NEIGHBOURS_PER_ROW = 4096
 _RANK_STEPS_PER_WRITE = 5
 
 
-def both_ways(links: DataFrame) -> DataFrame:
-    """Each link (`node`, `neighbour`) once in each direction, without loops."""
-    directions = F.array(
-        F.struct("node", "neighbour"),
-        F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")),
-    )
-    return links.where(F.col("node") != F.col("neighbour")).select(F.inline(directions)).distinct()
-
-
-def adjacency_lists(links: DataFrame) -> DataFrame:
-    """The `neighbour_lists` of links given in either direction and any number of times."""
-    return neighbour_lists(both_ways(links))
-
-
-def neighbour_lists(arcs: DataFrame, neighbours_per_row: int = _NEIGHBOURS_PER_ROW) -> DataFrame:
-    """Store arcs (`node`, `neighbour`) as rows of `node`, `degree` and some of its `neighbours`."""
-    sizes = arcs.groupBy("node").agg(F.count("*").alias("degree"))
-    lists = (
-        skew_join(arcs, sizes, "node")
-        .groupBy("node", "degree", shard("neighbour", "degree", neighbours_per_row).alias("shard"))
-        .agg(F.collect_list("neighbour").alias("neighbours"))
-    )
-    return materialize(lists.drop("shard"), "adjacency")
-
-
-def degrees(adjacency: DataFrame) -> DataFrame:
-    """The `degree` of each node that has a link."""
-    return adjacency.select("node", "degree").distinct()
-
-
-def send(adjacency: DataFrame, senders: DataFrame) -> DataFrame:
-    """A copy of each sender's row for every neighbour, with the neighbour as its `node`."""
-    payload = [name for name in senders.columns if name != "node"]
-    addressed = skew_join(adjacency.select("node", "neighbours"), senders, "node")
-    return addressed.select(F.explode("neighbours").alias("node"), *payload)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give each linked `node` a `label` that it shares with exactly the nodes it can reach.
+def connected_components(edges: WorkingTable) -> DataFrame:
+    """Give each `node` of `simple_edges` a `label` shared by exactly the nodes that it can reach.
 
     Every step merges each node into whichever of itself and its neighbours draws the lowest hash.
     That shrinks any graph by a constant factor, so even a long chain takes a logarithmic number of
     steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
-    arcs = WorkingTable(both_ways(links), "arcs", size=F.count("*"))
-    while arcs.metrics["size"]:
+    while edges.size:
         own, drawn = (F.xxhash64(end, F.lit(len(merges))) for end in ("node", "neighbour"))
         lowest = F.when(F.min(drawn) < own, F.min_by("neighbour", drawn)).otherwise(F.col("node"))
-        merge = arcs.rows.groupBy("node").agg(lowest.alias("label"))
-        merges.append(merge)
-        contracted = arcs.rows
+        merge = both_ways(edges.rows).groupBy("node").agg(lowest.alias("label"))
+        merges.append((merge, 2 * edges.size))
+        contracted = edges.rows
         for _ in range(2):
-            relabelled = skew_join(contracted, merge, "node")
+            relabelled = skew_join(contracted, broadcast_if_few(*merges[-1]), "node")
             contracted = relabelled.select("neighbour", "label").toDF("node", "neighbour")
-        contracted = contracted.where(F.col("node") != F.col("neighbour")).distinct()
-        arcs = WorkingTable(contracted, "arcs", size=F.count("*"))
+        edges = simple_edges(contracted)
 
-    labels = merges.pop() if merges else arcs.rows.toDF("node", "label")
-    for merge in reversed(merges):
-        followed = skew_join(merge, labels.toDF("label", "later"), "label", "left")
+    labels, label_limit = merges.pop() if merges else (edges.rows.toDF("node", "label"), 0)
+    for merge, merge_limit in reversed(merges):
+        later = broadcast_if_few(labels.toDF("label", "later"), label_limit)
+        followed = skew_join(merge, later, "label", "left")
         labels = followed.select("node", F.coalesce("later", "label").alias("label"))
+        label_limit = merge_limit
     return materialize(labels, "components")
 
 
 def name_groups(nodes: DataFrame, labels: DataFrame, id_column: str, kind: str) -> DataFrame:
     """Give each id its group's least id as ``<kind>_id`` and size as ``<kind>_size``.
 
-    `nodes` holds the id of every `node`. A node that is missing from `labels` stands alone.
+    `nodes` holds the ids of every `node`. A node that is missing from `labels` stands alone.
     """
     members = skew_join(nodes, labels, "node", "left").select(
-        id_column, "label", F.when(F.col("label").isNull(), F.col("node")).alias("loner")
+        id_column, F.coalesce("label", "node").alias("label")
     )
-    groups = members.groupBy("label", "loner").agg(
+    groups = members.groupBy("label").agg(
         F.min(id_column).alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
     )
-    return skew_join(members, groups, ["label", "loner"]).drop("label", "loner")
+    return skew_join(members, groups, "label").drop("label")
 
 
-def page_rank(nodes: DataFrame, adjacency: DataFrame, damping: float, steps: int) -> DataFrame:
+def page_rank(nodes: WorkingTable, adjacency: Adjacency, damping: float, steps: int) -> DataFrame:
     """Add `degree` and the PageRank `rank` after a fixed number of steps to all `nodes`.
 
     Nodes without links share their value evenly with everyone. They all hold the same value at all
     times, so it is tracked as a single number and costs no aggregation.
     """
-    state = WorkingTable(degrees(adjacency), "ranks", size=F.count("*"))
-    size = max(nodes.count(), 1)
-    unlinked = size - state.metrics["size"]
+    state = WorkingTable(adjacency.degrees(), "ranks")
+    size = max(nodes.size, 1)
+    unlinked = size - state.size
     base = 1 / size
     ranks = state.rows.withColumn("rank", F.lit(base))
     for step in range(1, steps + 1):
         base = (1 - damping + damping * unlinked * base) / size
         portions = ranks.select("node", (F.col("rank") / F.col("degree")).alias("portion"))
         ranks = (
-            send(adjacency, portions)
+            adjacency.send(portions)
             .groupBy("node")
             .agg(F.count("*").alias("degree"), (base + damping * F.sum("portion")).alias("rank"))
         )
         if step % _RANK_STEPS_PER_WRITE == 0 and step < steps:
             state.replace(ranks)
             ranks = state.rows
-    return skew_join(nodes, ranks, "node", "left").fillna({"degree": 0, "rank": base})
+    return nodes.rows.join(ranks, "node", "left").fillna({"degree": 0, "rank": base})
 
 
-def k_core(adjacency: DataFrame, k: int) -> DataFrame:
+def k_core(adjacency: Adjacency, k: int) -> DataFrame:
     """The largest set of nodes in which each has at least `k` neighbours, found by peeling."""
     weak = F.col("degree") < k
-    state = WorkingTable(degrees(adjacency), "core", weak=F.count_if(weak))
+    state = WorkingTable(adjacency.degrees(), "core", weak=F.count_if(weak))
     while state.metrics["weak"]:
-        leaving = broadcast_if_few(state.rows.where(weak).select("node"), state.metrics["weak"])
-        losses = send(adjacency, leaving).withColumns({"degree": F.lit(-1), "stays": F.lit(False)})
+        leaving = state.rows.where(weak).withColumns({"degree": F.lit(-1), "stays": F.lit(False)})
         staying = state.rows.where(~weak).withColumn("stays", F.lit(True))
         state.replace(
-            staying.unionByName(losses)
+            staying.unionByName(adjacency.send(leaving, state.metrics["weak"]))
             .groupBy("node")
             .agg(F.sum("degree").alias("degree"), F.bool_or("stays").alias("stays"))
             .where("stays")
@@ -141,12 +102,7 @@ def k_core(adjacency: DataFrame, k: int) -> DataFrame:
     return state.rows.select("node")
 
 
-def count_neighbours_in(adjacency: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    """For each `node` next to one of `members`, the number of its neighbours among them."""
-    return send(adjacency, members).groupBy("node").agg(F.count("*").alias(name))
-
-
-def nearest_seeds(adjacency: DataFrame, seeds: DataFrame, plain_steps: int = 12) -> DataFrame:
+def nearest_seeds(adjacency: Adjacency, seeds: DataFrame, plain_steps: int = 12) -> DataFrame:
     """For each `node` that can reach one of `seeds`: the fewest `hops` and the least such `seed`.
 
     The search advances one hop per step. In a social network whatever is left after `plain_steps`
@@ -161,21 +117,21 @@ def nearest_seeds(adjacency: DataFrame, seeds: DataFrame, plain_steps: int = 12)
         if not state.metrics["improved"]:
             break
         if step == plain_steps:
-            shortcuts = _chain_shortcuts(skew_join(adjacency, state.rows, "node", "left_anti"))
-        front = broadcast_if_few(state.rows.where("improved"), state.metrics["improved"])
-        offers = send(adjacency, front).withColumn("hops", F.col("hops") + 1)
+            shortcuts = _chain_shortcuts(adjacency, reached=state.rows)
+        front = state.rows.where("improved")
+        offers = adjacency.send(front, state.metrics["improved"]).withColumn("length", F.lit(1))
         if shortcuts is not None:
             jumps = skew_join(shortcuts, front.withColumnRenamed("node", "end"), "end")
-            jumps = jumps.withColumn("hops", F.col("hops") + F.col("length"))
-            offers = offers.unionByName(jumps.select(*offers.columns))
-        best = F.min(F.struct("hops", "seed", "improved")).alias("best")
+            offers = offers.unionByName(jumps.drop("end"))
+        offers = offers.withColumn("hops", F.col("hops") + F.col("length")).drop("length")
+        # False sorts first, so an offer wins only if it is strictly better than what is known.
         known = state.rows.withColumn("improved", F.lit(False))
-        merged = known.unionByName(offers).groupBy("node").agg(best)
-        state.replace(merged.select("node", "best.*"))
+        best = F.min(F.struct("hops", "seed", "improved")).alias("best")
+        state.replace(known.unionByName(offers).groupBy("node").agg(best).select("node", "best.*"))
     return state.rows.drop("improved")
 
 
-def communities(adjacency: DataFrame, tolerance: float = 0.02, max_steps: int = 30) -> DataFrame:
+def communities(adjacency: Adjacency, tolerance: float = 0.02, max_steps: int = 30) -> DataFrame:
     """Give each linked `node` the `label` of a closely knit group.
 
     This is label propagation guided by modularity (Barber and Clark, 2009): a node joins the
@@ -186,14 +142,13 @@ def communities(adjacency: DataFrame, tolerance: float = 0.02, max_steps: int =
     `tolerance` of nodes wants to move.
     """
     state = WorkingTable(
-        degrees(adjacency).withColumns({"label": F.col("node"), "restless": F.lit(True)}),
+        adjacency.degrees().withColumns({"label": F.col("node"), "restless": F.lit(True)}),
         "communities",
-        size=F.count("*"),
         link_ends=F.sum("degree"),
         restless=F.count_if("restless"),
     )
     for step in range(max_steps):
-        if state.metrics["restless"] <= tolerance * state.metrics["size"]:
+        if state.metrics["restless"] <= tolerance * state.size:
             break
         wishes = _best_groups(adjacency, state.rows.drop("restless"), state.metrics["link_ends"])
         sits_out = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(5)) == 0
@@ -208,12 +163,12 @@ def communities(adjacency: DataFrame, tolerance: float = 0.02, max_steps: int =
     return state.rows.select("node", "label")
 
 
-def _best_groups(adjacency: DataFrame, members: DataFrame, link_ends: int) -> DataFrame:
+def _best_groups(adjacency: Adjacency, members: DataFrame, link_ends: int) -> DataFrame:
     """Each node's `current` group, and the `best` among that and its neighbours' groups."""
     volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    groups = skew_join(members.drop("degree"), volumes, "label")
+    groups = skew_join(members.drop("degree"), broadcast_if_few(volumes, adjacency.size), "label")
     options = (
-        send(adjacency, groups)
+        adjacency.send(groups)
         .withColumn("links", F.lit(1))
         .unionByName(groups.withColumn("links", F.lit(0)))
         .groupBy("node", "label", "volume")
@@ -221,40 +176,32 @@ def _best_groups(adjacency: DataFrame, members: DataFrame, link_ends: int) -> Da
     )
     own_volume = F.when(F.col("label") == F.col("current"), F.col("degree")).otherwise(0)
     expected = F.col("degree") / link_ends * (F.col("volume") - own_volume)
-    merit = F.struct(F.ceil(F.col("links") - expected), F.xxhash64("label"))
+    tie_break = F.xxhash64("label") / 2.0**65
     return (
         skew_join(options, members.withColumnRenamed("label", "current"), "node")
         .groupBy("node", "degree", "current")
-        .agg(F.max_by("label", merit).alias("best"))
+        .agg(F.max_by("label", F.ceil(F.col("links") - expected) + tie_break).alias("best"))
     )
 
 
-def _chain_shortcuts(adjacency: DataFrame) -> DataFrame:
-    """For each `node` with just two neighbours: both `end`s of its chain and the `length` to each.
+def _chain_shortcuts(adjacency: Adjacency, reached: DataFrame) -> DataFrame:
+    """For each unreached `node` with two neighbours: the `length` to either `end` of its chain.
 
     A walk that has got as far as another such node takes over that node's onward walk, which
     doubles its length in every step. Walks in a closed ring never arrive, and are left unfinished.
     """
     walks = WorkingTable(
-        adjacency.where(F.col("degree") == 2)
+        adjacency.lists.where((F.size("neighbours") == 2) & ~F.col("is_hub"))
+        .join(reached, "node", "left_anti")
         .select("node", F.explode("neighbours").alias("first"))
-        .withColumns(
-            {
-                "previous": F.col("node"),
-                "end": F.col("first"),
-                "length": F.lit(1),
-                "moving": F.lit(True),
-            }
-        ),
+        .selectExpr("*", "node AS previous", "first AS end", "1 AS length", "true AS moving"),
         "chains",
         moving=F.count_if("moving"),
     )
     moving_before = None
     while walks.metrics["moving"] not in (0, moving_before):
         moving_before = walks.metrics["moving"]
-        continues = (F.col("walk.end") == F.col("onward.node")) & (
-            F.col("walk.previous") != F.col("onward.first")
-        )
+        continues = F.expr("walk.end = onward.node AND walk.previous <> onward.first")
         walks.replace(
             walks.rows.alias("walk")
             .join(walks.rows.alias("onward"), continues, "left")
@@ -263,7 +210,7 @@ def _chain_shortcuts(adjacency: DataFrame) -> DataFrame:
                 "walk.first",
                 F.coalesce("onward.previous", "walk.previous").alias("previous"),
                 F.coalesce("onward.end", "walk.end").alias("end"),
-                (F.col("walk.length") + F.coalesce("onward.length", F.lit(0))).alias("length"),
+                (F.col("walk.length") + F.zeroifnull("onward.length")).alias("length"),
                 F.col("onward.node").isNotNull().alias("moving"),
             )
         )

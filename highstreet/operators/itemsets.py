@@ -42,7 +42,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int, one_in: int, max_size:
         .groupBy(F.sha2(F.to_json("rest"), 256), "baskets")
         .agg(F.array_sort(F.collect_list(F.struct("item", "share"))).alias("rest"))
     )
-    growing = _extend(materialize(pruned.select("rest", "baskets")).withColumn("members", F.array()))
+    pruned = materialize(pruned.select("rest", "baskets"), "pruned-baskets")
+    growing = _extend(pruned.withColumn("members", F.array()))
     found = []
     for _ in range(2, max_size + 1):
         growing = _extend(growing)

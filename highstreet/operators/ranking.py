@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from highstreet.operators.skew import shard, skew_join
-from highstreet.workspace import materialize
+from highstreet.workspace import WorkingTable
 
 # Bands are steps on a logarithmic scale, shifted so that the smallest double has a positive one.
 _BANDS_PER_DOUBLING = 64
@@ -111,23 +111,24 @@ def shortlists(requests: DataFrame, ranked: DataFrame, group: str, length: Colum
     Positions are looked up one by one, so a request costs its length and not its group's size.
     """
     first, last = F.col("first_position"), F.col("last_position")
+    chunk_starts = F.sequence(F.lit(1), last, F.lit(_SORTED_SHARD_ROWS))
     chunk = F.sequence(first, F.least(first + (_SORTED_SHARD_ROWS - 1), last))
     positions = (
         requests.withColumn("last_position", length.cast("int"))
-        .withColumn("first_position", F.explode(F.sequence(F.lit(1), last, F.lit(_SORTED_SHARD_ROWS))))
+        .withColumn("first_position", F.explode(chunk_starts))
         .select(*requests.columns, F.explode(chunk).alias("position"))
     )
     return skew_join(positions, ranked, [group, "position"]).drop("position")
 
 
-def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Give distinct rows 64-bit numbers that sort as they do, and store the result.
+def numbered(rows: DataFrame, name: str) -> WorkingTable:
+    """Give rows 64-bit numbers that follow their order, if they have one.
 
     Numbers shuffle and aggregate several times faster than the ids that they stand for. They are
-    not consecutive, which lets every range of the sort be numbered independently.
+    not consecutive, which lets every task number its own rows, and they are stored at once, so
+    that a repeated task cannot hand out different ones.
     """
-    numbered = rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
-    return materialize(numbered, "numbered")
+    return WorkingTable(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
 def _standings(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -72,9 +72,14 @@ def shard(member: Column | str, group_size: Column | str, shard_rows: int) -> Co
     return F.pmod(F.xxhash64(member), F.ceil(size / shard_rows))
 
 
-def broadcast_if_few(frame: DataFrame, counted_rows: int) -> DataFrame:
-    """Mark a narrow table for broadcast if its counted size allows; else it is shuffled."""
-    return F.broadcast(frame) if counted_rows <= BROADCAST_ROW_LIMIT else frame
+def broadcast_if_few(frame: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if a counted bound on its rows allows; else it is shuffled.
+
+    A session that has switched automatic broadcasts off gets none from here either.
+    """
+    threshold = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    allowed = most_rows <= BROADCAST_ROW_LIMIT and not threshold.startswith("-")
+    return F.broadcast(frame) if allowed else frame
 
 
 def spread(frame: DataFrame) -> DataFrame:

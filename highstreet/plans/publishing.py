@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from highstreet.sources import files, sinks
 from highstreet.sources.readers import read_json
@@ -16,9 +17,9 @@ class Publisher:
     """Replaces a folder with a job's results, as JSON lines.
 
     By default the results share the folder, and a reader tells them apart by the fields that are
-    present. With `separate`, each gets a subfolder of its name. Either way every run starts by
-    replacing what was there, so running again, also after a stop, never doubles a row.
-    `on_write` is called with the location of each write as soon as it is complete.
+    present. With `separate`, each lies in a subfolder ``result=<name>`` and can be read alone.
+    Either way every run starts by replacing what was there, so running again, also after a stop,
+    never doubles a row. `on_write` is called with the folder after each completed write.
     """
 
     separate: bool = False
@@ -26,21 +27,21 @@ class Publisher:
 
     def publish(self, results: Mapping[str, DataFrame], folder: str) -> DataFrame:
         """Write `results` and return the folder as one table, null where a field is absent."""
-        first, *others = results.values()
+        # JSON leaves null fields out, so one write can hold results of different shapes.
         if self.separate:
-            for name, frame in results.items():
-                self._write(frame, files.child(folder, name), "overwrite")
-            folder = files.child(folder, "{" + ",".join(results) + "}")
+            frames = [frame.withColumn("result", F.lit(name)) for name, frame in results.items()]
+            self._write(sinks.stack(frames), folder, "overwrite", "result")
         else:
-            self._write(first, folder, "overwrite")
-            # JSON leaves null fields out, so one job can append results of different shapes.
-            self._write(sinks.stack(others), folder, "append")
-        return read_json(first.sparkSession, folder, sinks.stack(results.values()).schema)
-
-    def _write(self, frame: DataFrame, location: str, mode: sinks.Mode) -> None:
-        sinks.write(frame, location, mode=mode)
+            frames = list(results.values())
+            self._write(frames[0], folder, "overwrite")
+            if frames[1:]:
+                self._write(sinks.stack(frames[1:]), folder, "append")
+        return read_json(frames[0].sparkSession, folder, sinks.stack(frames).schema)
+
+    def _write(self, frame: DataFrame, folder: str, mode: sinks.Mode, *partition_by: str) -> None:
+        sinks.write(frame, folder, mode=mode, partition_by=partition_by)
         if self.on_write:
-            self.on_write(str(location))
+            self.on_write(str(folder))
 
 
 def protect_source(spark: SparkSession, source: str, output: str) -> None:

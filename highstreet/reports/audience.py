@@ -61,9 +61,9 @@ def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     sign_ups = read_table(spark, data_dir, "user_profiles").select(
         "user_id", F.year(leading_day("member_since")).alias("joined")
     )
+    year = F.year(leading_day("date")).alias("year")
     activity = [
-        read_table(spark, data_dir, table).select("user_id", F.year(leading_day("date")).alias("year"))
-        for table in ("reviews", "tips")
+        read_table(spark, data_dir, table).select("user_id", year) for table in ("reviews", "tips")
     ]
     # Each user also counts under a null year, which gives the cohort's size in the same pass.
     years_and_null = F.array_append(F.collect_set("year"), F.lit(None).cast("int"))

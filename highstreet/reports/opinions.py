@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from highstreet.functions.english import english_polarity
 from highstreet.functions.sentiment import Scorer
 from highstreet.functions.text import sentences, words
-from highstreet.functions.times import SECONDS_PER_DAY, clock_seconds, exact_time
+from highstreet.functions.times import SECONDS_PER_DAY, clock_seconds, exact_time, leading_day
 from highstreet.functions.vibes import NO_VIBE, VIBES, Taxonomy, mentioned_vibes, vibe_keywords
 from highstreet.operators.businesses import business_category_lists
 from highstreet.operators.ranking import running_totals, top_per_group
-from highstreet.operators.reviews import GOOD_STARS, each_once
+from highstreet.operators.reviews import GOOD_STARS, each_once, opinionated
 from highstreet.operators.rules import all_present
 from highstreet.operators.sentiment import with_sentiment
 from highstreet.operators.skew import skew_join
@@ -119,10 +119,11 @@ def sentiment_versus_stars(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_topic_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each business is praised and criticised for: sentences per topic, and their sentiment.
 
-    The topics and the terms that signal them come from the table `topic_terms`.
+    The topics and the terms that signal them come from the table `topic_terms`. Copies of a review
+    yield the same mentions and collapse with them, so the texts are never shuffled.
     """
-    reviews = read_table(spark, data_dir, "reviews").where(all_present(["business_id", "text"]))
-    by_sentence = each_once(reviews, "business_id", "text").select(
+    reviews = inputs.review_texts(spark, data_dir).where(F.col("business_id").isNotNull())
+    by_sentence = reviews.select(
         "review_id", "business_id", F.posexplode(sentences("text")).alias("sentence", "text")
     )
     terms = with_sentiment(by_sentence, inputs.word_list(spark, data_dir)).select(
@@ -163,7 +164,8 @@ def category_distinctive_words(
     overall = F.max(F.when(F.col("category").isNull(), F.col("category_reviews")))
     usage = (
         skew_join(each_once(reviews, "business_id", "text"), categories, "business_id", "left")
-        .select(and_overall.alias("groups"), F.explode(F.array_distinct(words("text"))).alias("word"))
+        .withColumn("groups", and_overall)
+        .select("groups", F.explode(F.array_distinct(words("text"))).alias("word"))
         .select(F.explode("groups").alias("category"), "word")
         .groupBy("category", "word")
         .agg(F.count("*").alias("category_reviews"))
@@ -177,6 +179,22 @@ def category_distinctive_words(
     )
 
 
+def business_review_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each business, the praise and the criticism that readers found most useful.
+
+    Of equally useful reviews the latest is shown. Texts without a letter are passed over.
+    """
+    candidates = (
+        opinionated(read_table(spark, data_dir, "reviews"))
+        .where(F.col("business_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .withColumn("side", F.when(F.col("label") == 1, "praise").otherwise("criticism"))
+    )
+    order = [F.desc("useful"), leading_day("date").desc(), "review_id"]
+    return top_per_group(candidates, ["business_id", "side"], order, 1).select(
+        "business_id", "side", "review_id", "stars", "useful", "text"
+    )
+
+
 def business_rating_history(spark: SparkSession, data_dir: str, recent_days: int = 90) -> DataFrame:
     """Each review with the rating that its business had just before it: overall, and of late.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from highstreet.functions import geo
 from highstreet.operators import graph, proximity
+from highstreet.operators.adjacency import simple_edges
 from highstreet.operators.businesses import business_category_lists, business_positions
-from highstreet.operators.ranking import number_in_order
+from highstreet.operators.ranking import numbered
 from highstreet.operators.skew import skew_join, spread, tiled_join
 from highstreet.sources import sinks
 from highstreet.sources.readers import read_table
@@ -127,12 +128,10 @@ def business_districts(
     Businesses in one grid cube of half the radius are all neighbours, so the graph has a node per
     cube and a bounded number of links for each, however densely the businesses lie.
     """
-    positions = business_positions(read_table(spark, data_dir, "businesses"))
-    numbered = number_in_order(positions, ["business_id"], "number").withColumn(
-        "cube", geo.cell_of(F.col("point"), radius_m / 2)
-    )
-    cubes = numbered.groupBy("cube").agg(F.min("number").alias("node"))
-    places = materialize(skew_join(numbered, cubes, "cube").drop("cube", "number"), "places")
+    positions = numbered(business_positions(read_table(spark, data_dir, "businesses")), "number")
+    in_cubes = positions.rows.withColumn("cube", geo.cell_of(F.col("point"), radius_m / 2))
+    cubes = in_cubes.groupBy("cube").agg(F.min("number").alias("node"))
+    places = materialize(skew_join(in_cubes, cubes, "cube").drop("cube", "number"), "places")
 
     probes = materialize(places.select("node", "point").distinct(), "points")
     sites = probes.toDF("neighbour", "site_point")
@@ -141,9 +140,8 @@ def business_districts(
     if found.covered is not None:
         links = links.unionByName(_links_through_covered_cells(found))
 
-    districts = graph.name_groups(
-        places, graph.connected_components(links), "business_id", "district"
-    )
+    labels = graph.connected_components(simple_edges(links))
+    districts = graph.name_groups(places, labels, "business_id", "district")
     large = F.col("district_size") >= min_businesses
     return districts.withColumns(
         {name: F.when(large, F.col(name)) for name in ("district_id", "district_size")}
@@ -165,8 +163,9 @@ def _rivals_in_covered_cells(found: proximity.Surroundings) -> DataFrame:
     )
     # Two sets meet under every category that they share, and count under the first of them.
     first_shared = F.array_min(F.array_intersect("categories", "site_categories"))
+    demand, supply = by_category(asked, "categories"), by_category(offered, "site_categories")
     counts = (
-        tiled_join(by_category(asked, "categories"), by_category(offered, "site_categories"), "market")
+        tiled_join(demand, supply, "market")
         .where(F.col("market.category") == first_shared)
         .groupBy("market.cell", "categories")
         .agg(F.sum("weight").alias("weight"))

@@ -78,6 +78,24 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of a city, which rankings count as cities of their own, with the usual one.
+
+    Spellings belong together if they lie in one state and agree in their letters and digits,
+    whatever the case. The usual spelling is the one with most listings.
+    """
+    letters = F.lower(F.regexp_replace("city", r"[^\p{L}\p{N}]", ""))
+    commonest_first = Window.partitionBy("state", letters).orderBy(F.desc("listings"), "city")
+    return (
+        read_table(spark, data_dir, "businesses")
+        .where(F.col("city").isNotNull())
+        .groupBy("state", "city")
+        .agg(F.count("*").alias("listings"))
+        .withColumn("usual_spelling", F.first("city").over(commonest_first))
+        .where(F.col("city") != F.col("usual_spelling"))
+    )
+
+
 def business_rating_reconciliation(
     spark: SparkSession, data_dir: str, min_reviewers: int = 5, tolerance: float = 1.0
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 WITH
 cohorts AS (
     SELECT user_id,
-           min(year(try_strptime(regexp_extract(member_since, '^\d{4}-\d\d-\d\d'), '%Y-%m-%d')))::INT
-               AS cohort_year
+           min(year(
+               try_strptime(regexp_extract(member_since, '^\d{4}-\d\d-\d\d'), '%Y-%m-%d')
+           ))::INT AS cohort_year
     FROM user_profiles WHERE user_id IS NOT NULL GROUP BY user_id
 ),
 sizes AS (SELECT cohort_year, count(*) AS cohort_size FROM cohorts GROUP BY ALL),

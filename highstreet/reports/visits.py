@@ -1,7 +1,7 @@
 """Reports on when people visit businesses.
 
-Every report first counts check-ins per business and period. What reaches a join or a window is
-then limited by the calendar, even for a business that has a third of all check-ins.
+Check-ins are counted per business and period in the task that unpacks them. What reaches a window
+is then limited by the calendar, even for a business that has a third of all check-ins.
 """
 
 from __future__ import annotations
@@ -9,11 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from highstreet.functions.opening_hours import is_open_at, minute_of_week, opening_spans
+from highstreet.functions.opening_hours import daily_hours, is_open_at, minute_of_week, opening_span
 from highstreet.functions.times import weekday_name
 from highstreet.operators.businesses import business_categories
-from highstreet.operators.checkins import busiest, count_by, percentage_of_total, visit_histograms
+from highstreet.operators.checkins import (
+    busiest,
+    count_by,
+    percentage_of_total,
+    valid_check_ins,
+    visit_histograms,
+)
 from highstreet.operators.ranking import top_per_group
+from highstreet.operators.skew import skew_join
 from highstreet.reports import inputs
 from highstreet.sources.readers import read_table
 
@@ -151,18 +158,20 @@ def checkins_outside_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     # Of the spans that open in the same minute only the longest matters, which bounds their list.
     schedules = (
         read_table(spark, data_dir, "businesses")
-        .select("business_id", F.inline(opening_spans(F.col("hours"))))
-        .groupBy("business_id", "opens")
-        .agg(F.max("minutes").alias("minutes"))
+        .select("business_id", F.posexplode(daily_hours(F.col("hours"))).alias("weekday", "text"))
+        .withColumn("span", opening_span(F.col("text"), F.col("weekday")))
+        .groupBy("business_id", "span.opens")
+        .agg(F.max("span.minutes").alias("minutes"))
+        .where(F.col("minutes").isNotNull())
         .groupBy("business_id")
         .agg(F.collect_list(F.struct("opens", "minutes")).alias("spans"))
     )
-    minute = minute_of_week(F.col("timestamp")).alias("minute")
-    outside = F.when(is_open_at("spans", F.col("minute")), 0).otherwise(F.col("check_ins"))
+    # Lists meet their schedule while still packed, so single check-ins are never shuffled.
+    scheduled = skew_join(read_table(spark, data_dir, "checkins"), schedules, "business_id")
+    outside = F.count_if(~is_open_at("spans", minute_of_week(F.col("timestamp"))))
     return (
-        count_by(inputs.check_ins(spark, data_dir), minute)
-        .join(schedules, "business_id")
+        valid_check_ins(scheduled)
         .groupBy("business_id")
-        .agg(F.sum("check_ins").alias("total_check_ins"), F.sum(outside).alias("outside_check_ins"))
+        .agg(F.count("*").alias("total_check_ins"), outside.alias("outside_check_ins"))
         .withColumn("outside_share", F.col("outside_check_ins") / F.col("total_check_ins"))
     )

@@ -88,10 +88,11 @@ BY_TABLE = {
 }
 
 # Entities are the names under which exports are configured and feed lines are delivered.
-BY_ENTITY = {
-    "business": BUSINESSES,
-    "checkin": CHECKINS,
-    "tip": TIPS,
-    "user": USER_PROFILES,
-    "review": REVIEWS,
+TABLE_OF_ENTITY = {
+    "business": "businesses",
+    "checkin": "checkins",
+    "tip": "tips",
+    "user": "user_profiles",
+    "review": "reviews",
 }
+BY_ENTITY = {entity: BY_TABLE[table] for entity, table in TABLE_OF_ENTITY.items()}

@@ -105,6 +105,7 @@ def _save(
     try:
         if mode == "errorifexists":
             require_absent(frame.sparkSession, [path])
-        frame.write.save(path, file_format, mode, list(partition_by) or None)
+        writer = frame.write.option("partitionOverwriteMode", "static")
+        writer.save(path, file_format, mode, list(partition_by) or None)
     except (PySparkException, Py4JJavaError) as error:
         raise WriteError(path, error) from error

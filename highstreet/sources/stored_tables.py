@@ -41,7 +41,9 @@ class BatchLog:
     def read(self, after: int = -1) -> DataFrame:
         """The rows of all committed batches with a number above `after`."""
         folders = [folder for batch, folder in self._folders().items() if batch > after]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        # The optimiser drops joins with a table only if the plan shows that it is empty.
+        return rows if folders else rows.where(F.lit(False))
 
     def _folders(self) -> dict[int, str]:
         markers = files.matching(self._spark, files.child(self._path, "*", _COMMITTED))
@@ -92,7 +94,7 @@ class KeyedTable:
             versions = versions.unionByName(self._snapshots.read(after=snapshot - 1))
         columns = [name for name in versions.columns if name != _BATCH]
         if only is not None:
-            versions = versions.join(only.select(*self._keys), self._keys, "left_semi")
+            versions = versions.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH))
         current = versions.withColumn(_BATCH, F.rank().over(newest_first)).where(F.col(_BATCH) == 1)
         return current.select(*columns)

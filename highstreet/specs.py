@@ -16,7 +16,10 @@ def spec_sql(report: Callable[..., object]) -> str | None:
     """The complete SQL statement for a report function, or None if it has none."""
     package = report.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{report.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_definitions(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_definitions(select: str) -> str:
+    """A query preceded by the shared definitions."""
     shared = files("highstreet.operators") / "sql" / "shared_definitions.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{select})"

@@ -48,12 +48,12 @@ def city_windows_job(
     def summarise(batch: DataFrame) -> DataFrame:
         daily = count_by(valid_check_ins(batch), "check_in_date").join(cities, "business_id")
         days_back = F.explode(F.sequence(F.lit(0), F.lit(window_days - 1)))
-        return (
+        windows = (
             total(daily, "city", "check_in_date")
             .withColumn("days_back", days_back)
             .withColumn("window_start", F.date_sub("check_in_date", "days_back"))
-            .select(*key, "check_ins")
         )
+        return total(windows, *key)
 
     table = KeyedTable(lists.sparkSession, result_folder(folder), summarise(lists).schema, key)
     return merging(lists, folder, table, summarise, lambda rows: total(rows, *key))

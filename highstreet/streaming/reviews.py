@@ -57,9 +57,16 @@ def sessions_job(reviews: DataFrame, folder: str, gap_minutes: int = 30) -> Stre
     )
 
     def unite(parts: DataFrame, group: Column) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("num_reviews", "ratings", "stars"))
-        bounds = (F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"))
-        return parts.withColumn("group", group).groupBy("user_id", "group").agg(*bounds, *sums).drop("group")
+        return (
+            parts.withColumn("group", group)
+            .groupBy("user_id", "group")
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                *(F.sum(name).alias(name) for name in ("num_reviews", "ratings", "stars")),
+            )
+            .drop("group")
+        )
 
     def into_slots(batch: DataFrame) -> DataFrame:
         return unite(batch, F.floor(start / gap_seconds))

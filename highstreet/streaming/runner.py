@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Step = Callable[[DataFrame], DataFrame]
@@ -40,7 +42,7 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as "5 minutes", or else stop when none are left."""
+        """Look for new files at an interval such as "5 minutes", or stop when none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with default_settings(self.spark, _STATE_SETTINGS):
             return self.writer.trigger(**trigger).start()

@@ -13,7 +13,9 @@ from highstreet.operators.tips import clean_tips
 from highstreet.streaming.runner import StreamJob, appending
 
 
-def enrichment_job(tips: DataFrame, folder: str, sentiment: Sentiment = english_polarity) -> StreamJob:
+def enrichment_job(
+    tips: DataFrame, folder: str, sentiment: Sentiment = english_polarity
+) -> StreamJob:
     """Clean tips as they arrive and append them with their vibes and sentiment. It has no state."""
     if isinstance(sentiment, WordList) and sentiment.scorer is None:
         raise ValueError("A stream is scored row by row; raise the word list's inline_limit.")
@@ -48,7 +50,8 @@ def review_match_job(
     )
     matches = (
         left.join(right, [*author, "block"])
-        .select("review_id", "tipped_at", *author, "stars", (tipped - reviewed).alias("gap_seconds"))
+        .withColumn("gap_seconds", tipped - reviewed)
         .where(F.abs("gap_seconds") <= limit)
+        .select("review_id", "tipped_at", *author, "stars", "gap_seconds")
     )
     return appending(matches, folder)

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from highstreet.sources import files
 
@@ -60,7 +61,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 class WorkingTable:
-    """The state of an iterative algorithm: a scratch table that each step replaces.
+    """A scratch table of known `size`, which the steps of an iterative algorithm may replace.
 
     Aggregates passed by name are measured while the rows are written, so a convergence test costs
     no pass of its own; their values are in `metrics`. Replacing the table deletes the files that
@@ -68,6 +69,7 @@ class WorkingTable:
     """
 
     rows: DataFrame
+    size: int
     metrics: dict[str, Any]
 
     def __init__(self, frame: DataFrame, label: str, **metrics: Column) -> None:
@@ -79,12 +81,12 @@ class WorkingTable:
     def replace(self, frame: DataFrame) -> None:
         """Store `frame`, which may read the current rows, as the new state."""
         spark = frame.sparkSession
-        superseded, self._own_folder = self._own_folder, scratch_path(spark, self._label)
-        observation = Observation()
-        if self._measures:
-            frame = frame.observe(observation, *self._measures)
-        self.rows = _store(frame, self._own_folder)
-        self.metrics = observation.get if self._measures else {}
+        folder, observation = scratch_path(spark, self._label), Observation()
+        observed = frame.observe(observation, F.count("*").alias("size"), *self._measures)
+        self.rows = _store(observed, folder)
+        self.metrics = observation.get
+        self.size = self.metrics.pop("size")
+        superseded, self._own_folder = self._own_folder, folder
         if superseded:
             file_system, path = files.resolve(spark, superseded)
             file_system.delete(path, True)
