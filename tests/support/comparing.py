@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,7 +13,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from highstreet.sources import schemas
-from highstreet.specs import spec_sql
+from highstreet.specs import spec_sql, with_definitions
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a small table as tuples, sorted with nulls first."""
+    found = (tuple(row) for row in frame.select(*columns or "*").collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan in full: the final one if the table has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def sql_rows(select: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the library's shared definitions."""
+    return _sorted_rows(run_sql(with_definitions(select), data_dir))
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
