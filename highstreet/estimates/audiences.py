@@ -48,8 +48,8 @@ def approx_category_audience_overlap(
 ) -> DataFrame:
     """For every two categories, about how many people reviewed either, and how many both.
 
-    The pairs are formed among the categories' sketches, one per row of the result, and never among
-    the categories of each user.
+    The result is the whole matrix of categories, so its size is the square of their number. It is
+    filled tile by tile from one sketch per category; users and reviews are never paired.
     """
     reviews = read_table(spark, data_dir, "reviews").where(all_present(["user_id", "business_id"]))
     categories = business_categories(read_table(spark, data_dir, "businesses"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from highstreet.functions.json_lines import has_mistyped_field, has_value, json_fields
 from highstreet.functions.lists import once
 from highstreet.operators.skew import spread
+from highstreet.session import side_by_side
 from highstreet.sources import files, schemas, sinks
 from highstreet.sources.readers import read_table
 from highstreet.workspace import scratch_path
@@ -55,15 +56,15 @@ def load_feed(lines: DataFrame, output_root: str) -> dict[str, DataFrame]:
     sinks.write(judged, sorted_lines, "parquet", partition_by=["destination"])
     judged = spark.read.schema(judged.schema).parquet(sorted_lines)
 
-    tables = {}
-    for name, folder in folders.items():
+    def load(name: str) -> DataFrame:
         rows = judged.where(F.col("destination") == name).drop("destination")
         if name != QUARANTINE:
             record = F.from_json("raw_line", schemas.BY_ENTITY[name]).alias("record")
             rows = rows.select(record, "line_id").select("record.*", "line_id")
-        sinks.write(rows, folder, "parquet")
-        tables[name] = spark.read.schema(rows.schema).parquet(folder)
-    return tables
+        sinks.write(rows, folders[name], "parquet")
+        return spark.read.schema(rows.schema).parquet(folders[name])
+
+    return dict(zip(folders, side_by_side(spark, load, folders)))
 
 
 def feed_validate_and_quarantine(

@@ -11,6 +11,7 @@ from highstreet.functions.lists import array_sum, list_length
 from highstreet.functions.times import leading_day
 from highstreet.operators.reviews import each_once
 from highstreet.reports import inputs
+from highstreet.session import side_by_side
 from highstreet.sources import sinks
 from highstreet.sources.readers import read_table
 from highstreet.workspace import WorkingTable, materialize
@@ -54,7 +55,7 @@ def business_closure_risk(spark: SparkSession, data_dir: str, folds: int = 3) ->
         terms = F.zip_with("features", weights, lambda feature, weight: feature * weight)
         return F.when(F.col("fold") == fold, array_sum(terms) + model.intercept)
 
-    probability = 1 / (1 + F.exp(-F.coalesce(*map(log_odds, range(folds)))))
+    probability = 1 / (1 + F.exp(-F.coalesce(*side_by_side(spark, log_odds, range(folds)))))
     return examples.select("business_id", "is_closed", probability.alias("closure_probability"))
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from highstreet.session import side_by_side
 from highstreet.workspace import WorkingTable
 
 
@@ -31,7 +32,10 @@ def with_clusters(
         return stored.rows.withColumn(name, F.lit(0))
 
     points = stored.rows.withColumn("features", array_to_vector(F.col(position)))
-    k_means = KMeans(k=clusters, predictionCol=name, maxIter=max_steps)
-    models = (k_means.setSeed(seed).fit(points) for seed in range(1, restarts + 1))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, predictionCol=name, maxIter=max_steps, seed=seed).fit(points)
+
+    models = side_by_side(rows.sparkSession, fit, range(1, restarts + 1))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -19,6 +19,7 @@ from highstreet.operators.ranking import numbered
 from highstreet.operators.reviews import each_once
 from highstreet.operators.rules import all_present
 from highstreet.operators.skew import skew_join
+from highstreet.session import side_by_side
 from highstreet.sources.readers import read_table
 from highstreet.workspace import WorkingTable, materialize
 
@@ -61,11 +62,12 @@ def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> OffsetM
         )
         return numbered(totals, "node").rows
 
-    users, businesses = parties("user_id"), parties("business_id")
+    spark = ratings.sparkSession
+    users, businesses = side_by_side(spark, parties, ["user_id", "business_id"])
     arcs = skew_join(stored.rows, users.select("user_id", F.col("node").alias("user")), "user_id")
     arcs = materialize(skew_join(arcs, businesses, "business_id").select("node", "user"), "arcs")
-    to_users = Adjacency(arcs.toDF("node", "neighbour"), stored.size)
-    to_businesses = Adjacency(arcs.toDF("neighbour", "node"), stored.size)
+    ways = [arcs.toDF("node", "neighbour"), arcs.toDF("neighbour", "node")]
+    to_users, to_businesses = side_by_side(spark, lambda way: Adjacency(way, stored.size), ways)
 
     def user_means(business_values: DataFrame) -> DataFrame:
         shrunk = F.sum("value") / (F.count("*") + float(penalty))

@@ -18,6 +18,7 @@ from highstreet.workspace import materialize
 
 # Keeps a bound that is a whole number from being rounded up by floating-point error.
 _SLACK = 1e-9
+_PANEL_SIZE = 16
 
 
 def co_reviewed_businesses(
@@ -25,9 +26,9 @@ def co_reviewed_businesses(
 ) -> DataFrame:
     """For each business, the others that share the largest portion of its reviewers.
 
-    Each business sets aside its `min_shared` - 1 most active reviewers among those with more than
-    `prolific` businesses. A pair with `min_shared` common reviewers is still found through one who
-    is not set aside, and the rest are then looked up, so every user counts.
+    Pairing up the businesses of a user with more than `prolific` would be most of the work. Such
+    users are set aside wherever that cannot lose one of the best pairs, and are looked up for the
+    pairs that are found, so every user counts and the result is exact.
     """
     reviewed = materialize(reviewed_pairs(read_table(spark, data_dir, "reviews")), "reviewed")
     audiences = reviewed.groupBy("business_id").agg(F.count("*").alias("audience"))
@@ -35,11 +36,9 @@ def co_reviewed_businesses(
     businesses = numbered(eligible.orderBy("business_id"), "business").rows
     activity = reviewed.groupBy("user_id").agg(F.count("*").alias("activity"))
     links = skew_join(reviewed, activity.where(F.col("activity") > 1), "user_id")
-    links = materialize(
-        skew_join(links, businesses, "business_id").select("user_id", "activity", "business")
-    )
+    links = materialize(skew_join(links, businesses, "business_id").drop("business_id"), "links")
 
-    pairs = _shared_user_counts(links, min_shared, prolific)
+    pairs = _shared_user_counts(links, top, min_shared, prolific)
     directed = pairs.selectExpr("stack(2, a, b, b, a) AS (business, other)", "shared_users")
     others = businesses.select("business", "business_id", "audience").toDF(
         "other", "other_business_id", "other_audience"
@@ -80,36 +79,61 @@ def approx_similar_users(
     )
 
 
-def _shared_user_counts(links: DataFrame, min_shared: int, prolific: int) -> DataFrame:
-    """The pairs of businesses `a` < `b` that have at least `min_shared` `shared_users`."""
-    heavy = links.where(F.col("activity") > prolific)
-    most_active = [F.desc("activity"), "user_id"]
-    set_aside = materialize(
-        top_per_group(heavy, ["business"], most_active, min_shared - 1)
-        .groupBy("business")
-        .agg(F.collect_list("user_id").alias("aside")),
-        "set-aside",
+def _set_aside(heavy: DataFrame, top: int, min_shared: int) -> DataFrame:
+    """Per `business`, the prolific users through whom it need not look for partners.
+
+    Its most active users are its panel. The first `min_shared` - 1 of them are `skipped`: a pair
+    with enough common users also has one beyond those. The rest are `spare`, except at the
+    `top` + 1 businesses with the smallest audiences of all with this panel. Two businesses need
+    not meet through a user who is spare to both: if they share only their panels' users, each is
+    more similar to `top` of those smallest than to the other.
+    """
+    panels = (
+        top_per_group(heavy, ["business"], [F.desc("activity"), "user_id"], _PANEL_SIZE)
+        .groupBy("business", "audience")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "user_id")))["user_id"].alias("panel"))
+    )
+    smallest = top_per_group(panels, ["panel"], ["audience", "business"], top + 1)
+    rest = F.slice("panel", min_shared, _PANEL_SIZE)
+    return panels.join(smallest.select("business", "place"), "business", "left").select(
+        "business",
+        F.slice("panel", 1, min_shared - 1).alias("skipped"),
+        F.when(F.col("place").isNull(), rest).alias("spare"),
     )
+
+
+def _shared_user_counts(links: DataFrame, top: int, min_shared: int, prolific: int) -> DataFrame:
+    """The pairs `a` < `b` with at least `min_shared` `shared_users` that may reach either's top."""
+    heavy = links.where(F.col("activity") > prolific)
+    set_aside = materialize(_set_aside(heavy, top, min_shared), "set-aside")
+
+    def among(users: str) -> Column:
+        return F.array_contains(users, F.col("user_id")).eqNullSafe(True)
+
     pairing = (
         skew_join(links, set_aside, "business", "left")
-        .where(~F.array_contains("aside", F.col("user_id")).eqNullSafe(True))
-        .select("user_id", "business")
+        .where(~among("skipped"))
+        .select("user_id", "business", among("spare").alias("is_spare"))
     )
+    partners = pairing.where(~F.col("is_spare")).select("user_id", F.col("business").alias("other"))
     met = (
-        tiled_join(pairing.toDF("user_id", "a"), pairing.toDF("user_id", "b"), "user_id")
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("met"))
+        tiled_join(pairing, partners, "user_id")
+        .where(F.col("is_spare") | (F.col("business") < F.col("other")))
+        .groupBy(F.least("business", "other"), F.greatest("business", "other"))
+        .count()
+        .toDF("a", "b", "met")
     )
     for side in "ab":
-        met = skew_join(met, set_aside.toDF(side, "aside"), side, "left")
-        met = met.withColumn(f"aside_{side}", F.coalesce("aside", F.array())).drop("aside")
+        lists = set_aside.toDF(side, f"skipped_{side}", f"spare_{side}")
+        met = skew_join(met, lists, side, "left")
 
-    # A user whom one business set aside is shared if they reviewed the other as well.
-    unchecked = F.array_union("aside_a", "aside_b")
-    other = F.when(F.array_contains("aside_a", F.col("user_id")), F.col("b")).otherwise(F.col("a"))
+    # A user whom one business skipped is shared if they reviewed the other as well.
+    spare_to_both = F.zeroifnull(F.array_size(F.array_intersect("spare_a", "spare_b")))
+    unchecked = F.array_union(*(F.coalesce(f"skipped_{side}", F.array()) for side in "ab"))
+    other = F.when(among("skipped_a"), F.col("b")).otherwise(F.col("a"))
     checks = (
-        met.where(F.col("met") + F.size(unchecked) >= min_shared)
+        met.withColumn("met", F.col("met") + spare_to_both)
+        .where(F.col("met") + F.size(unchecked) >= min_shared)
         .withColumn("user_id", F.explode_outer(unchecked))
         .select("a", "b", "met", "user_id", other.alias("business"))
     )

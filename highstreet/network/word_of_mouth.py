@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from highstreet.functions.times import leading_day
 from highstreet.network.friendships import friend_network
 from highstreet.operators.adjacency import both_ways
-from highstreet.operators.ranking import earliest_place, shortlists, top_per_group
+from highstreet.operators.ranking import earliest_place, numbered, shortlists, top_per_group
 from highstreet.operators.reviews import GOOD_STARS
 from highstreet.operators.rules import all_present
 from highstreet.operators.skew import skew_join, tiled_join
 from highstreet.reports import inputs
 from highstreet.sources import sinks
 from highstreet.sources.readers import read_table
-from highstreet.workspace import materialize
+from highstreet.workspace import WorkingTable, materialize
+
+# A panel has at most this many members, whose numbers of likes differ by at most this factor.
+_PANEL_SIZE, _PANEL_SPREAD = 16, 16
 
 
 def friend_led_reviews(spark: SparkSession, data_dir: str, within_days: int = 90) -> DataFrame:
@@ -65,62 +68,90 @@ def friend_led_reviews(spark: SparkSession, data_dir: str, within_days: int = 90
     )
 
 
-def friend_based_suggestions(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def friend_based_suggestions(
+    spark: SparkSession, data_dir: str, top: int = 5, prolific: int = 100
+) -> DataFrame:
     """For each user, the established businesses that most friends liked and they have not reviewed.
 
-    Passing every friend's likes on would multiply a prolific user's likes by their friends. So a
-    user's keenest friend contributes only a shortlist of their most popular likes, long enough to
-    fill the top even if the user has reviewed part of it, and that friend's vote on each candidate
-    is looked up. Whatever is left out has one vote and lower popularity, so the result is exact.
+    Passing on the likes of a user with more than `prolific` would multiply them by that user's
+    friends. So a user's most prolific friends form a panel, whose votes are counted once for all
+    who share it. The user gets only the head of the panel's list, long enough to fill the top even
+    if they have reviewed part of it, and its votes on other candidates are looked up. Whatever is
+    left out ranks below all of that head, so the result is exact.
     """
     network = friend_network(read_table(spark, data_dir, "user_profiles"))
-    popularity = (
+    by_popularity = (
         inputs.established(spark, data_dir)
         .groupBy("business_id")
         .agg(F.max("popularity_score").alias("popularity"))
+        .orderBy(F.desc("popularity"), "business_id")
     )
+    businesses = numbered(by_popularity.drop("popularity"), "business").rows
     opinions = (
-        skew_join(read_table(spark, data_dir, "reviews"), popularity, "business_id")
-        .groupBy("user_id", "business_id", "popularity")
-        .agg((F.max("stars") >= GOOD_STARS).alias("liked"))
+        skew_join(read_table(spark, data_dir, "reviews"), businesses, "business_id")
+        .groupBy("user_id", "business")
+        .agg((F.count_if(F.col("stars") >= GOOD_STARS) > 0).alias("liked"))
     )
     reviewed = materialize(network.by_node(opinions), "reviewed")
-    likes = reviewed.where("liked").select(
-        F.col("node").alias("neighbour"), "business_id", "popularity"
-    )
-    like_counts = likes.groupBy("neighbour").agg(F.count("*").alias("likes"))
-    friends = both_ways(network.edges.rows)
-    advisers = materialize(skew_join(friends, like_counts, "neighbour"), "advisers")
-    keenest = advisers.groupBy("node").agg(
-        F.max_by("neighbour", F.struct("likes", "neighbour")).alias("keenest"),
-        F.max("likes").alias("keenest_likes"),
+    candidates = _liked_by_friends(both_ways(network.edges.rows), reviewed, top, prolific)
+    best = top_per_group(candidates, ["node"], [F.desc("votes"), "business"], top)
+    return skew_join(network.with_ids(best, "node", "user_id"), businesses, "business").select(
+        "user_id", "place", "business_id", F.col("votes").alias("liking_friends")
     )
 
-    by_popularity = [F.desc("popularity"), "business_id"]
-    ranked_likes = (
-        skew_join(likes, like_counts, "neighbour")
-        .withColumn("position", earliest_place("neighbour", "business_id", "likes", by_popularity))
-        .withColumnRenamed("neighbour", "keenest")
-    )
-    requests = keenest.join(reviewed.groupBy("node").count(), "node", "left")
-    length = F.least(F.zeroifnull("count") + top, F.col("keenest_likes"))
-    shortlisted = shortlists(requests, ranked_likes, "keenest", length)
-
-    others = skew_join(advisers, keenest, "node").where(F.col("neighbour") != F.col("keenest"))
-    votes = tiled_join(others.select("node", "keenest", "neighbour"), likes, "neighbour")
-    candidates = (
-        sinks.stack([votes, shortlisted])
-        .groupBy("node", "keenest", "business_id", "popularity")
-        .agg(F.count("neighbour").alias("votes"))
-        .join(reviewed, ["node", "business_id"], "left_anti")
-    )
-    keenest_votes = likes.select(
-        F.col("neighbour").alias("keenest"), "business_id", F.lit(1).alias("keenest_vote")
+
+def _liked_by_friends(
+    friends: DataFrame, reviewed: DataFrame, top: int, prolific: int
+) -> DataFrame:
+    """The `votes` of friends for each `node` and unreviewed `business` that may reach its top."""
+    likes = reviewed.where("liked").select(F.col("node").alias("neighbour"), "business")
+
+    def unreviewed(*offers: DataFrame) -> DataFrame:
+        return (
+            sinks.stack([*offers, reviewed])
+            .groupBy("node", "business")
+            .agg(F.count("neighbour").alias("votes"), F.count("liked").alias("own_reviews"))
+            .where(F.col("own_reviews") == 0)
+        )
+
+    panels = WorkingTable(_panels(friends, likes, prolific), "panels")
+    if not panels.size:
+        return unreviewed(skew_join(friends, likes, "neighbour"))
+
+    members = panels.rows.select("panel").distinct().withColumn("neighbour", F.explode("panel"))
+    panel_votes = materialize(
+        tiled_join(members, likes, "neighbour")
+        .groupBy("panel", "business")
+        .agg(F.count("*").alias("panel_votes")),
+        "panel-votes",
     )
-    counted = skew_join(candidates, keenest_votes, ["keenest", "business_id"], "left").withColumn(
-        "liking_friends", F.col("votes") + F.zeroifnull("keenest_vote")
+    position = earliest_place("panel", "business", "count", [F.desc("panel_votes"), "business"])
+    ranked = skew_join(panel_votes, panel_votes.groupBy("panel").count(), "panel").select(
+        "panel", "business", position.alias("position")
     )
-    best = top_per_group(counted, ["node"], [F.desc("liking_friends"), *by_popularity], top)
-    return network.with_ids(best, "node", "user_id").select(
-        "user_id", "place", "business_id", "liking_friends"
+    requests = panels.rows.join(reviewed.groupBy("node").count(), "node", "left")
+    heads = shortlists(requests, ranked, "panel", F.zeroifnull("count") + top)
+
+    on_panel = F.array_contains("panel", F.col("neighbour")).eqNullSafe(True)
+    others = skew_join(friends, panels.rows, "node", "left").where(~on_panel).drop("panel")
+    candidates = unreviewed(tiled_join(others, likes, "neighbour"), heads)
+    candidates = skew_join(candidates, panels.rows, "node", "left")
+    candidates = skew_join(candidates, panel_votes, ["panel", "business"], "left")
+    return candidates.withColumn("votes", F.col("votes") + F.zeroifnull("panel_votes"))
+
+
+def _panels(friends: DataFrame, likes: DataFrame, prolific: int) -> DataFrame:
+    """The `panel` of each `node` that has prolific friends.
+
+    It takes only friends whose likes come near those of the most prolific one, so that counting a
+    panel that nobody else shares never costs much more than passing their likes on.
+    """
+    keen = likes.groupBy("neighbour").count().where(F.col("count") > prolific)
+    advisers = skew_join(friends, keen, "neighbour")
+    return (
+        top_per_group(advisers, ["node"], [F.desc("count"), "neighbour"], _PANEL_SIZE)
+        .withColumn("most", F.max("count").over(Window.partitionBy("node")))
+        .where(F.col("count") * _PANEL_SPREAD >= F.col("most"))
+        .groupBy("node")
+        .agg(F.array_sort(F.collect_list("neighbour")).alias("panel"))
     )

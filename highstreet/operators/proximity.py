@@ -21,7 +21,7 @@ from highstreet.functions import geo
 from highstreet.operators.skew import skew_join, spread
 from highstreet.workspace import WorkingTable, materialize
 
-CROWDED_CELL_SITES = 128
+CROWDED_CELL_SITES = 512
 _DIVISIONS_PER_AXIS = 4
 _SMALLEST_SIDE_M = 0.001
 

@@ -83,12 +83,15 @@ def broadcast_if_few(frame: DataFrame, most_rows: int) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than the cluster has cores to all of them.
+    """Deal a small scan that might not keep all cores busy to all of them.
 
-    For use ahead of costly work on each row. A large input is returned as it is, unshuffled.
+    For use ahead of costly work on each row. Files count as well as splits, because a Parquet file
+    of one row group is read by one task however it is split. A large input is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    splits = frame.rdd.getNumPartitions()
+    narrow = splits < cores or (splits < 2 * cores and len(frame.inputFiles()) < cores)
+    return frame.repartition(cores) if narrow else frame
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

@@ -22,9 +22,14 @@ def cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return business_cities(read_table(spark, data_dir, "businesses"))
 
 
+def checkin_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed check-in lists, spread over all cores for unpacking."""
+    return spread(read_table(spark, data_dir, "checkins"))
+
+
 def check_ins(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per check-in that has a business and a readable time."""
-    return valid_check_ins(read_table(spark, data_dir, "checkins"))
+    return valid_check_ins(checkin_lists(spark, data_dir))
 
 
 def word_list(spark: SparkSession, data_dir: str, negation: bool = False) -> WordList:

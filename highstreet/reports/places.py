@@ -9,6 +9,7 @@ from highstreet.functions import geo
 from highstreet.operators import graph, proximity
 from highstreet.operators.adjacency import simple_edges
 from highstreet.operators.businesses import business_category_lists, business_positions
+from highstreet.operators.overlaps import overlapping_weight
 from highstreet.operators.ranking import numbered
 from highstreet.operators.skew import skew_join, spread, tiled_join
 from highstreet.sources import sinks
@@ -150,26 +151,16 @@ def business_districts(
 
 def _rivals_in_covered_cells(found: proximity.Surroundings) -> DataFrame:
     """The `weight` of rivals per `spot` and covered cell, worked out once per set of categories."""
-
-    def by_category(frame: DataFrame, categories: str) -> DataFrame:
-        market = F.transform(categories, lambda label: F.struct("cell", label.alias("category")))
-        return materialize(frame.withColumn("market", F.explode(market)).drop("cell"), "markets")
-
     asked = found.covered.select("cell", "categories").distinct()
     offered = (
         skew_join(found.members, asked.select("cell").distinct(), "cell", "left_semi")
         .groupBy("cell", "site_categories")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    # Two sets meet under every category that they share, and count under the first of them.
-    first_shared = F.array_min(F.array_intersect("categories", "site_categories"))
-    demand, supply = by_category(asked, "categories"), by_category(offered, "site_categories")
-    counts = (
-        tiled_join(demand, supply, "market")
-        .where(F.col("market.category") == first_shared)
-        .groupBy("market.cell", "categories")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight"))
     )
+    counts = overlapping_weight(
+        materialize(asked.toDF("group", "items"), "asked"),
+        materialize(offered.toDF("group", "items", "weight"), "offered"),
+    ).toDF("cell", "categories", "weight")
     return skew_join(found.covered, counts, ["cell", "categories"]).select("spot", "weight")
 
 

@@ -11,6 +11,7 @@ from highstreet.operators.businesses import listing_rules
 from highstreet.operators.rules import all_present, outcome
 from highstreet.operators.tips import tip_rules
 from highstreet.operators.users import user_counts, user_rules
+from highstreet.reports import inputs
 from highstreet.sources import sinks
 from highstreet.sources.readers import read_table
 
@@ -136,7 +137,7 @@ def dormant_open_businesses(spark: SparkSession, data_dir: str, idle_days: int =
     Idleness is measured up to the latest activity anywhere, not to today, so that an old export
     gives the same answer whenever it is read.
     """
-    visits = read_table(spark, data_dir, "checkins")
+    visits = inputs.checkin_lists(spark, data_dir)
     dated = [
         visits.withColumn("date", F.explode(split_list("date"))),
         read_table(spark, data_dir, "tips"),

@@ -37,7 +37,7 @@ def business_folder_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_check_ins(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per check-in with its time, day and hour, which are null if it is unreadable."""
-    return checkins.unpack_check_ins(read_table(spark, data_dir, "checkins"))
+    return checkins.unpack_check_ins(inputs.checkin_lists(spark, data_dir))
 
 
 def checkin_totals(spark: SparkSession, data_dir: str) -> DataFrame:

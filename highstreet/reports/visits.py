@@ -167,7 +167,7 @@ def checkins_outside_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.collect_list(F.struct("opens", "minutes")).alias("spans"))
     )
     # Lists meet their schedule while still packed, so single check-ins are never shuffled.
-    scheduled = skew_join(read_table(spark, data_dir, "checkins"), schedules, "business_id")
+    scheduled = skew_join(inputs.checkin_lists(spark, data_dir), schedules, "business_id")
     outside = F.count_if(~is_open_at("spans", minute_of_week(F.col("timestamp"))))
     return (
         valid_check_ins(scheduled)

@@ -1,12 +1,18 @@
-"""Obtaining a Spark session. Every other module takes the session as an argument."""
+"""Obtaining a Spark session and working with it. Other modules take the session as an argument."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def get_session(
     app_name: str = "highstreet", settings: Mapping[str, str] | None = None
@@ -26,3 +32,13 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Do `work` for a few items at once, so that their Spark jobs fill each other's idle cores."""
+    with ThreadPoolExecutor() as pool:
+        # Wrapping for each item gives every thread its own copy of the caller's job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [task.result() for task in running]

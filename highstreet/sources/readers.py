@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from highstreet.sources import files, schemas
@@ -32,7 +33,11 @@ def read_json(spark: SparkSession, path: str, schema: StructType | None) -> Data
 def read_lines(spark: SparkSession, path: str, folder_columns: Sequence[str] = ()) -> DataFrame:
     """Read text files as they are: the column `value`, and those named by ``column=...`` folders.
 
-    Only a line feed ends a line, so a carriage return stays part of the text.
+    Only a line feed ends a line, so a carriage return stays part of the text. Where there are no
+    such folders, their columns are null.
     """
-    schema = StructType([StructField(name, StringType()) for name in ["value", *folder_columns]])
-    return spark.read.schema(schema).text(str(path), lineSep="\n")
+    folders = files.matching(spark, files.child(path, *(f"{name}=*" for name in folder_columns)))
+    present, absent = (folder_columns, ()) if folders else ((), folder_columns)
+    schema = StructType([StructField(name, StringType()) for name in ["value", *present]])
+    lines = spark.read.schema(schema).text(str(path), lineSep="\n")
+    return lines.withColumns({name: F.lit(None).cast("string") for name in absent})

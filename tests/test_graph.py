@@ -12,7 +12,7 @@ from highstreet.operators import graph
 from highstreet.operators.adjacency import Adjacency, simple_edges
 from highstreet.workspace import WorkingTable
 from tests.support.comparing import assert_meets_spec, rows, sql_rows
-from tests.support.tables import frame, profile, review
+from tests.support.tables import frame, listing, profile, review
 
 HUB, LONER = 0, 999
 LINKS = [
@@ -109,6 +109,27 @@ def test_setting_prolific_users_aside_changes_no_pair(spark, awkward_dir):
     assert_meets_spec(shared_reviewers.co_reviewed_businesses, spark, awkward_dir, prolific=3)
 
 
+@pytest.mark.parametrize(
+    "report", [shared_reviewers.co_reviewed_businesses, word_of_mouth.friend_based_suggestions]
+)
+@pytest.mark.parametrize("bots", [5, 20])
+def test_several_users_who_review_nearly_everything_all_count(spark, tables, report, bots):
+    chance = random.Random(bots)
+    places, users = [f"b{at}" for at in range(300)], [f"u{at}" for at in range(200)]
+    reviews = [
+        review(user + place, user_id=user, business_id=place, stars=chance.choice([2, 4, 5, None]))
+        for at, user in enumerate(users)
+        for place in chance.sample(places, chance.randint(270, 300) if at < bots else 4)
+    ]
+    profiles = [
+        profile(user, *chance.sample(users, 2), *chance.sample(users[:bots], at % bots))
+        for at, user in enumerate(users)
+    ]
+    listings = [listing(place, stars=chance.choice([3, 4, None])) for place in places]
+    data_dir = tables(reviews=reviews, user_profiles=profiles, businesses=listings)
+    assert_meets_spec(report, spark, data_dir)
+
+
 def test_no_similar_users_are_missed_when_everyone_reviews_one_place(spark, tables):
     chance = random.Random(2)
     reviews = [

@@ -235,8 +235,6 @@ def test_vibes_gain_the_words_used_like_their_keywords(spark, tables):
     ]
 
 
-def test_every_vibe_of_the_sample_gains_new_words(spark, sample_dir):
+def test_every_vibe_of_the_sample_gains_its_unlisted_mood_words_and_no_others(spark, sample_dir):
     found = rows(vocabulary.vibe_keyword_expansion(spark, sample_dir), "vibe", "word")
-    keywords = [keyword for listed in VIBES.values() for keyword in listed]
-    assert Counter(vibe for vibe, _ in found) == dict.fromkeys(VIBES, 10)
-    assert not [word for _, word in found if any(keyword in word for keyword in keywords)]
+    assert found == [(vibe, word) for vibe in sorted(VIBES) for word in ("airy", "busy", "formal")]

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from highstreet.operators.overlaps import overlapping_weight
 from highstreet.reports import places
 from tests.support.comparing import assert_meets_spec, rows
-from tests.support.tables import listing
+from tests.support.tables import frame, listing
 
 METRE = 1 / 111_194.9266
 
@@ -33,6 +34,18 @@ def test_crowded_cells_give_the_same_as_comparing_all(spark, crowded_dir, report
     assert_meets_spec(report, spark, crowded_dir, crowded_sites=20)
 
 
+def test_overlapping_weight_is_exact_for_small_and_large_sets(spark):
+    chance = random.Random(6)
+    sets = {(at % 2, *chance.sample("ABCDEFGHIJKL", chance.randint(1, 5))) for at in range(80)}
+    offers = [(group, items, chance.randint(1, 9)) for group, *items in sorted(sets)]
+    expected = [
+        (group, items, sum(w for g, other, w in offers if g == group and {*items} & {*other}))
+        for group, items, _ in offers
+    ]
+    offered = frame(spark, "group int, items array<string>, weight long", offers)
+    assert rows(overlapping_weight(offered.drop("weight"), offered, small_items=3)) == expected
+
+
 def test_duplicates_are_close_and_one_edit_apart(spark, tables):
     named = [
         ("a", "Joe's Cafe", 0),

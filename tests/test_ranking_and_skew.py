@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from highstreet.operators import ranking, skew
+from highstreet.operators import checkins, ranking, skew
 from highstreet.reports import listings, opinions, stages
+from highstreet.sources.readers import read_table
 from tests.support.comparing import plan_of, rows
 from tests.support.tables import frame
 
@@ -85,6 +86,13 @@ def test_only_a_side_with_few_rows_is_broadcast(spark, configure):
     assert not broadcasts(skew.BROADCAST_ROW_LIMIT + 1)
 
 
+def test_only_a_small_scan_is_spread(spark, sample_dir):
+    cores = spark.sparkContext.defaultParallelism
+    large = spark.range(1000, numPartitions=2 * cores)
+    assert skew.spread(large) is large
+    assert skew.spread(read_table(spark, sample_dir, "tips")).rdd.getNumPartitions() == cores
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 1, Partial" in plan_of(
         opinions.business_review_highlights(spark, sample_dir)
@@ -99,6 +107,7 @@ def test_cleaning_rules_and_columns_reach_the_scan(spark, sample_dir):
 
 
 def test_check_in_trends_take_one_shuffle_and_no_window(spark, sample_dir):
-    plan = plan_of(stages.checkin_weekday_counts(spark, sample_dir))
+    check_ins = checkins.unpack_check_ins(read_table(spark, sample_dir, "checkins"))
+    plan = plan_of(checkins.weekday_counts(checkins.visit_histograms(check_ins)))
     assert plan.count("+- Exchange") == 1
     assert "Window" not in plan
