@@ -7,16 +7,17 @@ again. The cost of a delivery is one scan of the stored table plus the rows that
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from highstreet.functions.json_lines import has_value, json_fields, well_typed_columns
 from highstreet.operators.checkins import valid_check_ins
 from highstreet.operators.ranking import top_per_group
-from highstreet.sources import schemas
+from highstreet.operators.skew import spread
+from highstreet.sources import schemas, sinks
 from highstreet.sources.readers import read_table
 from highstreet.sources.stored_tables import KeyedTable
 from highstreet.workspace import materialize, scratch_path
@@ -33,16 +34,13 @@ class CurrentRecords:
 
     def __init__(self, spark: SparkSession, path: str, entity: str) -> None:
         schema = StructType([*schemas.BY_ENTITY[entity], StructField("line_id", LongType())])
+        self._entity = entity
         self._id = schema.names[0]
-        self._preference = _PREFERENCE[entity]
         self._table = KeyedTable(spark, path, schema, [self._id])
 
     def start(self, dump: DataFrame) -> None:
         """Store one row per id of the dump, unless the table has been started."""
-        columns = [*self._preference, *dump.drop(*self._preference).columns]
-        identified = dump.where(F.col(self._id).isNotNull())
-        records = top_per_group(identified, [self._id], [F.desc(name) for name in columns], 1)
-        self._table.upsert(records.withColumn("line_id", F.lit(None).cast("long")), batch=0)
+        self._table.upsert(dumped_records(dump, self._entity), batch=0)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply rows of `changed_records`. A line never replaces a row from a higher `line_id`."""
@@ -84,6 +82,7 @@ class MonthlyCheckIns:
         months = (
             arrived.union(known)
             .distinct()
+            .repartition(*self._KEY)
             .groupBy(*self._KEY)
             .agg(F.collect_list("timestamp").alias("times"))
             .withColumn("check_ins", F.size("times").cast("long"))
@@ -96,6 +95,14 @@ class MonthlyCheckIns:
         return self._table.read().drop("times")
 
 
+def dumped_records(dump: DataFrame, entity: str) -> DataFrame:
+    """One row per id of a dump of businesses or users, with a null `line_id`."""
+    id_field, preference = schemas.BY_ENTITY[entity].names[0], _PREFERENCE[entity]
+    order = [F.desc(name) for name in [*preference, *dump.drop(*preference).columns]]
+    records = top_per_group(dump.where(F.col(id_field).isNotNull()), [id_field], order, 1)
+    return records.drop("place").withColumn("line_id", F.lit(None).cast("long"))
+
+
 def changed_records(lines: DataFrame, entity: str) -> DataFrame:
     """The records in the business or user lines that have a string id and a whole review count."""
     id_field = schemas.BY_ENTITY[entity].names[0]
@@ -141,12 +148,41 @@ def checkin_counts_incremental(
 ) -> DataFrame:
     """Bring the dump's monthly check-in counts up to date from each delivery, and return them."""
     table = MonthlyCheckIns(spark, table_path or scratch_path(spark, "monthly-check-ins"))
-    table.start(read_table(spark, data_dir, "checkins"))
+    table.start(spread(read_table(spark, data_dir, "checkins")))
     for delivery in deliveries(checkin_lists(read_table(spark, data_dir, "feed_lines"))):
         table.merge(delivery)
     return table.read()
 
 
+def business_change_log(
+    spark: SparkSession,
+    data_dir: str,
+    fields: Sequence[str] = ("name", "address", "city", "categories", "stars", "is_open"),
+) -> DataFrame:
+    """What each delivery changed about known businesses: the field, its old and its new value.
+
+    The merged table shows only the outcome; this shows closures, moves and renamings as they came.
+    A business is first reduced to its newest line in each delivery, which bounds its window.
+    """
+    changes = changed_records(spread(read_table(spark, data_dir, "feed_lines")), "business")
+    versions = [
+        dumped_records(read_table(spark, data_dir, "businesses"), "business"),
+        top_per_group(changes, ["business_id", "received_at"], [F.desc("line_id")], 1),
+    ]
+    so_far = Window.partitionBy("business_id").orderBy("received_at")
+    return (
+        sinks.stack(versions)
+        .withColumn("new_value", F.array(*(F.col(name).cast("string") for name in fields)))
+        .withColumn("newest_line", F.max("line_id").over(so_far))
+        .where(F.col("line_id").eqNullSafe(F.col("newest_line")))
+        .withColumns({"field": F.lit(list(fields)), "old_value": F.lag("new_value").over(so_far)})
+        .select(
+            "business_id", "received_at", F.inline(F.arrays_zip("field", "old_value", "new_value"))
+        )
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
 def _merge_records(
     spark: SparkSession, data_dir: str, entity: str, table_path: str | None
 ) -> DataFrame:

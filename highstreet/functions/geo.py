@@ -18,9 +18,9 @@ def has_position() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
-def point() -> Column:
-    """`latitude` and `longitude` as metres along three axes through the centre of the earth."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+def point(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
+    """A position in degrees as metres along three axes through the centre of the earth."""
+    latitude, longitude = F.radians(latitude), F.radians(longitude)
     return F.struct(
         (EARTH_RADIUS_M * F.cos(latitude) * F.cos(longitude)).alias("x"),
         (EARTH_RADIUS_M * F.cos(latitude) * F.sin(longitude)).alias("y"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from highstreet.functions.lists import split_list
 from highstreet.operators.adjacency import simple_edges
 from highstreet.operators.ranking import numbered
-from highstreet.operators.skew import skew_join
+from highstreet.operators.skew import skew_join, spread
 from highstreet.workspace import WorkingTable
 
 
@@ -42,7 +42,7 @@ def friend_network(profiles: DataFrame) -> FriendNetwork:
     """Number the users of `profiles` and resolve their friend lists."""
     identified = profiles.where(F.col("user_id").isNotNull())
     users = numbered(identified.select("user_id").distinct().orderBy("user_id"), "node")
-    named = skew_join(identified, users.rows, "user_id").select(
+    named = skew_join(spread(identified), users.rows, "user_id").select(
         "node", F.explode(split_list("friends")).alias("user_id")
     )
     links = skew_join(named, users.rows.withColumnRenamed("node", "neighbour"), "user_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from highstreet.functions import geo
 from highstreet.functions.lists import SEPARATOR, category_labels, split_list
+from highstreet.functions.opening_hours import daily_hours, opening_span
 from highstreet.operators.ranking import with_rank
 from highstreet.operators.rules import Rules, all_present, passes
 from highstreet.operators.scaling import min_max_scaled
@@ -118,6 +119,24 @@ def business_positions(businesses: DataFrame) -> DataFrame:
     )
 
 
+def business_schedules(businesses: DataFrame) -> DataFrame:
+    """The opening `spans` of each business that has readable ones, over all its listings.
+
+    Of the spans that open in the same minute only the longest matters, which bounds their list.
+    """
+    days = F.posexplode(daily_hours(F.col("hours"))).alias("weekday", "text")
+    return (
+        businesses.where(F.col("business_id").isNotNull())
+        .select("business_id", days)
+        .withColumn("span", opening_span(F.col("text"), F.col("weekday")))
+        .groupBy("business_id", "span.opens")
+        .agg(F.max("span.minutes").alias("minutes"))
+        .where(F.col("minutes").isNotNull())
+        .groupBy("business_id")
+        .agg(F.collect_list(F.struct("opens", "minutes")).alias("spans"))
+    )
+
+
 def _group_measures() -> list[Column]:
     return [
         F.count("*").alias("num_businesses"),

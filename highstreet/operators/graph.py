@@ -6,7 +6,7 @@ and a lost executor costs only the work since the last write.
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,34 +15,35 @@ from highstreet.operators.adjacency import Adjacency, both_ways, simple_edges
 from highstreet.operators.skew import broadcast_if_few, skew_join
 from highstreet.workspace import WorkingTable, materialize
 
+_MERGE_STEPS_PER_DRAW = 3
 _RANK_STEPS_PER_WRITE = 5
 
 
 def connected_components(edges: WorkingTable) -> DataFrame:
     """Give each `node` of `simple_edges` a `label` shared by exactly the nodes that it can reach.
 
-    Every step merges each node into whichever of itself and its neighbours draws the lowest hash.
-    That shrinks any graph by a constant factor, so even a long chain takes a logarithmic number of
-    steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each node points at whichever of itself and its neighbours draws the lowest hash, and is merged
+    into the node that this one points at. A fresh draw shrinks any graph by a constant factor, so
+    even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). Keeping a draw for a few steps lets a large group, which
+    has won a low hash, absorb all its small neighbours at once.
     """
-    merges = []
+    merges: list[WorkingTable] = []
     while edges.size:
-        own, drawn = (F.xxhash64(end, F.lit(len(merges))) for end in ("node", "neighbour"))
+        draw = F.lit(len(merges) // _MERGE_STEPS_PER_DRAW)
+        own, drawn = F.xxhash64("node", draw), F.xxhash64("neighbour", draw)
         lowest = F.when(F.min(drawn) < own, F.min_by("neighbour", drawn)).otherwise(F.col("node"))
-        merge = both_ways(edges.rows).groupBy("node").agg(lowest.alias("label"))
-        merges.append((merge, 2 * edges.size))
-        contracted = edges.rows
-        for _ in range(2):
-            relabelled = skew_join(contracted, broadcast_if_few(*merges[-1]), "node")
-            contracted = relabelled.select("neighbour", "label").toDF("node", "neighbour")
-        edges = simple_edges(contracted)
-
-    labels, label_limit = merges.pop() if merges else (edges.rows.toDF("node", "label"), 0)
-    for merge, merge_limit in reversed(merges):
-        later = broadcast_if_few(labels.toDF("label", "later"), label_limit)
-        followed = skew_join(merge, later, "label", "left")
-        labels = followed.select("node", F.coalesce("later", "label").alias("label"))
-        label_limit = merge_limit
+        pointers = both_ways(edges.rows).groupBy("node").agg(lowest.alias("label"))
+        merge = WorkingTable(_relabelled(pointers, "label", pointers, 2 * edges.size), "merges")
+        merges.append(merge)
+        contracted = _relabelled(edges.rows, "node", merge.rows, merge.size)
+        edges = simple_edges(_relabelled(contracted, "neighbour", merge.rows, merge.size))
+    if not merges:
+        return edges.rows.toDF("node", "label")
+
+    labels = merges[-1].rows
+    for later, earlier in pairwise(reversed(merges)):
+        labels = _relabelled(earlier.rows, "label", labels, later.size)
     return materialize(labels, "components")
 
 
@@ -163,6 +164,13 @@ def communities(adjacency: Adjacency, tolerance: float = 0.02, max_steps: int =
     return state.rows.select("node", "label")
 
 
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame, most_labels: int) -> DataFrame:
+    """Replace each node in `column` by its `label`, if it has one."""
+    lookup = broadcast_if_few(labels.select("node", "label").toDF(column, "new"), most_labels)
+    found = skew_join(rows, lookup, column, "left")
+    return found.withColumn(column, F.coalesce("new", column)).drop("new")
+
+
 def _best_groups(adjacency: Adjacency, members: DataFrame, link_ends: int) -> DataFrame:
     """Each node's `current` group, and the `best` among that and its neighbours' groups."""
     volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))

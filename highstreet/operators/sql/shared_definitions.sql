@@ -52,6 +52,18 @@ business_categories AS (
     FROM (SELECT business_id, unnest(string_split(categories, ',')) AS piece FROM businesses)
     WHERE business_id IS NOT NULL AND trim(piece, ' ') <> ''
 ),
+written_hours AS (
+    SELECT business_id, unnest(range(1, 8)) AS weekday,
+           unnest([hours.monday, hours.tuesday, hours.wednesday, hours.thursday, hours.friday,
+                   hours.saturday, hours.sunday]) AS span
+    FROM businesses WHERE business_id IS NOT NULL
+),
+opening_spans AS (
+    SELECT business_id, weekday, n[1] * 60 + n[2] AS opens, n[3] * 60 + n[4] AS closes
+    FROM (SELECT *, try_cast(regexp_split_to_array(span, '[:-]') AS INT[]) AS n FROM written_hours)
+    WHERE regexp_full_match(span, '\d\d?:\d\d?-\d\d?:\d\d?')
+      AND n[1] < 24 AND n[2] < 60 AND n[3] < 24 AND n[4] < 60
+),
 located_listings AS (
     SELECT *, radians(latitude) AS phi, radians(longitude) AS theta
     FROM businesses

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highstreet.operators import checkins
+from highstreet.operators.skew import spread
 from highstreet.plans.publishing import Publisher, protect_source
 from highstreet.sources import sinks
 from highstreet.sources.readers import read_export, read_table
@@ -55,7 +56,7 @@ def checkin_trends_export(
     `period` is the month or the hour; it is null for totals and for unreadable times.
     """
     output_root = output_root or scratch_path(spark, "checkin-trends")
-    saved = save_checkin_trends(read_table(spark, data_dir, "checkins"), output_root)
+    saved = save_checkin_trends(spread(read_table(spark, data_dir, "checkins")), output_root)
     no_period = F.lit(None).cast("int")
     saved["total"] = saved["total"].select("business_id", no_period, "total_check_ins")
     return sinks.stack(

@@ -195,6 +195,38 @@ def business_review_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def business_rating_shifts(spark: SparkSession, data_dir: str, min_reviews: int = 10) -> DataFrame:
+    """The month from which each business's rating differs most clearly from what it was before.
+
+    An all-time mean hides a new owner or a decline. `strength` is the change in stars, weighted by
+    the evidence on both sides, each of which must have `min_reviews`. Stars scatter by a little
+    over one, so a strength beyond about ±4 is unlikely to be chance.
+    """
+    month = F.trunc(leading_day("date"), "month")
+    reviews = read_table(spark, data_dir, "reviews").withColumn("month_start", month)
+    used = ["business_id", "month_start", "stars"]
+    in_order = Window.partitionBy("business_id").orderBy("month_start")
+    sides = {
+        "before": in_order.rowsBetween(Window.unboundedPreceding, -1),
+        "since": in_order.rowsBetween(0, Window.unboundedFollowing),
+    }
+    measures = {}
+    for side, months in sides.items():
+        count = measures[f"reviews_{side}"] = F.sum("reviews").over(months)
+        measures[f"rating_{side}"] = F.sum("stars").over(months) / count
+    uncertainty = F.sqrt(1 / F.col("reviews_before") + 1 / F.col("reviews_since"))
+    splits = (
+        each_once(reviews.where(all_present(used)), *used)
+        .groupBy("business_id", "month_start")
+        .agg(F.count("*").alias("reviews"), F.sum("stars").alias("stars"))
+        .withColumns(measures)
+        .where((F.col("reviews_before") >= min_reviews) & (F.col("reviews_since") >= min_reviews))
+        .withColumn("strength", (F.col("rating_since") - F.col("rating_before")) / uncertainty)
+    )
+    clearest = top_per_group(splits, ["business_id"], [F.abs("strength").desc(), "month_start"], 1)
+    return clearest.select("business_id", "month_start", *measures, "strength")
+
+
 def business_rating_history(spark: SparkSession, data_dir: str, recent_days: int = 90) -> DataFrame:
     """Each review with the rating that its business had just before it: overall, and of late.
 

@@ -10,7 +10,8 @@ from highstreet.operators import graph, proximity
 from highstreet.operators.adjacency import simple_edges
 from highstreet.operators.businesses import business_category_lists, business_positions
 from highstreet.operators.overlaps import overlapping_weight
-from highstreet.operators.ranking import numbered
+from highstreet.operators.ranking import numbered, top_per_group
+from highstreet.operators.rules import all_present
 from highstreet.operators.skew import skew_join, spread, tiled_join
 from highstreet.sources import sinks
 from highstreet.sources.readers import read_table
@@ -149,6 +150,39 @@ def business_districts(
     )
 
 
+def misplaced_listings(
+    spark: SparkSession, data_dir: str, radius_m: float = 150_000, min_listings: int = 3
+) -> DataFrame:
+    """Listings whose position is nowhere near their city: "swapped" if the reverse is, else "far".
+
+    A city lies at the whole degrees to which most of its listings round, if at least `min_listings`
+    do. Unlike a mean, that is not dragged away by the very listings that are sought.
+    """
+    region = ["state", "city"]
+    listings = read_table(spark, data_dir, "businesses").where(
+        all_present(["business_id", *region, "latitude", "longitude"])
+        & ~F.isnan(F.col("latitude") + F.col("longitude"))
+    )
+    degrees = (
+        listings.where(geo.has_position())
+        .groupBy(*region, F.round("latitude").alias("north"), F.round("longitude").alias("east"))
+        .count()
+        .where(F.col("count") >= min_listings)
+    )
+    centres = top_per_group(degrees, region, [F.desc("count"), "north", "east"], 1)
+    fits, fits_swapped = (
+        geo.distance_m(geo.point(*position), geo.point("north", "east")) <= radius_m
+        for position in (("latitude", "longitude"), ("longitude", "latitude"))
+    )
+    fault = F.when(fits_swapped, "swapped").otherwise("far")
+    return (
+        skew_join(listings, centres, region)
+        .where(~fits)
+        .select("business_id", *region, "latitude", "longitude", fault.alias("fault"))
+        .distinct()
+    )
+
+
 def _rivals_in_covered_cells(found: proximity.Surroundings) -> DataFrame:
     """The `weight` of rivals per `spot` and covered cell, worked out once per set of categories."""
     asked = found.covered.select("cell", "categories").distinct()

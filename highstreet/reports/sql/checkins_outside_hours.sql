@@ -1,19 +1,6 @@
-WITH
-written AS (
-    SELECT business_id, unnest(range(1, 8)) AS weekday,
-           unnest([hours.monday, hours.tuesday, hours.wednesday, hours.thursday, hours.friday,
-                   hours.saturday, hours.sunday]) AS span
-    FROM businesses
-),
-spans AS (
-    SELECT business_id, weekday, n[1] * 60 + n[2] AS opens, n[3] * 60 + n[4] AS closes
-    FROM (SELECT *, try_cast(regexp_split_to_array(span, '[:-]') AS INT[]) AS n FROM written)
-    WHERE regexp_full_match(span, '\d\d?:\d\d?-\d\d?:\d\d?')
-      AND n[1] < 24 AND n[2] < 60 AND n[3] < 24 AND n[4] < 60
-),
-judged AS (
+WITH judged AS (
     SELECT business_id, EXISTS (
-        FROM spans
+        FROM opening_spans
         WHERE business_id = visit.business_id AND (
             (weekday = today AND clock >= opens AND (clock < closes OR closes <= opens))
             OR (weekday % 7 + 1 = today AND closes <= opens AND clock < closes)
@@ -21,7 +8,7 @@ judged AS (
     ) AS inside
     FROM (SELECT *, isodow(day) AS today, hour(moment) * 60 + minute(moment) AS clock FROM visits)
         AS visit
-    WHERE business_id IN (SELECT business_id FROM spans)
+    WHERE business_id IN (SELECT business_id FROM opening_spans)
 )
 SELECT business_id, count(*) AS total_check_ins, count(*) FILTER (NOT inside) AS outside_check_ins,
        outside_check_ins / total_check_ins AS outside_share

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from highstreet.functions.opening_hours import daily_hours, is_open_at, minute_of_week, opening_span
+from highstreet.functions.opening_hours import is_open_at, minute_of_week
 from highstreet.functions.times import weekday_name
-from highstreet.operators.businesses import business_categories
+from highstreet.operators.businesses import business_categories, business_schedules
 from highstreet.operators.checkins import (
     busiest,
     count_by,
@@ -20,7 +20,7 @@ from highstreet.operators.checkins import (
     visit_histograms,
 )
 from highstreet.operators.ranking import top_per_group
-from highstreet.operators.skew import skew_join
+from highstreet.operators.skew import skew_join, spread
 from highstreet.reports import inputs
 from highstreet.sources.readers import read_table
 
@@ -155,17 +155,7 @@ def checkin_spike_days(
 
 def checkins_outside_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each business's visits outside its stated hours: a sign of a stale listing."""
-    # Of the spans that open in the same minute only the longest matters, which bounds their list.
-    schedules = (
-        read_table(spark, data_dir, "businesses")
-        .select("business_id", F.posexplode(daily_hours(F.col("hours"))).alias("weekday", "text"))
-        .withColumn("span", opening_span(F.col("text"), F.col("weekday")))
-        .groupBy("business_id", "span.opens")
-        .agg(F.max("span.minutes").alias("minutes"))
-        .where(F.col("minutes").isNotNull())
-        .groupBy("business_id")
-        .agg(F.collect_list(F.struct("opens", "minutes")).alias("spans"))
-    )
+    schedules = business_schedules(spread(read_table(spark, data_dir, "businesses")))
     # Lists meet their schedule while still packed, so single check-ins are never shuffled.
     scheduled = skew_join(inputs.checkin_lists(spark, data_dir), schedules, "business_id")
     outside = F.count_if(~is_open_at("spans", minute_of_week(F.col("timestamp"))))
@@ -175,3 +165,31 @@ def checkins_outside_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("total_check_ins"), outside.alias("outside_check_ins"))
         .withColumn("outside_share", F.col("outside_check_ins") / F.col("total_check_ins"))
     )
+
+
+def inferred_opening_hours(
+    spark: SparkSession, data_dir: str, percent: int = 90, min_check_ins: int = 20
+) -> DataFrame:
+    """Likely hours for listed businesses that state no readable ones, and so are often dropped.
+
+    They are the shortest run of whole hours, past midnight if need be, that holds `percent` of the
+    check-ins. Of equally short runs the fullest is taken, and then the earliest.
+    """
+    listings = spread(read_table(spark, data_dir, "businesses"))
+    unscheduled = listings.select("business_id").distinct()
+    unscheduled = unscheduled.join(business_schedules(listings), "business_id", "left_anti")
+    run = Window.partitionBy("business_id", "opens")
+    runs = (
+        count_by(inputs.check_ins(spark, data_dir), "check_in_hour")
+        .join(unscheduled, "business_id")
+        .withColumn("opens", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("hours", (F.col("check_in_hour") - F.col("opens") + 24) % 24 + 1)
+        .withColumn("total_check_ins", F.sum("check_ins").over(run))
+        .withColumn("held", F.sum("check_ins").over(run.orderBy("hours")))
+        .where(F.col("total_check_ins") >= min_check_ins)
+        .where(F.col("held") * 100 >= F.col("total_check_ins") * percent)
+    )
+    closes = (F.col("opens") + F.col("hours")) % 24
+    return top_per_group(runs, ["business_id"], ["hours", F.desc("held"), "opens"], 1).select(
+        "business_id", "opens", closes.alias("closes"), "total_check_ins"
+    )

@@ -10,25 +10,30 @@ from pyspark.sql import functions as F
 from highstreet.functions.times import clock_seconds, exact_time, leading_day
 from highstreet.operators.rules import all_present
 from highstreet.sources.stored_tables import KeyedTable
-from highstreet.streaming.runner import StreamJob, merging, result_folder, upserting
+from highstreet.streaming.runner import StreamJob, first_arrivals, merging, result_folder
 
 
 def ratings_job(reviews: DataFrame, folder: str) -> StreamJob:
     """Keep each business's number of reviews, rating, popularity and latest review day current."""
-    changes = (
-        reviews.where(all_present(["business_id", "stars"]))
-        .select("review_id", "business_id", "stars", leading_day("date").alias("day"))
-        .dropDuplicates(["review_id"])
-        .groupBy("business_id")
-        .agg(
-            F.count("*").alias("num_reviews"),
-            F.avg("stars").alias("average_rating"),
-            F.sum("stars").alias("popularity_score"),
-            F.max("day").alias("last_review_day"),
-        )
+    rated = reviews.where(all_present(["business_id", "stars"])).select(
+        "review_id",
+        "business_id",
+        F.col("stars").alias("popularity_score"),
+        leading_day("date").alias("last_review_day"),
     )
-    table = KeyedTable(reviews.sparkSession, result_folder(folder), changes.schema, ["business_id"])
-    return upserting(changes, folder, table)
+    singles = first_arrivals(rated).withColumn("num_reviews", F.lit(1))
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("business_id").agg(
+            F.sum("num_reviews").alias("num_reviews"),
+            (F.sum("popularity_score") / F.sum("num_reviews")).alias("average_rating"),
+            F.sum("popularity_score").alias("popularity_score"),
+            F.max("last_review_day").alias("last_review_day"),
+        )
+
+    schema = total(singles).schema
+    table = KeyedTable(reviews.sparkSession, result_folder(folder), schema, ["business_id"])
+    return merging(singles, folder, table, total, total)
 
 
 def sessions_job(reviews: DataFrame, folder: str, gap_minutes: int = 30) -> StreamJob:
@@ -45,7 +50,7 @@ def sessions_job(reviews: DataFrame, folder: str, gap_minutes: int = 30) -> Stre
         reviews.withColumn("time", exact_time("date"))
         .where(all_present(["user_id", "time"]))
         .select("review_id", "user_id", "time", "stars")
-        .dropDuplicates(["review_id"])
+        .transform(first_arrivals)
         .select(
             "user_id",
             F.col("time").alias("session_start"),

@@ -1,4 +1,4 @@
-"""File streams, and the two ways in which streaming jobs store their results.
+"""File streams, and the ways in which streaming jobs store their results.
 
 No job here uses a watermark: copies and late rows arrive months after their time, and none may be
 dropped. State therefore grows with the data, and is kept in RocksDB and not on the heap.
@@ -10,6 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from highstreet.session import default_settings
@@ -65,6 +66,22 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).load(str(path))
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives. For `merging`.
+
+    `dropDuplicates` would send all copies of a row to one task; an aggregation combines them before
+    the shuffle. In a stream the current time is that of the batch, also when a batch is repeated.
+    """
+    first_batch_is_last = F.min("batch_time") == F.max("batch_time")
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg(first_batch_is_last.alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def result_folder(folder: str) -> str:
     """Where a job that was given `folder` keeps its result."""
     return files.child(folder, "result")

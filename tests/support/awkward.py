@@ -61,6 +61,7 @@ def _listings(chance: random.Random) -> list[dict]:
         *(listing(f"labels{at}", categories=text) for at, text in enumerate(CATEGORIES * 3)),
         *(listing(f"city{at}", city=city) for at, city in enumerate(["ASHBY", "Ashby ", "", None])),
         *(listing(f"pos{at}", latitude=y, longitude=x) for at, (y, x) in enumerate(positions)),
+        listing("swapped", latitude=-100.0, longitude=40.0, hours=None),
         listing("unrated", stars=None, city="Nowhere", state=None),
         listing("undecided", is_open=2, hours={}, attributes={"wifi": "None"}, name="?!"),
         listing("b", hours=late_hours, state="BB"),
@@ -73,6 +74,7 @@ def _lists(chance: random.Random) -> list[dict]:
         *_with_gaps(visits("gaps", "2020-01-01 10:00:00")),
         *(visits("city0", date) for date in DATES),
         visits("b", *DATES, ""),
+        visits("swapped", *(f"2020-01-01 {hour:02}:00:00" for hour in [22, 23, 1] * 7 + [12])),
         visits("unlisted", "2020-01-01 10:00:00,2020-01-02 10:00:00", "2020-01-03 10:00:00"),
         visits("count101", "2019-01-01 10:00:00", *["2019-01-29 10:00:00"] * 5),
         *(visits("b", *(_time(chance) for _ in range(50))) for _ in range(20)),

@@ -46,6 +46,18 @@ def test_overlapping_weight_is_exact_for_small_and_large_sets(spark):
     assert rows(overlapping_weight(offered.drop("weight"), offered, small_items=3)) == expected
 
 
+def test_swapped_coordinates_are_told_from_other_wrong_ones(spark, tables):
+    listings = [
+        *(listing(f"near{at}", latitude=40 + at / 10) for at in range(8)),
+        listing("swapped", latitude=-100.2, longitude=40.1),
+        listing("zeroed", latitude=0, longitude=0),
+        listing("unknown", latitude=float("nan")),
+        listing("alone", city="Brook", latitude=10),
+    ]
+    found = places.misplaced_listings(spark, tables(businesses=listings))
+    assert rows(found, "business_id", "fault") == [("swapped", "swapped"), ("zeroed", "far")]
+
+
 def test_duplicates_are_close_and_one_edit_apart(spark, tables):
     named = [
         ("a", "Joe's Cafe", 0),
