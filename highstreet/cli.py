@@ -45,9 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(options: Namespace) -> None:
     """Replace the business, check-in and user folders."""
     where, spark = Locations.from_file(options.locations), get_session()
-    run_full_refresh(spark, where.inputs, where.output_root, options.run_id, _publisher(options))
+    root, publisher = where.output_root, _publisher(options)
+    run_full_refresh(spark, where.inputs, root, options.run_id, publisher, options.all_fields)
     if options.count:
-        refresh_report(spark, where.inputs, where.output_root).show()
+        refresh_report(spark, where.inputs, root).show()
 
 
 def _job(options: Namespace) -> None:
@@ -60,9 +61,14 @@ def _job(options: Namespace) -> None:
         case "review":
             sentiment = _sentiment(spark, where)
             text_jobs.run_review_job(spark, where.source("review"), output, sentiment)
+        case "business":
+            source, publisher = where.source("business"), _publisher(options)
+            business_job.run_business_job(spark, source, output, publisher, options.all_fields)
         case "filtered_business":
             inputs = {"business": where.source("business")}
-            business_job.export_filtered_businesses(spark, inputs, where.output_root)
+            business_job.export_filtered_businesses(
+                spark, inputs, where.output_root, all_fields=options.all_fields
+            )
         case "checkin_trends":
             lists = read_export(spark, where.source("checkin"), "checkin")
             checkin_job.save_checkin_trends(lists, output)
@@ -169,6 +175,9 @@ def _parser() -> ArgumentParser:
     located, published, by_entity = (ArgumentParser(add_help=False) for _ in range(3))
     located.add_argument("--locations", required=True, help="TOML file naming inputs and output")
     published.add_argument("--separate", action="store_true", help="one subfolder per result")
+    published.add_argument(
+        "--all-fields", action="store_true", help="keep the listings' undeclared fields too"
+    )
     by_entity.add_argument(
         "--entity", action="append", choices=[*schemas.BY_ENTITY], help="default: all inputs"
     )

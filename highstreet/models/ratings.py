@@ -21,7 +21,7 @@ from highstreet.operators.rules import all_present
 from highstreet.operators.skew import skew_join
 from highstreet.session import side_by_side
 from highstreet.sources.readers import read_table
-from highstreet.workspace import WorkingTable, materialize
+from highstreet.workspace import WorkingTable
 
 _RATING = ("user_id", "business_id", "stars")
 _LOWEST_STARS, _HIGHEST_STARS = 1.0, 5.0
@@ -45,11 +45,13 @@ class OffsetModel:
 
 
 def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> OffsetModel:
-    """Fit rows of `user_id`, `business_id` and `stars` until no offset is `tolerance` off balance.
+    """Fit rows of `user_id`, `business_id` and `stars`, each offset within `tolerance` of its best.
 
     Given the businesses' offsets, each user's follows directly. Substituting that leaves a smaller
     and better conditioned system in the businesses alone.
     """
+    if penalty <= 0:
+        raise ValueError("Without a positive penalty the offsets are not unique.")
     stored = WorkingTable(ratings.select(*_RATING), "ratings", mean=F.avg("stars"))
     mean = stored.metrics["mean"] or (_LOWEST_STARS + _HIGHEST_STARS) / 2
 
@@ -65,8 +67,8 @@ def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> OffsetM
     spark = ratings.sparkSession
     users, businesses = side_by_side(spark, parties, ["user_id", "business_id"])
     arcs = skew_join(stored.rows, users.select("user_id", F.col("node").alias("user")), "user_id")
-    arcs = materialize(skew_join(arcs, businesses, "business_id").select("node", "user"), "arcs")
-    ways = [arcs.toDF("node", "neighbour"), arcs.toDF("neighbour", "node")]
+    arcs = numbered(skew_join(arcs, businesses, "business_id").select("node", "user"), "arc").rows
+    ways = [arcs.toDF("node", "neighbour", "arc"), arcs.toDF("neighbour", "node", "arc")]
     to_users, to_businesses = side_by_side(spark, lambda way: Adjacency(way, stored.size), ways)
 
     def user_means(business_values: DataFrame) -> DataFrame:
@@ -74,17 +76,19 @@ def fit_offsets(ratings: DataFrame, penalty: float, tolerance: float) -> OffsetM
         return to_users.send(business_values).groupBy("node").agg(shrunk.alias("value"))
 
     def with_user_sums(rows: DataFrame, user_values: DataFrame) -> DataFrame:
-        received = to_businesses.send(user_values)
-        return rows.join(received.groupBy("node").agg(F.sum("value").alias("from_users")), "node")
+        sums = (F.sum(name).alias(f"user_{name}") for name in user_values.columns[1:])
+        return rows.join(to_businesses.send(user_values).groupBy("node").agg(*sums), "node")
 
     def multiply(rows: DataFrame, vector: Column) -> DataFrame:
         echoed = with_user_sums(rows, user_means(rows.select("node", vector.alias("value"))))
-        product = F.col("weight") * vector - F.col("from_users")
-        return echoed.withColumn("product", product).drop("from_users")
+        product = F.col("weight") * vector - F.col("user_value")
+        return echoed.withColumn("product", product).drop("user_value")
 
     own_offset = F.col("excess") / F.col("weight")
-    system = with_user_sums(businesses, users.select("node", own_offset.alias("value"))).select(
-        "node", "weight", (F.col("excess") - F.col("from_users")).alias("target")
+    uptake = (F.col("reviews") / F.col("weight")).alias("uptake")
+    summed = with_user_sums(businesses, users.select("node", own_offset.alias("offset"), uptake))
+    system = summed.selectExpr(
+        "node", "weight", "weight - user_uptake AS row_sum", "excess - user_offset AS target"
     )
     offsets = conjugate_gradients(system, multiply, tolerance)
     return OffsetModel(

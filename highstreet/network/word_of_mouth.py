@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from highstreet.functions.times import leading_day
 from highstreet.network.friendships import friend_network
 from highstreet.operators.adjacency import both_ways
-from highstreet.operators.ranking import earliest_place, numbered, shortlists, top_per_group
+from highstreet.operators.ranking import numbered, shortlists, top_per_group, with_position
 from highstreet.operators.reviews import GOOD_STARS
 from highstreet.operators.rules import all_present
 from highstreet.operators.skew import skew_join, tiled_join
@@ -119,18 +119,15 @@ def _liked_by_friends(
         return unreviewed(skew_join(friends, likes, "neighbour"))
 
     members = panels.rows.select("panel").distinct().withColumn("neighbour", F.explode("panel"))
-    panel_votes = materialize(
+    panel_votes = with_position(
         tiled_join(members, likes, "neighbour")
         .groupBy("panel", "business")
         .agg(F.count("*").alias("panel_votes")),
-        "panel-votes",
-    )
-    position = earliest_place("panel", "business", "count", [F.desc("panel_votes"), "business"])
-    ranked = skew_join(panel_votes, panel_votes.groupBy("panel").count(), "panel").select(
-        "panel", "business", position.alias("position")
+        "panel",
+        [F.desc("panel_votes"), "business"],
     )
     requests = panels.rows.join(reviewed.groupBy("node").count(), "node", "left")
-    heads = shortlists(requests, ranked, "panel", F.zeroifnull("count") + top)
+    heads = shortlists(requests, panel_votes, "panel", F.zeroifnull("count") + top)
 
     on_panel = F.array_contains("panel", F.col("neighbour")).eqNullSafe(True)
     others = skew_join(friends, panels.rows, "node", "left").where(~on_panel).drop("panel")

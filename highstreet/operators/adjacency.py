@@ -31,6 +31,7 @@ class Adjacency:
     """Arcs stored as `lists` of a `node` and its `neighbours`, for passing values along them.
 
     A node with more than `per_row` arcs `is_hub`, and has a row for about every `per_row` of them.
+    Parallel arcs must differ in some further column, or they would all fall into the same row.
     `size` is the number of rows, and so at least the number of nodes with an arc.
     """
 
@@ -38,7 +39,7 @@ class Adjacency:
         hubs = arcs.groupBy("node").count().where(F.col("count") > per_row)
         stored = WorkingTable(
             skew_join(arcs, broadcast_if_few(hubs, arc_count // per_row), "node", "left")
-            .groupBy("node", shard("neighbour", "count", per_row).alias("shard"))
+            .groupBy("node", shard(F.struct(*arcs.columns), "count", per_row).alias("shard"))
             .agg(F.collect_list("neighbour").alias("neighbours"))
             .select("node", "neighbours", F.col("shard").isNotNull().alias("is_hub")),
             "adjacency",

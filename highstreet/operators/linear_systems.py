@@ -18,20 +18,22 @@ def conjugate_gradients(
 ) -> DataFrame:
     """The `value` of each `node` for which the matrix times the values is `target`.
 
-    `system` also has a `weight` close to the matrix's diagonal. The search ends when no residual
-    divided by its weight exceeds `tolerance`. In the arrangement of Chronopoulos and Gear (1989)
-    both inner products of a step are measured while it is written, so a step is one Spark action.
+    `system` also has a `weight` close to the matrix's diagonal, and its positive `row_sum`. If no
+    entry off the diagonal is positive, no value is further from the solution than the largest
+    residual per row sum; the search ends when that is within `tolerance`. In the arrangement of
+    Chronopoulos and Gear (1989) both inner products of a step are measured while it is written, so
+    a step is one Spark action.
     """
     residual = F.col("residual")
     correction = residual / F.col("weight")
     zeros = [F.lit(0.0).alias(name) for name in ("value", "direction", "effect")]
-    start = system.select("node", "weight", F.col("target").alias("residual"), *zeros)
+    start = system.select("node", "weight", "row_sum", F.col("target").alias("residual"), *zeros)
     state = WorkingTable(
         multiply(start, correction),
         "solution",
         error=F.sum(residual * correction),
         curvature=F.sum(F.col("product") * correction),
-        worst=F.max(F.abs(correction)),
+        worst=F.max(F.abs(residual) / F.col("row_sum")),
     )
     previous_error, stride = float("inf"), 1.0
     for _ in range(max_steps):

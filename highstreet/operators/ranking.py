@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from highstreet.operators.skew import shard, skew_join
+from highstreet.operators.skew import shard, shuffle_partitions, skew_join
 from highstreet.workspace import WorkingTable
 
 # Bands are steps on a logarithmic scale, shifted so that the smallest double has a positive one.
@@ -99,24 +99,45 @@ def earliest_place(
     """A row's place in its group, or in a very large group a number no greater than that.
 
     Large groups are numbered shard by shard. The rows with a value up to k therefore include the
-    true first k, which is all that a shortlist needs.
+    true first k, which is all that a filter on candidates needs.
     """
     window = Window.partitionBy(group, shard(member, group_size, shard_rows)).orderBy(*order)
     return F.row_number().over(window)
 
 
+def with_position(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `position` in its group, from 1, however large the group or its ties.
+
+    One sort over the whole cluster cuts the groups into runs, each numbered by its own task. Only
+    the runs' sizes are then added up within a group.
+    """
+    in_runs = rows.orderBy(group, *order).withColumn("run", F.spark_partition_id())
+    stored = numbered(in_runs, "number").rows
+    last_position = F.sum("size").over(Window.partitionBy(group).orderBy("run"))
+    offsets = (
+        stored.groupBy(group, "run")
+        .agg(F.count("*").alias("size"), F.max("number").alias("last_number"))
+        .select(group, "run", (last_position - F.col("last_number")).alias("offset"))
+    )
+    return skew_join(stored, offsets, [group, "run"]).select(
+        *rows.columns, (F.col("number") + F.col("offset")).alias("position")
+    )
+
+
 def shortlists(requests: DataFrame, ranked: DataFrame, group: str, length: Column) -> DataFrame:
-    """Join each request with the rows of its `group` whose `position` is at most `length`.
+    """Join each request with the first `length` rows, at least one, of its group in `ranked`.
 
-    Positions are looked up one by one, so a request costs its length and not its group's size.
+    Positions from `with_position` are looked up one by one, so a request costs its length and not
+    its group's size. A long request is cut into pieces that go to different tasks.
     """
     first, last = F.col("first_position"), F.col("last_position")
-    chunk_starts = F.sequence(F.lit(1), last, F.lit(_SORTED_SHARD_ROWS))
-    chunk = F.sequence(first, F.least(first + (_SORTED_SHARD_ROWS - 1), last))
+    piece_starts = F.sequence(F.lit(1), last, F.lit(_SORTED_SHARD_ROWS))
+    piece = F.sequence(first, F.least(first + (_SORTED_SHARD_ROWS - 1), last))
     positions = (
-        requests.withColumn("last_position", length.cast("int"))
-        .withColumn("first_position", F.explode(chunk_starts))
-        .select(*requests.columns, F.explode(chunk).alias("position"))
+        requests.withColumn("last_position", length.cast("long"))
+        .withColumn("first_position", F.explode(piece_starts))
+        .repartition(shuffle_partitions(requests), *requests.columns, "first_position")
+        .select(*requests.columns, F.explode(piece).alias("position"))
     )
     return skew_join(positions, ranked, [group, "position"]).drop("position")
 

@@ -28,14 +28,19 @@ def business_results(cleaned: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_business_job(
-    spark: SparkSession, source: str, output: str, publisher: Publisher = Publisher()
+    spark: SparkSession,
+    source: str,
+    output: str,
+    publisher: Publisher = Publisher(),
+    all_fields: bool = False,
 ) -> DataFrame:
     """Publish the established listings, their ranking, and summaries by city and category.
 
-    `source` is the JSON-lines export, which is parsed only once. Returns the published folder.
+    `source` is the JSON-lines export, which is parsed once for all four results; `all_fields` is as
+    for `read_export`. Returns the published folder.
     """
     protect_source(spark, source, output)
-    listings = read_export(spark, source, "business")
+    listings = read_export(spark, source, "business", all_fields)
     with cached(businesses.clean_businesses(listings, PUBLISHED_SEPARATOR)) as cleaned:
         return publisher.publish(business_results(cleaned), output)
 
@@ -45,6 +50,7 @@ def export_filtered_businesses(
     inputs: Mapping[str, str],
     output_root: str,
     on_error: sinks.OnError = "raise",
+    all_fields: bool = False,
 ) -> DataFrame | None:
     """Replace ``filtered_business`` under `output_root` with the scored, established listings.
 
@@ -53,6 +59,7 @@ def export_filtered_businesses(
     """
     folder = files.child(output_root, FILTERED_FOLDER)
     protect_source(spark, inputs["business"], folder)
-    cleaned = businesses.clean_businesses(read_export(spark, inputs["business"], "business"))
+    listings = read_export(spark, inputs["business"], "business", all_fields)
+    cleaned = businesses.clean_businesses(listings)
     written = sinks.write(cleaned, folder, mode="overwrite", on_error=on_error)
     return read_json(spark, folder, cleaned.schema) if written else None

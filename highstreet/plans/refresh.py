@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,13 @@ def run_full_refresh(
     output_root: str,
     run_id: str | None = None,
     publisher: Publisher = Publisher(),
+    all_fields: bool = False,
 ) -> None:
     """Replace the folders "business", "checkin" and "user" under `output_root`.
 
     `inputs` maps those three entities to their JSON-lines exports. A stopped run is repaired by
     running it again. If it has a `run_id`, such as the day of the export, the restart skips the
-    folders that were finished under that id.
+    folders that were finished under that id. With `all_fields`, listings keep undeclared fields.
     """
     missing = sorted(JOBS.keys() - inputs.keys())
     if missing:
@@ -46,7 +48,8 @@ def run_full_refresh(
         for source in inputs.values():
             protect_source(spark, source, folder)
 
-    for entity, job in JOBS.items():
+    jobs = JOBS | {"business": partial(run_business_job, all_fields=all_fields)}
+    for entity, job in jobs.items():
         # The marker lies inside the folder, so it goes when any later run replaces the contents.
         marker = files.child(folders[entity], f"_FINISHED_{quote(run_id or '', safe='')}")
         if run_id and files.exists(spark, marker):

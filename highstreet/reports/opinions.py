@@ -205,10 +205,10 @@ def business_rating_shifts(spark: SparkSession, data_dir: str, min_reviews: int
     month = F.trunc(leading_day("date"), "month")
     reviews = read_table(spark, data_dir, "reviews").withColumn("month_start", month)
     used = ["business_id", "month_start", "stars"]
-    in_order = Window.partitionBy("business_id").orderBy("month_start")
+    business = Window.partitionBy("business_id")
     sides = {
-        "before": in_order.rowsBetween(Window.unboundedPreceding, -1),
-        "since": in_order.rowsBetween(0, Window.unboundedFollowing),
+        "before": business.orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1),
+        "since": business.orderBy(F.desc("month_start")),
     }
     measures = {}
     for side, months in sides.items():

@@ -17,9 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(location)
 
 
-def read_export(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """Read the JSON-lines export of an entity: business, checkin, tip, user or review."""
-    return read_json(spark, path, schemas.BY_ENTITY[entity])
+def read_export(spark: SparkSession, path: str, entity: str, all_fields: bool = False) -> DataFrame:
+    """Read the JSON-lines export of an entity: business, checkin, tip, user or review.
+
+    With `all_fields`, a first pass finds the fields that the declared schema lacks, such as further
+    attributes, and they are kept too.
+    """
+    schema = schemas.BY_ENTITY[entity]
+    if all_fields:
+        found = read_json(spark, path, schema=None).drop("_corrupt_record").schema
+        schema = schemas.extended(schema, found)
+    return read_json(spark, path, schema)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:

@@ -96,3 +96,13 @@ TABLE_OF_ENTITY = {
     "review": "reviews",
 }
 BY_ENTITY = {entity: BY_TABLE[table] for entity, table in TABLE_OF_ENTITY.items()}
+
+
+def extended(declared: StructType, found: StructType) -> StructType:
+    """A declared schema with the further fields that were found, and its records as found."""
+    fields = {field.name: field.dataType for field in declared}
+    for field in found:
+        known = fields.setdefault(field.name, field.dataType)
+        if isinstance(known, StructType) and isinstance(field.dataType, StructType):
+            fields[field.name] = field.dataType
+    return _record(**fields)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,9 @@ from highstreet.operators.rules import all_present
 from highstreet.sources.stored_tables import KeyedTable
 from highstreet.streaming.runner import StreamJob, first_arrivals, merging, result_folder
 
+# Thirty days at the usual gap. No user can have more sessions than this in one period.
+_GAPS_PER_PERIOD = 1440
+
 
 def ratings_job(reviews: DataFrame, folder: str) -> StreamJob:
     """Keep each business's number of reviews, rating, popularity and latest review day current."""
@@ -41,52 +45,68 @@ def sessions_job(reviews: DataFrame, folder: str, gap_minutes: int = 30) -> Stre
 
     Spark's session windows deliver a session only when a watermark closes it, and drop what comes
     later. Here sessions are stored while still open, and a late review may extend or unite them.
-    A batch is first reduced to slots as long as the gap, each of which lies within one session, so
-    what one user brings to a single task is limited by the calendar.
+    They are kept per user and period, so a batch rewrites only the periods that it touches and no
+    task gets a user's whole history. Sessions at the edges of periods are united when read.
     """
-    gap_seconds = gap_minutes * 60
+    gap = gap_minutes * 60
     start, end = clock_seconds(F.col("session_start")), clock_seconds(F.col("session_end"))
+    key = ["user_id", "period"]
+
+    def period_of(second: Column) -> Column:
+        return F.floor(second / (gap * _GAPS_PER_PERIOD))
+
     singles = (
-        reviews.withColumn("time", exact_time("date"))
-        .where(all_present(["user_id", "time"]))
-        .select("review_id", "user_id", "time", "stars")
+        reviews.withColumn("session_start", exact_time("date"))
+        .where(all_present(["user_id", "session_start"]))
+        .select("review_id", "user_id", "session_start", "stars")
         .transform(first_arrivals)
-        .select(
-            "user_id",
-            F.col("time").alias("session_start"),
-            F.col("time").alias("session_end"),
-            F.lit(1).alias("num_reviews"),
-            F.col("stars").isNotNull().cast("int").alias("ratings"),
-            "stars",
+        .withColumns(
+            {
+                "period": period_of(start),
+                "session_end": F.col("session_start"),
+                "num_reviews": F.lit(1),
+                "ratings": F.col("stars").isNotNull().cast("int"),
+            }
         )
     )
 
-    def unite(parts: DataFrame, group: Column) -> DataFrame:
+    def into_slots(batch: DataFrame) -> DataFrame:
+        """All reviews in a slot as long as the gap belong to one session."""
+        return _united(batch, key, F.floor(start / gap))
+
+    table = KeyedTable(reviews.sparkSession, result_folder(folder), into_slots(singles).schema, key)
+
+    def read() -> DataFrame:
+        stored = table.read().drop("period")
+        at_edge = period_of(start - gap) != period_of(end + gap)
         return (
-            parts.withColumn("group", group)
-            .groupBy("user_id", "group")
-            .agg(
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                *(F.sum(name).alias(name) for name in ("num_reviews", "ratings", "stars")),
-            )
-            .drop("group")
+            stored.where(~at_edge)
+            .unionByName(_sessions(stored.where(at_edge), ["user_id"], gap))
+            .withColumn("avg_stars", F.try_divide("stars", "ratings"))
+            .drop("ratings", "stars")
         )
 
-    def into_slots(batch: DataFrame) -> DataFrame:
-        return unite(batch, F.floor(start / gap_seconds))
+    job = merging(singles, folder, table, into_slots, lambda parts: _sessions(parts, key, gap))
+    return replace(job, read=read)
 
-    def into_sessions(parts: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("user_id").orderBy("session_start")
-        reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = parts.withColumn("after_pause", start - reached > gap_seconds)
-        return unite(marked, F.count_if("after_pause").over(in_order))
 
-    schema = into_slots(singles).schema
-    table = KeyedTable(reviews.sparkSession, result_folder(folder), schema, ["user_id"])
+def _sessions(parts: DataFrame, key: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Unite the parts of sessions that overlap or lie at most the gap apart."""
+    in_order = Window.partitionBy(*key).orderBy("session_start")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    pause = clock_seconds(F.col("session_start")) - clock_seconds(reached)
+    marked = parts.withColumn("after_pause", pause > gap_seconds)
+    return _united(marked, key, F.count_if("after_pause").over(in_order))
 
-    def read() -> DataFrame:
-        sessions = table.read().withColumn("avg_stars", F.try_divide("stars", "ratings"))
-        return sessions.drop("ratings", "stars")
 
-    return replace(merging(singles, folder, table, into_slots, into_sessions), read=read)
+def _united(parts: DataFrame, key: Sequence[str], group: Column) -> DataFrame:
+    return (
+        parts.withColumn("group", group)
+        .groupBy(*key, "group")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *(F.sum(name).alias(name) for name in ("num_reviews", "ratings", "stars")),
+        )
+        .drop("group")
+    )

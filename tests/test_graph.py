@@ -53,6 +53,12 @@ def test_a_hub_is_stored_in_several_rows(adjacency):
     assert dict(rows(adjacency.degrees())) == {node: len(near) for node, near in NEIGHBOURS.items()}
 
 
+def test_parallel_arcs_are_stored_in_several_rows(spark):
+    arcs = spark.range(1000).withColumns({"node": F.lit(1), "neighbour": F.lit(2)})
+    sizes = [len(found) for (found,) in rows(Adjacency(arcs, 1000, 100).lists, "neighbours")]
+    assert sum(sizes) == 1000 and max(sizes) < 150
+
+
 def test_components_follow_a_long_chain(edges, without_broadcasts):
     groups = defaultdict(set)
     for node, label in rows(graph.connected_components(edges)):

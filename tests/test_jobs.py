@@ -12,8 +12,17 @@ from highstreet.plans.publishing import Publisher
 from highstreet.sources import sinks
 from tests.support.awkward import TEXTS
 from tests.support.comparing import rows
-from tests.support.tables import NOON, contents, listing, profile, review, table, tip, visits
-from tests.support.tables import write_export
+from tests.support.tables import (
+    NOON,
+    contents,
+    listing,
+    profile,
+    review,
+    table,
+    tip,
+    visits,
+    write_export,
+)
 
 EXPORTS = {
     "business": [listing("a"), listing("b", city="Brook", stars=2), listing("shut", is_open=0)],
@@ -107,6 +116,16 @@ def test_the_filtered_export_replaces_its_folder(run, out):
     assert found == [("a", {"wifi": "'free'"}), ("b", {"wifi": "'free'"})]
 
 
+@pytest.mark.parametrize("job", ["business", "filtered_business"])
+def test_undeclared_fields_of_listings_can_be_kept(run, inputs, out, job):
+    further = {"hours": {"Monday": "9:0-17:0"}, "attributes": {"Dogs": "True"}, "owner": "Kim"}
+    listings = [listing("a", **further), listing("lost", latitude="NaN", **further)]
+    write_export(Path(inputs["business"], "part.json"), listings)
+    assert run("job", job, "--all-fields") == 0
+    (kept,) = [row for row in saved(out) if "business_id" in row]
+    assert kept == kept | further | {"latitude": 40.0}
+
+
 def test_the_filtered_export_may_go_on_after_a_failed_write(spark, inputs, out):
     out.touch()
     assert business_job.export_filtered_businesses(spark, inputs, out, on_error="log") is None

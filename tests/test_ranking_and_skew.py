@@ -42,14 +42,24 @@ def test_banded_medians_are_exact(spark, values):
     assert dict(rows(medians)) == pytest.approx(expected)
 
 
-def test_shortlists_of_a_sharded_group_contain_its_true_head(spark):
-    members = spark.range(500).withColumns({"group": F.lit(1), "size": F.lit(500)})
-    position = ranking.earliest_place("group", "id", "size", ["id"], shard_rows=100)
-    requests = frame(spark, "group int", [(1,)])
-    ranked = members.withColumn("position", position)
-    found = ranking.shortlists(requests, ranked, "group", F.lit(7))
-    assert rows(found, "id")[:7] == list(zip(range(7)))
-    assert found.count() == 5 * 7
+def test_a_place_within_a_shard_is_never_later_than_the_true_one(spark):
+    members = spark.range(1, 501).withColumns({"group": F.lit(1), "size": F.lit(500)})
+    place = ranking.earliest_place("group", "id", "size", ["id"], shard_rows=100)
+    found = rows(members.select("id", place))
+    assert all(earliest <= true for true, earliest in found)
+    assert max(earliest for _, earliest in found) < 150
+
+
+def test_shortlists_are_the_exact_heads_of_groups_that_span_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    members = spark.range(30_000).withColumn("group", F.col("id") >= 5)
+    ranked = ranking.with_position(members, "group", [F.desc("id")])
+    asked = [(True, 3), (False, 8), (True, 20_001)]
+    requests = frame(spark, "group boolean, wanted int", asked)
+
+    found = rows(ranking.shortlists(requests, ranked, "group", F.col("wanted")), "wanted", "id")
+    heads = {3: range(29_997, 30_000), 8: range(5), 20_001: range(9_999, 30_000)}
+    assert found == [(wanted, member) for wanted, head in heads.items() for member in head]
 
 
 def test_a_tiled_join_is_whole_and_spreads_a_big_key(spark, without_broadcasts):

@@ -1,6 +1,6 @@
 """The streaming jobs, restarted after each delivery and made to repeat a batch."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -95,6 +95,14 @@ def test_a_late_review_unites_two_sessions(feed):
     ]
 
 
+def test_a_session_may_last_for_months(feed):
+    times = [at(0) + timedelta(minutes=30 * step) for step in range(4000)]
+    written = [review(str(time), date=str(time)) for time in times]
+    job = feed(reviews.sessions_job, "review")
+    assert job.deliver(written[::2]).count() == 2000
+    assert rows(job.deliver(written[1::2])) == [("u", times[0], times[-1], 4000, 4.0)]
+
+
 def test_tips_and_reviews_meet_whichever_arrives_first(feed):
     job = feed(tips.review_match_job, "tip", "review")
     day_before, too_late = "2020-05-31 12:00:00", "2020-06-02 12:00:01"
