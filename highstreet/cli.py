@@ -44,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(options: Namespace) -> None:
     """Replace the business, check-in and user folders."""
-    where, spark = Locations.from_file(options.locations), get_session()
+    where, spark = Locations.from_file(options.locations), _session(options)
     root, publisher = where.output_root, _publisher(options)
     run_full_refresh(spark, where.inputs, root, options.run_id, publisher, options.all_fields)
     if options.count:
@@ -53,7 +53,7 @@ def _refresh(options: Namespace) -> None:
 
 def _job(options: Namespace) -> None:
     """Run one batch job, which writes to the folder of its name."""
-    where, spark = Locations.from_file(options.locations), get_session()
+    where, spark = Locations.from_file(options.locations), _session(options)
     output = where.output(options.name)
     match options.name:
         case "tip":
@@ -80,7 +80,7 @@ def _job(options: Namespace) -> None:
 
 def _convert(options: Namespace) -> None:
     """Convert the exports to the Parquet tables that reports read, in the folder "tables"."""
-    where, spark = Locations.from_file(options.locations), get_session()
+    where, spark = Locations.from_file(options.locations), _session(options)
     for entity in options.entity or where.inputs:
         table = where.output("tables", f"{schemas.TABLE_OF_ENTITY[entity]}.parquet")
         conversions.convert_to_parquet(spark, where.source(entity), entity, table)
@@ -88,14 +88,14 @@ def _convert(options: Namespace) -> None:
 
 def _archive(options: Namespace) -> None:
     """Copy the exports, line for line, to the folder "archive"."""
-    where, spark = Locations.from_file(options.locations), get_session()
+    where, spark = Locations.from_file(options.locations), _session(options)
     for entity in options.entity or where.inputs:
         conversions.archive_lines(spark, where.source(entity), where.output("archive", entity))
 
 
 def _stream(options: Namespace) -> None:
     """Process the files that have arrived in the input folders since the last time."""
-    where, spark = Locations.from_file(options.locations), get_session()
+    where, spark = Locations.from_file(options.locations), _session(options)
     folder = where.output("streams", options.name)
 
     def arriving(entity: str) -> DataFrame:
@@ -127,7 +127,7 @@ def _report(options: Namespace) -> None:
     accepted = list(inspect.signature(report).parameters)[2:]
     if not parameters.keys() <= set(accepted):
         raise ValueError(f"The parameters of {options.name} are {accepted}.")
-    spark = get_session()
+    spark = _session(options)
     if not options.output:
         report(spark, options.tables, **parameters).show()
         return
@@ -144,6 +144,10 @@ def _list(_: Namespace) -> None:
         print(f"{name:34}{catalog.summary(report)}")
 
 
+def _session(options: Namespace) -> SparkSession:
+    return get_session(settings=dict(options.conf))
+
+
 def _publisher(options: Namespace) -> Publisher:
     return Publisher(options.separate, lambda folder: logger.info("Wrote to %s", folder))
 
@@ -153,10 +157,15 @@ def _sentiment(spark: SparkSession, where: Locations) -> Sentiment:
     return WordList(spark.read.parquet(words)) if words else english_polarity
 
 
-def _parameter(text: str) -> tuple[str, object]:
+def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
         raise ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = _setting(text)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
@@ -169,7 +178,8 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser):
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
-        added.set_defaults(command=run)
+        added.set_defaults(command=run, conf=[])
+        added.add_argument("--conf", type=_setting, action="append", help="a Spark NAME=VALUE")
         return added
 
     located, published, by_entity = (ArgumentParser(add_help=False) for _ in range(3))

@@ -17,8 +17,13 @@ Result = TypeVar("Result")
 def get_session(
     app_name: str = "highstreet", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return the running session or start one. Master and resources are left to spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Return the running session or start one. Master and resources are left to spark-submit.
+
+    A new session serves no web page unless `settings` switch it on.
+    """
+    active = SparkSession.getActiveSession()
+    defaults = {} if active else {"spark.app.name": app_name, "spark.ui.enabled": "false"}
+    return SparkSession.builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -17,8 +17,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from highstreet.session import default_settings
 from highstreet.sources import files
 
+# Without this a cached table keeps every shuffle partition, and is written as that many files.
+_COMPACT_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _application_folders: dict[str, str] = {}
 
 
@@ -53,7 +56,8 @@ def materialize(frame: DataFrame, label: str = "table") -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors within the block. Lost parts are computed again."""
-    frame.persist()
+    with default_settings(frame.sparkSession, _COMPACT_CACHE):
+        frame.persist()
     try:
         yield frame
     finally:
