@@ -12,7 +12,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from highstreet.sources import schemas
 from highstreet.specs import spec_sql, with_definitions
 
 
@@ -37,9 +36,9 @@ def sql_rows(select: str, data_dir: str) -> list[tuple]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in `data_dir`."""
     with duckdb.connect() as database:
-        for table in schemas.BY_TABLE:
-            path = Path(data_dir, f"{table}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            parts = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(parts)).to_view(path.stem)
         return pa.table(database.sql(statement))
 
 
