@@ -22,7 +22,7 @@ from highstreet.llm.buffers import binaries, flatten
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _MAX_TOKENIZER_BYTES = 64 << 20
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 28 << 20
 _WORDS_PER_CALL = 1024
 _IDS = pa.list_(pa.uint32())
 # A tokenizer that encodes this differently word by word is always given whole texts.
@@ -58,7 +58,7 @@ def largest_id(path: str) -> int:
 
 
 class WordEncoder:
-    """A tokenizer with a memory of the ids of words, which is halved at `memory_bytes`."""
+    """A tokenizer with a memory of the ids of words, which is trimmed to `memory_bytes`."""
 
     def __init__(self, definition: str, memory_bytes: int = _REMEMBERED_BYTES) -> None:
         self._tokenizer, self._memory_bytes = Tokenizer.from_str(definition), memory_bytes
@@ -85,9 +85,9 @@ class WordEncoder:
         self._ids = pa.concat_arrays([self._ids, *encoded])
         ids = self._ids.take(numbered.indices[known:])
         while self._words.nbytes + self._ids.nbytes > self._memory_bytes and len(self._words):
-            # Common words are met early, so the earlier half is the one to keep.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+            # Common words are met early, so the latest are the ones to forget.
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return ids.values.to_numpy(), bounds.astype(np.int64)
 
