@@ -2,12 +2,13 @@
 
 What a delivery changes depends only on the lines and on what is stored. Deliveries may therefore
 be applied singly, together, out of order or twice, and a stopped job is repaired by running it
-again. The cost of a delivery is one scan of the stored table plus the rows that it changes.
+again. A delivery reads only the parts of a stored table that it touches, and lines that an earlier
+run has applied are skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from highstreet.functions.json_lines import has_value, json_fields, well_typed_c
 from highstreet.operators.checkins import valid_check_ins
 from highstreet.operators.ranking import top_per_group
 from highstreet.operators.skew import spread
-from highstreet.sources import schemas, sinks
+from highstreet.sources import files, schemas, sinks
 from highstreet.sources.readers import read_table
 from highstreet.sources.stored_tables import KeyedTable
-from highstreet.workspace import materialize, scratch_path
+from highstreet.workspace import cached, materialize, scratch_path
 
 # Of several rows with one id in a dump, the greatest by these columns is the current one.
 _PREFERENCE = {
@@ -44,9 +45,10 @@ class CurrentRecords:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply rows of `changed_records`. A line never replaces a row from a higher `line_id`."""
-        versions = self._table.read(only=changes).unionByName(changes.drop("received_at"))
-        newest = top_per_group(versions, [self._id], [F.desc("line_id")], 1)
-        self._table.upsert(newest, self._table.last_batch() + 1)
+        with cached(changes.drop("received_at")) as arrived:
+            versions = self._table.read(only=arrived).unionByName(arrived)
+            newest = top_per_group(versions, [self._id], [F.desc("line_id")], 1)
+            self._table.upsert(newest, self._table.last_batch() + 1)
 
     def read(self) -> DataFrame:
         """One row per id."""
@@ -56,43 +58,52 @@ class CurrentRecords:
 class MonthlyCheckIns:
     """Distinct check-ins counted per business and month.
 
-    A stored row keeps the times that it counts, to tell a resent check-in from a new one. A month
-    has under three million seconds, which bounds the row however busy the business is.
+    To tell a resent check-in from a new one, each is stored as a row of its own, so even the
+    busiest business is spread over all tasks. A batch is stored there first and counted second.
     """
 
-    _KEY = ("business_id", "month_start")
-    _COLUMNS = (
-        "business_id string, month_start date, check_ins long, last_check_in timestamp_ntz, "
-        "times array<timestamp_ntz>"
-    )
+    _CHECK_IN, _MONTH = ["business_id", "timestamp"], ["business_id", "month_start"]
+    _SEEN = "business_id string, timestamp timestamp_ntz, batch long"
+    _COUNTS = "business_id string, month_start date, check_ins long, last_check_in timestamp_ntz"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, StructType.fromDDL(self._COLUMNS), self._KEY)
+        def by_year(name: str, columns: str, key: list[str]) -> KeyedTable:
+            schema = StructType.fromDDL(columns)
+            return KeyedTable(spark, files.child(path, name), schema, key, period=F.year(key[1]))
+
+        self._seen = by_year("seen", self._SEEN, self._CHECK_IN)
+        self._counts = by_year("counts", self._COUNTS, self._MONTH)
 
     def start(self, dump: DataFrame) -> None:
         """Count the lists of the dump, unless the table has been started."""
-        if self._table.last_batch() < 0:
+        if self._counts.last_batch() < 0:
             self.merge(dump)
 
     def merge(self, lists: DataFrame) -> None:
         """Add the check-ins in `lists` that have not been seen before."""
-        month_start = F.trunc("check_in_date", "month").alias("month_start")
-        arrived = valid_check_ins(lists).select("business_id", month_start, "timestamp")
-        known = self._table.read(only=arrived).select(*self._KEY, F.explode("times"))
-        months = (
-            arrived.union(known)
-            .distinct()
-            .repartition(*self._KEY)
-            .groupBy(*self._KEY)
-            .agg(F.collect_list("timestamp").alias("times"))
-            .withColumn("check_ins", F.size("times").cast("long"))
-            .withColumn("last_check_in", F.array_max("times"))
-        )
-        self._table.upsert(months, self._table.last_batch() + 1)
+        last = self._seen.last_batch()
+        if self._counts.last_batch() < last:
+            # The run before stopped between its two writes.
+            self._count(self._seen.read().where(F.col("batch") == last), last)
+        arrived = materialize(valid_check_ins(lists).select(*self._CHECK_IN).distinct(), "arrived")
+        unseen = arrived.join(self._seen.read(only=arrived), self._CHECK_IN, "left_anti")
+        new = materialize(unseen.withColumn("batch", F.lit(last + 1).cast("long")), "unseen")
+        self._seen.upsert(new, last + 1)
+        self._count(new, last + 1)
 
     def read(self) -> DataFrame:
         """One row per business and month with a check-in."""
-        return self._table.read().drop("times")
+        return self._counts.read()
+
+    def _count(self, new: DataFrame, batch: int) -> None:
+        singles = new.select("business_id", F.trunc("timestamp", "month"), F.lit(1), "timestamp")
+        singles = singles.toDF(*self._MONTH, "check_ins", "last_check_in")
+        months = (
+            singles.unionByName(self._counts.read(only=singles))
+            .groupBy(*self._MONTH)
+            .agg(F.sum("check_ins"), F.max("last_check_in"))
+        )
+        self._counts.upsert(months.toDF(*singles.columns), batch)
 
 
 def dumped_records(dump: DataFrame, entity: str) -> DataFrame:
@@ -114,17 +125,21 @@ def checkin_lists(lines: DataFrame) -> DataFrame:
     return _records(lines, "checkin", {"business_id": "string", "date": "string"})
 
 
-def deliveries(records: DataFrame, max_batches: int = 50) -> Iterator[DataFrame]:
-    """The records of each delivery, in the order of `received_at`. They are parsed only once.
+def apply_deliveries(lines: DataFrame, path: str, merge: Callable[[DataFrame], None]) -> None:
+    """Call `merge` with each delivery's lines that the table at `path` has not had yet.
 
-    In a backlog of more than `max_batches` deliveries, the last batch holds all that remain.
+    Deliveries come singly in the order of `received_at`, however many wait. Their lines are noted
+    as applied afterwards, so a run that stops in between repeats one delivery.
     """
-    records = materialize(records, "deliveries")
-    received = F.col("received_at")
-    first_times = records.select(received.cast("string").alias("time")).distinct().orderBy("time")
-    times = [F.lit(row.time).cast("timestamp_ntz") for row in first_times.take(max_batches)]
-    yield from (records.where(received == time) for time in times[:-1])
-    yield from (records.where(received >= time) for time in times[-1:])
+    ids = lines.select("line_id")
+    applied = KeyedTable(lines.sparkSession, files.child(path, "applied"), ids.schema, ids.columns)
+    waiting = lines.join(applied.read(), "line_id", "left_anti")
+    waiting = materialize(waiting.sortWithinPartitions("received_at"), "deliveries")
+    times = waiting.select(F.col("received_at").cast("string")).distinct().orderBy("received_at")
+    for (time,) in times.toLocalIterator():
+        delivery = waiting.where(F.col("received_at") == F.lit(time).cast("timestamp_ntz"))
+        merge(delivery)
+        applied.upsert(delivery, applied.last_batch() + 1)
 
 
 def business_feed_upsert(
@@ -147,10 +162,11 @@ def checkin_counts_incremental(
     spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
     """Bring the dump's monthly check-in counts up to date from each delivery, and return them."""
-    table = MonthlyCheckIns(spark, table_path or scratch_path(spark, "monthly-check-ins"))
+    path = table_path or scratch_path(spark, "monthly-check-ins")
+    table = MonthlyCheckIns(spark, path)
     table.start(spread(read_table(spark, data_dir, "checkins")))
-    for delivery in deliveries(checkin_lists(read_table(spark, data_dir, "feed_lines"))):
-        table.merge(delivery)
+    lines = _feed(spark, data_dir, "checkin")
+    apply_deliveries(lines, path, lambda delivery: table.merge(checkin_lists(delivery)))
     return table.read()
 
 
@@ -186,13 +202,18 @@ def business_change_log(
 def _merge_records(
     spark: SparkSession, data_dir: str, entity: str, table_path: str | None
 ) -> DataFrame:
-    table = CurrentRecords(spark, table_path or scratch_path(spark, f"current-{entity}"), entity)
+    path = table_path or scratch_path(spark, f"current-{entity}")
+    table = CurrentRecords(spark, path, entity)
     table.start(read_table(spark, data_dir, schemas.TABLE_OF_ENTITY[entity]))
-    for delivery in deliveries(changed_records(read_table(spark, data_dir, "feed_lines"), entity)):
-        table.merge(delivery)
+    lines = _feed(spark, data_dir, entity)
+    apply_deliveries(lines, path, lambda delivery: table.merge(changed_records(delivery, entity)))
     return table.read()
 
 
+def _feed(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_lines").where(F.col("entity") == entity)
+
+
 def _records(lines: DataFrame, entity: str, required_types: dict[str, str]) -> DataFrame:
     """An entity's lines that have the required fields, typed; other misfitting fields are null."""
     schema = schemas.BY_ENTITY[entity]

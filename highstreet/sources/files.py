@@ -37,6 +37,13 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, path = resolve(spark, source)
+    if not file_system.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two locations are the same or one lies inside the other."""
     one, other = (child(resolve(spark, location)[1].toString(), "") for location in (first, second))

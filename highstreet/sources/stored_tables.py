@@ -1,61 +1,59 @@
 """Tables that grow batch by batch, as plain Parquet folders.
 
-Each batch is a subfolder of its own, which readers see only once its marker file exists. Nothing
-is ever rewritten or deleted, so a job may stop at any point and a batch costs only as much as the
-rows that it changes. A table has one writer at a time.
+Each batch is a subfolder of its own, which readers see only once it is complete, so a job may stop
+at any point. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from highstreet.operators.skew import skew_join
 from highstreet.sources import files, sinks
 
 _COMMITTED = "_COMMITTED"
+_BUCKETS = "_BUCKETS-"
 _BATCH = "written_in_batch"
+_PART = "table_part"
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
 
-class BatchLog:
-    """An append-only table whose batches are numbered."""
+def append_once(rows: DataFrame, path: str, batch: int) -> None:
+    """Add `rows` to a Parquet folder as ``batch=<number>``, unless that batch is there already."""
+    spark, target = rows.sparkSession, files.child(path, f"batch={batch}")
+    if not files.exists(spark, target):
+        hidden = files.child(path, f"_{uuid.uuid4().hex}")
+        sinks.write(rows, hidden, "parquet")
+        files.rename(spark, hidden, target)
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = schema
 
-    def last_batch(self) -> int:
-        """The number of the latest committed batch, or -1 for an empty log."""
-        return max(self._folders(), default=-1)
-
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Commit `rows` under a number that has not been committed yet."""
-        folder = files.child(self._path, f"{batch:010d}-{uuid.uuid4().hex[:12]}")
-        sinks.write(rows.select(*self._schema.names), folder, "parquet")
-        files.touch(self._spark, files.child(folder, _COMMITTED))
+class _Layer(NamedTuple):
+    """The folder of what one batch wrote for one part. A snapshot sorts after its batch's changes."""
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of all committed batches with a number above `after`."""
-        folders = [folder for batch, folder in self._folders().items() if batch > after]
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
-        # The optimiser drops joins with a table only if the plan shows that it is empty.
-        return rows if folders else rows.where(F.lit(False))
-
-    def _folders(self) -> dict[int, str]:
-        markers = files.matching(self._spark, files.child(self._path, "*", _COMMITTED))
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+    batch: int
+    is_snapshot: bool
+    part: str
+    folder: str
 
 
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it mentions.
 
-    Readers merge the latest snapshot with the changes since. A snapshot is taken after every
-    `snapshot_every` batches, which bounds the number of versions that a key can have.
+    The rows lie in *parts*: by a hash bucket of the `lookup` columns (by default all keys), and by
+    `period`, a whole number computed from them, if the key has a time in it. A batch reads, writes
+    and compacts only the parts that it touches. The number of `buckets` is fixed by the first
+    batch, by default as the cluster's cores.
+
+    A part gets a snapshot after `snapshot_every` changes, which bounds the versions of a key. The
+    folders that this supersedes are deleted if this very object wrote them, so use the result of
+    `read` before the next batch; `superseded` lists those that earlier runs left.
     """
 
     def __init__(
@@ -65,36 +63,102 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         snapshot_every: int = 16,
+        lookup: Sequence[str] | None = None,
+        period: Column | None = None,
+        buckets: int | None = None,
     ) -> None:
-        stamped = StructType([*schema.fields, StructField(_BATCH, LongType())])
-        self._changes = BatchLog(spark, files.child(path, "changes"), stamped)
-        self._snapshots = BatchLog(spark, files.child(path, "snapshots"), stamped)
-        self._keys = list(keys)
+        self._spark, self._path, self._schema = spark, path, schema
+        self._keys, self._lookup = list(keys), list(lookup or keys)
         self._snapshot_every = snapshot_every
+        self._own_batches: set[str] = set()
+        marker = files.matching(spark, files.child(path, f"{_BUCKETS}*"))
+        chosen = buckets or spark.sparkContext.defaultParallelism
+        self._buckets = int(marker[0].rpartition("-")[2]) if marker else chosen
+        typed = (F.col(name).cast(schema[name].dataType.simpleString()) for name in self._lookup)
+        bucket = F.pmod(F.xxhash64(*typed), F.lit(self._buckets))
+        self._part = F.concat_ws("_", F.lit(0) if period is None else period, bucket)
 
     def last_batch(self) -> int:
         """The number of the latest batch that is part of the table, or -1 for a new table."""
-        return self._changes.last_batch()
+        return max(map(_batch_number, self._committed()), default=-1)
 
     def upsert(self, rows: DataFrame, batch: int) -> bool:
         """Apply a batch unless it has been applied before, and return whether it was new."""
         if batch <= self.last_batch():
             return False
-        stamp = F.lit(batch).cast("long")
-        self._changes.append(rows.withColumn(_BATCH, stamp), batch)
-        if batch - self._snapshots.last_batch() >= self._snapshot_every:
-            self._snapshots.append(self.read().withColumn(_BATCH, stamp), batch)
+        files.touch(self._spark, files.child(self._path, f"{_BUCKETS}{self._buckets}"))
+        self._commit(_CHANGES, rows, batch)
+        if batch + 1 >= self._snapshot_every:
+            self._compact(batch)
         return True
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, just those of the keys that occur in that table."""
-        snapshot = self._snapshots.last_batch()
-        versions = self._changes.read(after=snapshot)
-        if snapshot >= 0:
-            versions = versions.unionByName(self._snapshots.read(after=snapshot - 1))
-        columns = [name for name in versions.columns if name != _BATCH]
+        """The current rows; with `only`, those whose `lookup` columns occur in that table.
+
+        `only` is computed twice, so it should be cheap.
+        """
+        if only is None:
+            return self._merged(_live(self._layers()))
+        touched = {part for (part,) in only.select(self._part).distinct().collect()}
+        return self._merged(_live(self._layers(touched)), only)
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read, and may be expired."""
+        layers = self._layers()
+        return sorted(layer.folder for layer in layers - _live(layers))
+
+    def _merged(self, layers: set[_Layer], only: DataFrame | None = None) -> DataFrame:
+        stamped = StructType([*self._schema.fields, StructField(_BATCH, LongType())])
+        versions = self._spark.read.schema(stamped).parquet(*(layer.folder for layer in layers))
+        if not layers:
+            # The optimiser drops joins with a table only if the plan shows that it is empty.
+            return versions.drop(_BATCH).where(F.lit(False))
         if only is not None:
-            versions = versions.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
+            wanted = only.select(*self._lookup).distinct()
+            versions = skew_join(versions, wanted, self._lookup, "left_semi")
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH))
         current = versions.withColumn(_BATCH, F.rank().over(newest_first)).where(F.col(_BATCH) == 1)
-        return current.select(*columns)
+        return current.drop(_BATCH)
+
+    def _commit(self, kind: str, rows: DataFrame, batch: int) -> None:
+        name = f"{batch:010d}-{uuid.uuid4().hex[:12]}"
+        folder = files.child(self._path, kind, name)
+        stamps = {_BATCH: F.lit(batch).cast("long"), _PART: self._part}
+        laid_out = rows.select(*self._schema.names).withColumns(stamps).hint("rebalance", _PART)
+        sinks.write(laid_out, folder, "parquet", partition_by=[_PART])
+        files.touch(self._spark, files.child(folder, _COMMITTED))
+        self._own_batches.add(name)
+
+    def _compact(self, batch: int) -> None:
+        live = _live(self._layers())
+        changes = Counter(layer.part for layer in live if not layer.is_snapshot)
+        due = {layer for layer in live if changes[layer.part] >= self._snapshot_every}
+        if due:
+            self._commit(_SNAPSHOTS, self._merged(due), batch)
+        for layer in due:
+            if layer.folder.split("/")[-2] in self._own_batches:
+                file_system, path = files.resolve(self._spark, layer.folder)
+                file_system.delete(path, True)
+
+    def _committed(self) -> set[str]:
+        markers = files.matching(self._spark, files.child(self._path, "*", "*", _COMMITTED))
+        return {marker.split("/")[-2] for marker in markers}
+
+    def _layers(self, parts: Collection[str] = ("*",)) -> set[_Layer]:
+        committed, layers = self._committed(), set()
+        pattern = files.child(self._path, "*", "*", f"{_PART}={{{','.join(parts)}}}")
+        for folder in files.matching(self._spark, pattern):
+            *_, kind, name, part = folder.split("/")
+            if name in committed:
+                layers.add(_Layer(_batch_number(name), kind == _SNAPSHOTS, part, folder))
+        return layers
+
+
+def _batch_number(name: str) -> int:
+    return int(name.partition("-")[0])
+
+
+def _live(layers: set[_Layer]) -> set[_Layer]:
+    """Each part's latest snapshot and the changes since."""
+    base = {layer.part: layer for layer in sorted(layers) if layer.is_snapshot}
+    return {layer for layer in layers if layer >= base.get(layer.part, layer)}

@@ -55,5 +55,6 @@ def city_windows_job(
         )
         return total(windows, *key)
 
-    table = KeyedTable(lists.sparkSession, result_folder(folder), summarise(lists).schema, key)
+    schema, year = summarise(lists).schema, F.year("window_start")
+    table = KeyedTable(lists.sparkSession, result_folder(folder), schema, key, period=year)
     return merging(lists, folder, table, summarise, lambda rows: total(rows, *key))

@@ -15,6 +15,7 @@ from highstreet.streaming.runner import StreamJob, first_arrivals, merging, resu
 
 # Thirty days at the usual gap. No user can have more sessions than this in one period.
 _GAPS_PER_PERIOD = 1440
+_PERIODS_PER_PART = 12
 
 
 def ratings_job(reviews: DataFrame, folder: str) -> StreamJob:
@@ -74,7 +75,8 @@ def sessions_job(reviews: DataFrame, folder: str, gap_minutes: int = 30) -> Stre
         """All reviews in a slot as long as the gap belong to one session."""
         return _united(batch, key, F.floor(start / gap))
 
-    table = KeyedTable(reviews.sparkSession, result_folder(folder), into_slots(singles).schema, key)
+    schema, era = into_slots(singles).schema, F.floor(F.col("period") / _PERIODS_PER_PART)
+    table = KeyedTable(reviews.sparkSession, result_folder(folder), schema, key, period=era)
 
     def read() -> DataFrame:
         stored = table.read().drop("period")

@@ -1,7 +1,7 @@
 """File streams, and the ways in which streaming jobs store their results.
 
 No job here uses a watermark: copies and late rows arrive months after their time, and none may be
-dropped. State therefore grows with the data, and is kept in RocksDB and not on the heap.
+dropped. State therefore grows with the data, and is kept in RocksDB or in stored tables.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from highstreet.session import default_settings
 from highstreet.sources import files, schemas
-from highstreet.sources.stored_tables import KeyedTable
+from highstreet.sources.stored_tables import KeyedTable, append_once
 from highstreet.workspace import cached
 
 _STATE_SETTINGS = {
@@ -87,11 +87,37 @@ def result_folder(folder: str) -> str:
     return files.child(folder, "result")
 
 
-def appending(rows: DataFrame, folder: str) -> StreamJob:
-    """A job that adds every row of a stream to a Parquet folder exactly once."""
-    spark, result = rows.sparkSession, result_folder(folder)
-    writer = _checkpointed(rows, folder).format("parquet").option("path", result)
-    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(result))
+def appending(rows: DataFrame, folder: str, step: Step) -> StreamJob:
+    """A job that adds what `step` makes of each batch to a Parquet folder, exactly once."""
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        append_once(step(arrived), result_folder(folder), batch)
+
+    return _batch_by_batch(rows, folder, apply, lambda: _appended(step(_none_of(rows)), folder))
+
+
+def remembering(rows: DataFrame, folder: str, seen: KeyedTable, step: Step) -> StreamJob:
+    """Like `appending`, but `step` gets `with_history` of each batch. `seen` stores all rows."""
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        with cached(arrived.distinct()) as distinct, cached(with_history(distinct, seen)) as known:
+            append_once(step(known), result_folder(folder), batch)
+            seen.upsert(known.where("is_new"), batch)
+
+    def read() -> DataFrame:
+        return _appended(step(_none_of(rows).withColumn("is_new", F.lit(True))), folder)
+
+    return _batch_by_batch(rows, folder, apply, read)
+
+
+def with_history(arrived: DataFrame, seen: KeyedTable) -> DataFrame:
+    """The distinct rows of a batch and the stored ones that it looks up, and which `is_new`.
+
+    This is an aggregation, so copies of a row are combined before the shuffle.
+    """
+    earlier = seen.read(only=arrived).withColumn("is_new", F.lit(False))
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier)
+    return both.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new"))
 
 
 def upserting(changes: DataFrame, folder: str, table: KeyedTable) -> StreamJob:
@@ -127,12 +153,17 @@ def _batch_by_batch(
     apply: Callable[[DataFrame, int], None],
     read: Callable[[], DataFrame],
 ) -> StreamJob:
-    writer = _checkpointed(rows, folder).outputMode("update").foreachBatch(apply)
-    return StreamJob(rows.sparkSession, writer, read)
+    writer = rows.writeStream.option("checkpointLocation", files.child(folder, "checkpoint"))
+    return StreamJob(rows.sparkSession, writer.outputMode("update").foreachBatch(apply), read)
+
+
+def _none_of(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema)
 
 
-def _checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", files.child(folder, "checkpoint"))
+def _appended(shape: DataFrame, folder: str) -> DataFrame:
+    stored = shape.sparkSession.read.schema(shape.schema).parquet(result_folder(folder))
+    return stored.select(*shape.columns)
 
 
 def _drain(replayed: DataFrame) -> None:

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from highstreet.functions.english import english_polarity
 from highstreet.functions.times import clock_seconds, exact_time
 from highstreet.operators.rules import all_present
-from highstreet.operators.sentiment import Sentiment, WordList, label_texts
+from highstreet.operators.sentiment import Sentiment, label_texts
+from highstreet.operators.skew import tiled_join
 from highstreet.operators.tips import clean_tips
-from highstreet.streaming.runner import StreamJob, appending
+from highstreet.sources import files, sinks
+from highstreet.sources.stored_tables import KeyedTable
+from highstreet.streaming.runner import StreamJob, appending, remembering
+
+# About a year of two-day blocks.
+_BLOCKS_PER_PERIOD = 180
 
 
 def enrichment_job(
     tips: DataFrame, folder: str, sentiment: Sentiment = english_polarity
 ) -> StreamJob:
-    """Clean tips as they arrive and append them with their vibes and sentiment. It has no state."""
-    if isinstance(sentiment, WordList) and sentiment.scorer is None:
-        raise ValueError("A stream is scored row by row; raise the word list's inline_limit.")
-    labelled = label_texts(clean_tips(tips), sentiment).select(
-        "user_id", "business_id", "text", "date", "vibe_keywords", "sentiment_score"
-    )
-    return appending(labelled, folder)
+    """Clean tips as they arrive and append them with their vibes and sentiment. It has no state.
+
+    Each batch is labelled as a table, so a word list may have any length.
+    """
+
+    def label(batch: DataFrame) -> DataFrame:
+        return label_texts(batch, sentiment).select(
+            "user_id", "business_id", "text", "date", "vibe_keywords", "sentiment_score"
+        )
+
+    return appending(clean_tips(tips), folder, label)
 
 
 def review_match_job(
@@ -30,28 +40,43 @@ def review_match_job(
 ) -> StreamJob:
     """Link each tip to the reviews that its author wrote about the same business within a day.
 
-    Either may arrive first, and any time later. Time is part of the join key, in blocks twice as
-    long as the limit, so a row meets only its contemporaries and not the pair's whole history.
+    Either may arrive first, and any time later. Both are stored under a `slot` of user, business
+    and a block of time twice as long as the limit, so a row meets only its contemporaries and not
+    the pair's whole history. A crowded slot is joined in tiles.
     """
     limit = within_hours * 3600
     author = ["user_id", "business_id"]
 
-    def timed(rows: DataFrame, time: str, *others: str) -> DataFrame:
-        used = rows.select(*author, exact_time("date").alias(time), *others)
-        return used.where(all_present([*author, time]))
-
-    tipped, reviewed = clock_seconds(F.col("tipped_at")), clock_seconds(F.col("reviewed_at"))
-    blocks_in_reach = F.array(*(F.floor((tipped + way) / (2 * limit)) for way in (-limit, limit)))
-    left = timed(tips, "tipped_at").dropDuplicates().withColumn("block", F.explode(blocks_in_reach))
-    right = (
-        timed(reviews, "reviewed_at", "review_id", "stars")
-        .dropDuplicates(["review_id"])
-        .withColumn("block", F.floor(reviewed / (2 * limit)))
+    def slot(shift: int) -> Column:
+        block = F.floor((clock_seconds(F.col("time")) + shift) / (2 * limit))
+        return F.struct(*author, block.alias("block"))
+
+    def entries(rows: DataFrame, shifts: list[int], *others: str) -> DataFrame:
+        timed = rows.withColumn("time", exact_time("date")).where(all_present([*author, "time"]))
+        return timed.select(F.explode(F.array(*map(slot, shifts))).alias("slot"), "time", *others)
+
+    def new_matches(known: DataFrame) -> DataFrame:
+        tipped = known.where("is_tip").selectExpr("slot", "time AS tipped_at", "is_new AS new_tip")
+        gap = clock_seconds(F.col("tipped_at")) - clock_seconds(F.col("time"))
+        return (
+            tiled_join(tipped, known.where("NOT is_tip"), "slot")
+            .where((F.col("new_tip") | F.col("is_new")) & (F.abs(gap) <= limit))
+            .select("review_id", "tipped_at", "slot.*", "stars", gap.alias("gap_seconds"))
+            .drop("block")
+        )
+
+    arriving = sinks.stack(
+        [
+            entries(tips, [-limit, limit]).withColumn("is_tip", F.lit(True)),
+            entries(reviews, [0], "review_id", "stars").withColumn("is_tip", F.lit(False)),
+        ]
     )
-    matches = (
-        left.join(right, [*author, "block"])
-        .withColumn("gap_seconds", tipped - reviewed)
-        .where(F.abs("gap_seconds") <= limit)
-        .select("review_id", "tipped_at", *author, "stars", "gap_seconds")
+    seen = KeyedTable(
+        tips.sparkSession,
+        files.child(folder, "seen"),
+        arriving.schema,
+        arriving.columns,
+        lookup=["slot"],
+        period=F.floor(F.col("slot.block") / _BLOCKS_PER_PERIOD),
     )
-    return appending(matches, folder)
+    return remembering(arriving, folder, seen, new_matches)

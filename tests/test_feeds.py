@@ -1,11 +1,12 @@
 """Judging and merging deliveries. The lines are made up for the tests, many broken on purpose."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from highstreet.feeds import merging, validation
 from highstreet.sources import sinks
+from highstreet.sources.stored_tables import KeyedTable
 from tests.support.comparing import rows
 from tests.support.tables import NOON, feed_line, listing, table, visits
 
@@ -79,7 +80,33 @@ def test_resent_check_ins_add_nothing(spark, tmp_path):
     ]
 
 
-def test_a_long_backlog_ends_in_one_batch_of_all_that_remains(spark):
-    lines = table(spark, "feed_lines", [feed_line(day, "tip", "{}", day) for day in (9, 2, 30, 16)])
-    batches = [rows(batch, "line_id") for batch in merging.deliveries(lines, max_batches=3)]
-    assert batches == [[(2,)], [(9,)], [(16,), (30,)]]
+def test_check_ins_stored_but_not_counted_are_counted_on_restart(spark, tmp_path, monkeypatch):
+    dump = table(spark, "checkins", [visits("a", NOON)])
+    with monkeypatch.context() as crashing:
+        crashing.setattr(merging.MonthlyCheckIns, "_count", lambda *_: None)
+        merging.MonthlyCheckIns(spark, str(tmp_path)).start(dump)
+    counts = merging.MonthlyCheckIns(spark, str(tmp_path))
+    counts.start(dump)
+    assert rows(counts.read(), "business_id", "check_ins") == [("a", 1)]
+
+
+def delivered(spark, folder, line_ids):
+    """The batches in which lines are applied, if each came an hour before the one below it."""
+    lines = [
+        feed_line(at, "tip", "{}") | {"received_at": datetime(2024, 2, 1) - timedelta(hours=at)}
+        for at in line_ids
+    ]
+    batches = []
+    feed = table(spark, "feed_lines", lines).coalesce(1)
+    merging.apply_deliveries(feed, str(folder), lambda batch: batches.append(rows(batch, "line_id")))
+    return batches
+
+
+def test_sixty_deliveries_are_applied_singly_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *_: True)
+    assert delivered(spark, tmp_path, range(60)) == [[(at,)] for at in reversed(range(60))]
+
+
+def test_a_rerun_skips_the_lines_that_were_applied(spark, tmp_path):
+    assert delivered(spark, tmp_path, [1, 3]) == [[(3,)], [(1,)]]
+    assert delivered(spark, tmp_path, [1, 2, 3]) == [[(2,)]]

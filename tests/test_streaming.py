@@ -1,13 +1,18 @@
 """The streaming jobs, restarted after each delivery and made to repeat a batch."""
 
+import re
 from datetime import date, datetime, timedelta
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 
+from highstreet.operators.sentiment import WordList, label_texts
+from highstreet.sources.stored_tables import KeyedTable
 from highstreet.streaming import checkins, reviews, tips
-from highstreet.streaming.runner import read_arrivals
-from tests.support.comparing import rows
-from tests.support.tables import NOON, listing, review, table, tip, visits, write_export
+from highstreet.streaming.runner import read_arrivals, with_history
+from tests.support.comparing import plan_of, rows
+from tests.support.tables import NOON, frame, listing, review, table, tip, visits, write_export
 
 
 class Feed:
@@ -52,6 +57,27 @@ def test_tips_are_appended_exactly_once(feed):
     ]
 
 
+def test_a_long_word_list_scores_a_stream_as_it_does_a_table(spark, feed):
+    words = map("".join, islice(product(ascii_lowercase, repeat=3), 5000))
+    entries = [(word, at % 3 - 1.0) for at, word in enumerate(words)]
+    listed = WordList(frame(spark, "word string, polarity double", entries))
+    sent = [tip("aaa"), tip("aac aac aaa"), tip("unlisted"), tip("aaa")]
+
+    job = feed(lambda arriving, folder: tips.enrichment_job(arriving, folder, listed), "tip")
+    job.deliver(sent[:2])
+    job.crash()
+    streamed = rows(job.deliver(sent[2:]), "text", "sentiment_score")
+    assert streamed == rows(label_texts(table(spark, "tips", sent), listed), "text", "sentiment_score")
+    assert [score for _, score in streamed] == [-1, -1, 1, 0]
+
+
+def test_copies_in_a_batch_are_combined_before_the_shuffle(spark, tmp_path):
+    copies = spark.range(1000).selectExpr("id % 2 AS key")
+    known = with_history(copies, KeyedTable(spark, str(tmp_path), copies.schema, ["key"]))
+    assert rows(known) == [(0, True), (1, True)]
+    assert re.search(r"Exchange \(\d+\)\s+\+- HashAggregate", plan_of(known))
+
+
 def test_an_overtaken_peak_hour_disappears(feed):
     job = feed(checkins.peak_hours_job, "checkin")
     first = job.deliver([visits("a", str(at(2)), str(at(9)), "junk"), visits("b", NOON)])
