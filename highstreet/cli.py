@@ -83,7 +83,8 @@ def _convert(options: Namespace) -> None:
     where, spark = Locations.from_file(options.locations), _session(options)
     for entity in options.entity or where.inputs:
         table = where.output("tables", f"{schemas.TABLE_OF_ENTITY[entity]}.parquet")
-        conversions.convert_to_parquet(spark, where.source(entity), entity, table)
+        source = where.source(entity)
+        conversions.convert_to_parquet(spark, source, entity, table, options.all_fields)
 
 
 def _archive(options: Namespace) -> None:
@@ -196,7 +197,8 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--run-id", help="a restart under the same id skips finished folders")
     refresh.add_argument("--count", action="store_true", help="show the rows in and out")
     command("job", _job, located, published).add_argument("name", choices=_JOBS)
-    command("convert", _convert, located, by_entity)
+    convert = command("convert", _convert, located, by_entity)
+    convert.add_argument("--all-fields", action="store_true", help="keep undeclared fields too")
     command("archive", _archive, located, by_entity)
 
     stream = command("stream", _stream, located)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from highstreet.sources import sinks
-from highstreet.sources.readers import read_export, read_lines
+from highstreet.sources import files, sinks
+from highstreet.sources.readers import UNREADABLE_LINE, read_export, read_lines
+
+logger = logging.getLogger(__name__)
 
 
 def archive_lines(
@@ -22,11 +26,21 @@ def archive_lines(
     return read_lines(spark, archive, folder_columns)
 
 
-def convert_to_parquet(spark: SparkSession, source: str, entity: str, output: str) -> DataFrame:
+def convert_to_parquet(
+    spark: SparkSession, source: str, entity: str, output: str, all_fields: bool = False
+) -> DataFrame:
     """Convert an entity's JSON-lines export to a new Parquet folder, and return that as a table.
 
-    The reports read such folders; unlike JSON they let a job read only the columns it needs.
+    The reports read such folders; unlike JSON they let a job read only the columns it needs. With
+    `all_fields`, undeclared fields are kept. What cannot be read of a line is null in its row; such
+    lines are counted in a warning, and saved as JSON in the hidden subfolder ``_unreadable``.
     """
-    export = read_export(spark, source, entity)
-    sinks.write(export, output, "parquet")
-    return spark.read.schema(export.schema).parquet(str(output))
+    export, observation = read_export(spark, source, entity, all_fields, faults=True), Observation()
+    observed = export.observe(observation, F.count(UNREADABLE_LINE).alias("faults"))
+    table = observed.drop(UNREADABLE_LINE)
+    sinks.write(table, output, "parquet")
+    if faults := observation.get["faults"]:
+        evidence = files.child(output, "_unreadable")
+        sinks.write(export.where(F.isnotnull(UNREADABLE_LINE)), evidence)
+        logger.warning("%d lines of %s could not be read in full; see %s", faults, source, evidence)
+    return spark.read.schema(table.schema).parquet(str(output))

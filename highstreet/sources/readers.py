@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from highstreet.operators.skew import broadcast_if_few
 from highstreet.sources import files, schemas
+from highstreet.workspace import WorkingTable
+
+UNREADABLE_LINE = "_corrupt_record"
+_BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,16 +23,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(location)
 
 
-def read_export(spark: SparkSession, path: str, entity: str, all_fields: bool = False) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, entity: str, all_fields: bool = False, faults: bool = False
+) -> DataFrame:
     """Read the JSON-lines export of an entity: business, checkin, tip, user or review.
 
     With `all_fields`, a first pass finds the fields that the declared schema lacks, such as further
-    attributes, and they are kept too.
+    attributes, and they are kept too. With `faults`, the column `UNREADABLE_LINE` holds the text of
+    each line that is no JSON object or has a field of the wrong type.
     """
     schema = schemas.BY_ENTITY[entity]
     if all_fields:
-        found = read_json(spark, path, schema=None).drop("_corrupt_record").schema
+        found = read_json(spark, path, schema=None).drop(UNREADABLE_LINE).schema
         schema = schemas.extended(schema, found)
+    if faults:
+        schema = StructType([*schema, StructField(UNREADABLE_LINE, StringType())])
     return read_json(spark, path, schema)
 
 
@@ -42,10 +53,34 @@ def read_lines(spark: SparkSession, path: str, folder_columns: Sequence[str] = (
     """Read text files as they are: the column `value`, and those named by ``column=...`` folders.
 
     Only a line feed ends a line, so a carriage return stays part of the text. Where there are no
-    such folders, their columns are null.
+    such folders, their columns are null. The byte order mark that opens an uncompressed file is
+    kept too, at the price of a first pass.
     """
     folders = files.matching(spark, files.child(path, *(f"{name}=*" for name in folder_columns)))
     present, absent = (folder_columns, ()) if folders else ((), folder_columns)
     schema = StructType([StructField(name, StringType()) for name in ["value", *present]])
     lines = spark.read.schema(schema).text(str(path), lineSep="\n")
-    return lines.withColumns({name: F.lit(None).cast("string") for name in absent})
+    return _with_marks(lines).withColumns({name: F.lit(None).cast("string") for name in absent})
+
+
+def _with_marks(lines: DataFrame) -> DataFrame:
+    """Put back the mark that Spark drops. Such a file is larger than its lines and line feeds."""
+    numbered = lines.select("*", "_metadata", F.monotonically_increasing_id().alias("line_number"))
+    position = F.struct("_metadata.file_block_start", "line_number")
+    openers = WorkingTable(
+        numbered.groupBy("_metadata.file_path", "_metadata.file_size")
+        .agg(
+            F.sum(F.octet_length("value") + 1).alias("bytes_read"),
+            F.min_by("line_number", position).alias("opener"),
+        )
+        .where(F.col("file_size") > F.col("bytes_read"))
+        .where(~F.col("file_path").rlike(_COMPRESSED_NAME))
+        .select("opener"),
+        "marked-files",
+    )
+    if not openers.size:
+        return lines
+    is_opener = F.col("line_number") == F.col("opener")
+    mark = F.when(is_opener, _BYTE_ORDER_MARK).otherwise("")
+    found = numbered.join(broadcast_if_few(openers.rows, openers.size), is_opener, "left")
+    return found.withColumn("value", F.concat(mark, "value")).select(*lines.columns)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from highstreet import workspace
+from highstreet.plans import conversions
 from highstreet.session import default_settings, get_session
 from highstreet.sources import files, sinks
 from highstreet.sources.readers import read_export, read_json, read_lines
@@ -77,6 +78,42 @@ def test_a_keyed_table_replaces_whole_keys_across_snapshots(spark, pairs, tmp_pa
     assert rows(table.read(only=pairs(("a", 0), ("a", 0), ("z", 0)))) == [("a", 3)]
 
 
+def test_a_batch_of_one_key_reads_and_compacts_only_its_part(spark, pairs, tmp_path):
+    def reopened(**layout):
+        return KeyedTable(spark, str(tmp_path), pairs().schema, ["key"], snapshot_every=2, **layout)
+
+    reopened(buckets=4).upsert(pairs(*((str(at), 0) for at in range(40))), 0)
+    table, before = reopened(buckets=9), contents(tmp_path)
+    assert len(table.read().inputFiles()) == 4
+    assert len(table.read(only=pairs(("7", 1))).inputFiles()) == 1
+
+    table.upsert(pairs(("7", 1)), 1)
+    added = contents(tmp_path).keys() - before.keys()
+    assert [path.parts[-4] for path in added if path.suffix == ".parquet"] == ["snapshots"]
+    assert before.items() <= contents(tmp_path).items() and len(table.superseded()) == 1
+    assert dict(rows(table.read())) == {str(at): int(at == 7) for at in range(40)}
+
+
+def test_the_archive_keeps_a_mark_that_opens_a_file(spark, tmp_path):
+    texts = {"a": "\ufeffsame\nsame\n\ufefflater\n", "b": "\ufeffunended", "c": "plain"}
+    (tmp_path / "in").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_text(text, "utf-8")
+    archived = conversions.archive_lines(spark, tmp_path / "in", tmp_path / "out")
+    assert rows(archived) == sorted((line,) for text in texts.values() for line in text.split())
+
+
+def test_conversion_keeps_undeclared_fields_and_reports_broken_lines(spark, tmp_path, caplog):
+    # These lines are made up for the test, the second broken on purpose.
+    source, output = tmp_path / "in.json", tmp_path / "out"
+    source.write_text('{"review_id": "a", "mood": "calm"}\n{"review_id": "cut of\n')
+    with caplog.at_level(logging.WARNING):
+        converted = conversions.convert_to_parquet(spark, source, "review", output, all_fields=True)
+    assert rows(converted, "review_id", "mood") == [(None, None), ("a", "calm")]
+    assert "1 lines of" in caplog.text
+    assert b"cut of" in b"".join(contents(output / "_unreadable").values())
+
+
 def test_a_batch_that_was_not_committed_is_invisible(spark, pairs, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), pairs().schema, ["key"])
     with monkeypatch.context() as crashing:
