@@ -16,17 +16,16 @@ def with_clusters(
     position: str,
     name: str,
     max_clusters: int,
-    min_mean_size: int = 1,
     restarts: int = 1,
     max_steps: int = 50,
 ) -> DataFrame:
     """Add the number of each row's cluster, from the best of `restarts` runs.
 
-    There are fewer than `max_clusters` if that many would hold under `min_mean_size` rows each.
+    There are fewer than `max_clusters` only if there are fewer rows, or all are equal.
     """
     digest = F.xxhash64(position)
     stored = WorkingTable(rows, "points", varied=F.min(digest) != F.max(digest))
-    clusters = min(max_clusters, stored.size // min_mean_size)
+    clusters = min(max_clusters, stored.size)
     # Spark's k-means fails on points that are all equal.
     if clusters < 2 or not stored.metrics["varied"]:
         return stored.rows.withColumn(name, F.lit(0))
