@@ -1,12 +1,13 @@
 """The learned reports: their accuracy on held-out data, and their shape on awkward tables."""
 
 from collections import Counter, defaultdict
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from highstreet.functions.vibes import VIBES
 from highstreet.models import closure, ratings, sentiment, suggestions, visits, vocabulary
 from highstreet.operators.sentiment import WordList, with_sentiment
 from tests.support import tables as made
@@ -97,6 +98,19 @@ def test_users_who_reviewed_nearly_everything_get_what_is_left(spark, awkward_di
     assert len(checked_suggestions(spark, awkward_dir)) > 50
 
 
+def test_suggestions_stay_personal_among_two_hundred_tastes(spark, tables):
+    reviews = [
+        made.review(f"{taste} {user} {at}", user_id=f"{taste}-{user}", business_id=f"{taste}-{at}")
+        for taste, user, at in product(range(200), range(4), range(4))
+        if at != user
+    ]
+    found = suggestions.personal_business_suggestions(spark, tables(reviews=reviews))
+    lists = rows(found, "place", "user_id", "business_id", "score")
+    assert len(lists) == 10 * 800
+    for place, user, business, score in lists:
+        assert (place == 1) == (business == user) == (score > 0)
+
+
 def test_learned_sentiment_holds_on_later_reviews(spark, sample_dir):
     found = sentiment.review_sentiment_model(spark, sample_dir)
     assert area_under_roc(*zip(*rows(found, "label", "positive_probability"))) >= 0.9
@@ -218,6 +232,21 @@ def test_themes_recover_subjects_that_share_no_words(spark, tables):
     assert np.mean([name[0] == words[0] for name, _, words, _ in found]) >= 0.9
 
 
+def test_themes_keep_very_common_words_among_over_ten_thousand_others(spark, tables):
+    subjects = ["pizza crust cheese oven", "brake engine tyre garage", "hotel room lobby pillow"]
+    rare = ("q" + "".join(letters) for letters in product(ascii_lowercase, repeat=3))
+    reviews = [
+        made.review(f"{subject} {at}", text=" ".join([subject] * 6 + [next(rare) for _ in range(9)]))
+        for subject, at in product(subjects, range(400))
+    ]
+    data_dir = tables(reviews=[*reviews, made.review("all verdict", text="It was good")])
+    found = rows(vocabulary.review_topic_discovery(spark, data_dir, topics=3))
+
+    assert found.pop(0) == ("all verdict", None, None, [1 / 3] * 3)
+    assert [sum(mix) for *_, mix in found] == pytest.approx([1] * len(reviews))
+    assert np.mean([words.split(",")[0] in name for name, _, words, _ in found]) >= 0.9
+
+
 def test_vibes_gain_the_words_used_like_their_keywords(spark, tables):
     sentences = [
         *(f"a {word} garden to read in" for word in ("quiet", "serene", "hushed")),
@@ -229,12 +258,12 @@ def test_vibes_gain_the_words_used_like_their_keywords(spark, tables):
     reviews = [made.review(str(at), text=text) for at, text in enumerate(sentences * 6)]
     data_dir = tables(tips=map(made.tip, sentences * 6), reviews=reviews * 2)
     found = vocabulary.vibe_keyword_expansion(spark, data_dir, top=1)
-    assert rows(found, "vibe", "word", "occurrences") == [
-        ("peaceful", "hushed", 12),
-        ("playful", "zany", 12),
+    assert rows(found, "vibe", "word", "occurrences", "is_specific") == [
+        ("peaceful", "hushed", 12, True),
+        ("playful", "zany", 12, True),
     ]
 
 
-def test_every_vibe_of_the_sample_gains_its_unlisted_mood_words_and_no_others(spark, sample_dir):
-    found = rows(vocabulary.vibe_keyword_expansion(spark, sample_dir), "vibe", "word")
-    assert found == [(vibe, word) for vibe in sorted(VIBES) for word in ("airy", "busy", "formal")]
+def test_mood_words_that_fit_every_vibe_are_marked_as_unspecific(spark, sample_dir):
+    found = rows(vocabulary.vibe_keyword_expansion(spark, sample_dir), "word", "is_specific")
+    assert set(found) == {("airy", False), ("busy", False), ("formal", False)}
