@@ -6,6 +6,8 @@ is sent to it can be combined before the shuffle.
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,14 @@ class Adjacency:
         """The adjacency of `simple_edges`, each of which leads both ways."""
         return cls(both_ways(edges.rows), 2 * edges.size, per_row)
 
+    def of_nodes(self, nodes: DataFrame, node_count: int) -> Adjacency:
+        """Only the lists of these nodes, stored anew. They still name all their neighbours."""
+        wanted = broadcast_if_few(nodes.select("node"), node_count)
+        stored = WorkingTable(skew_join(self.lists, wanted, "node", "left_semi"), "adjacency")
+        fewer = copy(self)
+        fewer.lists, fewer.size = stored.rows, stored.size
+        return fewer
+
     def degrees(self) -> DataFrame:
         """The `degree` of each `node` that has an arc."""
         return self.lists.groupBy("node").agg(F.sum(F.size("neighbours")).alias("degree"))

@@ -6,8 +6,11 @@ and a lost executor costs only the work since the last write.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from itertools import count, pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from highstreet.workspace import WorkingTable, materialize
 
 _MERGE_STEPS_PER_DRAW = 3
 _RANK_STEPS_PER_WRITE = 5
+# Nodes with fewer than this many times k neighbours are those through which peeling runs on.
+_FRAGILE_FACTOR = 4
+_ARCS_PER_BLOCK = 500_000
 
 
 def connected_components(edges: WorkingTable) -> DataFrame:
@@ -86,19 +92,35 @@ def page_rank(nodes: WorkingTable, adjacency: Adjacency, damping: float, steps:
     return nodes.rows.join(ranks, "node", "left").fillna({"degree": 0, "rank": base})
 
 
-def k_core(adjacency: Adjacency, k: int) -> DataFrame:
-    """The largest set of nodes in which each has at least `k` neighbours, found by peeling."""
-    weak = F.col("degree") < k
-    state = WorkingTable(adjacency.degrees(), "core", weak=F.count_if(weak))
+def k_core(adjacency: Adjacency, k: int, arcs_per_block: int = _ARCS_PER_BLOCK) -> DataFrame:
+    """The largest set of nodes in which each has at least `k` neighbours, found by peeling.
+
+    Between two shuffles, blocks of the nodes with few neighbours are each peeled as far as their
+    own links allow, so a cascade costs a step only where it crosses into another block. The lists
+    of nodes that have left are dropped whenever half of them have.
+    """
+    weak, fragile = F.col("degree") < k, F.col("degree") < _FRAGILE_FACTOR * k
+    state = WorkingTable(
+        adjacency.degrees().withColumn("arcs", F.col("degree")),
+        "core",
+        weak=F.count_if(weak),
+        fragile_arcs=F.sum(F.when(fragile, F.col("arcs"))),
+    )
+    listed = state.size
     while state.metrics["weak"]:
-        leaving = state.rows.where(weak).withColumns({"degree": F.lit(-1), "stays": F.lit(False)})
-        staying = state.rows.where(~weak).withColumn("stays", F.lit(True))
+        if 2 * state.size <= listed:
+            adjacency, listed = adjacency.of_nodes(state.rows, state.size), state.size
+        blocks = math.ceil(state.metrics["fragile_arcs"] / arcs_per_block)
+        lists = adjacency.lists.where("NOT is_hub").join(state.rows.where(fragile), "node")
+        falling = _peeled_in_blocks(lists, k, blocks).union(state.rows.where(weak).select("node"))
+        leaving = WorkingTable(falling.distinct(), "leaving")
+        losses = adjacency.send(leaving.rows.withColumn("degree", F.lit(-1)), leaving.size)
         state.replace(
-            staying.unionByName(adjacency.send(leaving, state.metrics["weak"]))
+            state.rows.join(leaving.rows, "node", "left_anti")
+            .unionByName(losses, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.sum("degree").alias("degree"), F.bool_or("stays").alias("stays"))
-            .where("stays")
-            .drop("stays")
+            .agg(F.sum("degree").alias("degree"), F.max("arcs").alias("arcs"))
+            .where("arcs IS NOT NULL")
         )
     return state.rows.select("node")
 
@@ -132,7 +154,7 @@ def nearest_seeds(adjacency: Adjacency, seeds: DataFrame, plain_steps: int = 12)
     return state.rows.drop("improved")
 
 
-def communities(adjacency: Adjacency, tolerance: float = 0.02, max_steps: int = 30) -> DataFrame:
+def communities(adjacency: Adjacency, tolerance: float = 0.02, max_steps: int = 200) -> DataFrame:
     """Give each linked `node` the `label` of a closely knit group.
 
     This is label propagation guided by modularity (Barber and Clark, 2009): a node joins the
@@ -140,7 +162,7 @@ def communities(adjacency: Adjacency, tolerance: float = 0.02, max_steps: int =
     keeps a hub from swallowing everything. Gains are rounded up to whole links and ties broken the
     same way everywhere, so that neighbours agree quickly. A changing fifth of the nodes sits out
     each step, or two neighbours could swap groups for ever. It ends when no more than the share
-    `tolerance` of nodes wants to move.
+    `tolerance` of nodes wants to move, and raises if that has not happened after `max_steps`.
     """
     state = WorkingTable(
         adjacency.degrees().withColumns({"label": F.col("node"), "restless": F.lit(True)}),
@@ -148,9 +170,11 @@ def communities(adjacency: Adjacency, tolerance: float = 0.02, max_steps: int =
         link_ends=F.sum("degree"),
         restless=F.count_if("restless"),
     )
-    for step in range(max_steps):
+    for step in count():
         if state.metrics["restless"] <= tolerance * state.size:
             break
+        if step == max_steps:
+            raise RuntimeError(f"The communities have not settled after {max_steps} steps.")
         wishes = _best_groups(adjacency, state.rows.drop("restless"), state.metrics["link_ends"])
         sits_out = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(5)) == 0
         state.replace(
@@ -164,6 +188,29 @@ def communities(adjacency: Adjacency, tolerance: float = 0.02, max_steps: int =
     return state.rows.select("node", "label")
 
 
+def _peeled_in_blocks(lists: DataFrame, k: int, blocks: int) -> DataFrame:
+    """The nodes that leave even if all outside their block stay.
+
+    A node's block follows the lowest hash around it, which its neighbours tend to share.
+    """
+
+    def peel(block: pa.Table) -> pa.Table:
+        nodes = block["node"].to_pylist()
+        neighbours = dict(zip(nodes, block["neighbours"].to_pylist()))
+        degrees = defaultdict(lambda: math.inf, zip(nodes, block["degree"].to_pylist()))
+        leaving = [node for node in nodes if degrees[node] < k]
+        for node in leaving:
+            for neighbour in neighbours[node]:
+                degrees[neighbour] -= 1
+                if degrees[neighbour] == k - 1:
+                    leaving.append(neighbour)
+        return pa.table({"node": pa.array(leaving, pa.int64())})
+
+    around = F.transform(F.array_append("neighbours", F.col("node")), lambda node: F.xxhash64(node))
+    in_blocks = lists.withColumn("block", F.pmod(F.array_min(around), F.lit(blocks)))
+    return in_blocks.groupBy("block").applyInArrow(peel, "node long")
+
+
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame, most_labels: int) -> DataFrame:
     """Replace each node in `column` by its `label`, if it has one."""
     lookup = broadcast_if_few(labels.select("node", "label").toDF(column, "new"), most_labels)
