@@ -11,7 +11,7 @@ Probes have a `point` and sites a `site_point`; their other columns must have di
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -30,14 +30,30 @@ _SMALLEST_SIDE_M = 0.001
 class Surroundings:
     """What lies within the radius of each probe. Every such site is reported exactly once.
 
-    `pairs` has the columns of a probe and a site, and their `distance_m`. `covered` has the columns
-    of a probe and a `cell` whose sites are all in range, and is None if nothing is crowded.
-    `members` has the sites of every `cell`.
+    `opened` has the columns of a probe and a `cell` whose sites it must be compared with. `covered`
+    has those of a probe and a `cell` whose sites are all in range, and is None if nothing is
+    crowded. `members` has the sites of every `cell`.
     """
 
-    pairs: DataFrame
+    opened: DataFrame
     covered: DataFrame | None
     members: DataFrame
+    radius_m: float
+
+    def pairs(self, keys: Sequence[str] = ()) -> DataFrame:
+        """Probes with the sites in range in their opened cells that have equal `keys`."""
+        return (
+            skew_join(self.opened, self.members, [*keys, "cell"])
+            .withColumn("distance_m", geo.distance_m(F.col("point"), F.col("site_point")))
+            .where(F.col("distance_m") <= self.radius_m)
+            .drop("cell")
+        )
+
+    def pairs_by_item(self, items: str, site_items: str) -> DataFrame:
+        """`pairs`, once for each `item` that two array columns share. No others are formed."""
+        opened = self.opened.withColumn("item", F.explode(items))
+        members = self.members.withColumn("item", F.explode(site_items))
+        return replace(self, opened=opened, members=members).pairs(["item"])
 
 
 def surroundings(
@@ -58,7 +74,7 @@ def nearest_candidates(
 
     Two, because the nearest may be the probe itself.
     """
-    return _search(probes, sites, keys, radius_m, crowded_sites, nearest_only=True).pairs
+    return _search(probes, sites, keys, radius_m, crowded_sites, nearest_only=True).pairs(keys)
 
 
 def _search(
@@ -105,13 +121,7 @@ def _search(
         return reduce(DataFrame.unionByName, levels).select(*probes.columns, "cell")
 
     members = reduce(DataFrame.unionByName, all_members)
-    pairs = (
-        skew_join(together(opened), members, [*keys, "cell"])
-        .withColumn("distance_m", geo.distance_m(F.col("point"), F.col("site_point")))
-        .where(F.col("distance_m") <= radius_m)
-        .drop("cell")
-    )
-    return Surroundings(pairs, together(covered) if covered else None, members)
+    return Surroundings(together(opened), together(covered) if covered else None, members, radius_m)
 
 
 def _boxes(members: DataFrame, keys: Sequence[str]) -> DataFrame:

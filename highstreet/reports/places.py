@@ -97,10 +97,11 @@ def nearby_competitors(
 
     found = proximity.surroundings(probes, rivals, radius_m, crowded_sites)
     someone_else = (F.col("spot") != F.col("site_spot")) | (F.col("weight") > 1)
+    first_shared = F.array_min(F.array_intersect("categories", "site_categories"))
     tallies = [
-        found.pairs.where(F.arrays_overlap("categories", "site_categories")).select(
-            "spot", "weight", F.when(someone_else, F.col("distance_m")).alias("distance_m")
-        )
+        found.pairs_by_item("categories", "site_categories")
+        .where(F.col("item") == first_shared)
+        .select("spot", "weight", F.when(someone_else, F.col("distance_m")).alias("distance_m"))
     ]
     if found.covered is not None:
         tallies.append(_rivals_in_covered_cells(found))
@@ -138,7 +139,7 @@ def business_districts(
     probes = materialize(places.select("node", "point").distinct(), "points")
     sites = probes.toDF("neighbour", "site_point")
     found = proximity.surroundings(probes, sites, radius_m, crowded_sites)
-    links = found.pairs.select("node", "neighbour")
+    links = found.pairs().select("node", "neighbour")
     if found.covered is not None:
         links = links.unionByName(_links_through_covered_cells(found))
 

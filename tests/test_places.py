@@ -1,12 +1,15 @@
 """The reports on positions, where crowds make them divide their grid."""
 
 import random
+import re
 
 import pytest
 
+from highstreet.functions import geo
+from highstreet.operators import proximity
 from highstreet.operators.overlaps import overlapping_weight
 from highstreet.reports import places
-from tests.support.comparing import assert_meets_spec, rows
+from tests.support.comparing import assert_meets_spec, plan_of, rows
 from tests.support.tables import frame, listing
 
 METRE = 1 / 111_194.9266
@@ -34,6 +37,16 @@ def test_crowded_cells_give_the_same_as_comparing_all(spark, crowded_dir, report
     assert_meets_spec(report, spark, crowded_dir, crowded_sites=20)
 
 
+def test_neighbours_without_a_shared_category_are_never_paired(spark):
+    listed = [("a", ["X", "Y"], 0, 0), ("b", ["Y"], 0, METRE), ("c", ["Z"], METRE, 0)]
+    spots = frame(spark, "id string, kinds array<string>, latitude double, longitude double", listed)
+    probes = spots.select("id", "kinds", geo.point().alias("point"))
+    found = proximity.surroundings(probes, probes.toDF("site", "site_kinds", "site_point"), 500)
+    pairs = found.pairs_by_item("kinds", "site_kinds")
+    assert rows(pairs.where("id <> site"), "id", "site", "item") == [("a", "b", "Y"), ("b", "a", "Y")]
+    assert re.search(r"Left keys .*item#.*cell#", plan_of(pairs))
+
+
 def test_overlapping_weight_is_exact_for_small_and_large_sets(spark):
     chance = random.Random(6)
     sets = {(at % 2, *chance.sample("ABCDEFGHIJKL", chance.randint(1, 5))) for at in range(80)}
