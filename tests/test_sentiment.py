@@ -15,6 +15,25 @@ from tests.support.comparing import rows
 from tests.support.tables import frame, tip
 
 
+HAND_LABELLED = {
+    1: """Super!|The patio is pretty|loving it|Never disappoints|Not bad at all|I really like it
+        |The kids enjoyed every minute|She recommends the soup|We couldn't be happier|This place <3
+        |Not only tasty but cheap|I can't recommend them enough|No complaints|No wait, great pizza
+        |The view impresses everyone|Never had a bad meal here|Friendliest barista in town
+        |Pretty good for the price|They exceeded it all, brilliantly|I appreciated the help
+        |It wasn't cheap but it was wonderful|Staff are super and the beer is too""",
+    -1: """not really very good|I don't think it was good|It sucks|I didn't like the sauce
+        |We wouldn't call the staff friendly|The bathroom stinks|They overcharged us again
+        |Nothing here is fresh|Pretty awful|super slow|Hardly worth the drive|Couldn't be worse
+        |The noise ruins it|Not tasty or fresh|I can't say I enjoyed it|He kept ignoring us
+        |The fish doesn't taste very fresh|Would not recommend|Regretting this one|cold fries :(
+        |It was never particularly clean|The pump failed twice""",
+    0: """wait was <3 minutes|It looks like a bank|Open until nine|The room is pretty small
+        |I don't think they deliver|Parking is behind the building|Tickets <3.50 on Mondays
+        |We watched the Super Bowl|Not on Sundays|Ask for the set menu""",
+}
+
+
 def polarities(spark, sentiment, texts):
     scored = with_sentiment(frame(spark, "text string", zip(texts)), sentiment)
     return rows(scored, "text", "polarity")
@@ -77,6 +96,23 @@ def test_english_heeds_modifiers_negation_and_emoticons(spark, tables):
     assert dict(rows(scored, "text", "polarity")) == pytest.approx(expected)
 
 
+def test_english_gives_varied_sentences_their_class(spark, tables):
+    expected = {
+        sentence.strip(): label
+        for label, sentences in HAND_LABELLED.items()
+        for sentence in sentences.split("|")
+    }
+    scored = tip_sentiment_full_english(spark, tables(tips=map(tip, expected)))
+    assert len(expected) >= 50
+    assert dict(rows(scored, "text", "sentiment_score")) == expected
+
+
+def test_regular_verbs_bring_their_forms():
+    known = opinion_words()
+    assert known["satisfies"] == known["satisfied"] == known["satisfy"]
+    assert known["cherishes"] == known["cherishing"] == known["cherish"]
+
+
 def test_regular_adjectives_bring_their_forms():
     known = opinion_words()
     assert known["happier"] == known["happiest"] == known["happily"] == known["happy"]
