@@ -195,12 +195,15 @@ def business_review_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def business_rating_shifts(spark: SparkSession, data_dir: str, min_reviews: int = 10) -> DataFrame:
+def business_rating_shifts(
+    spark: SparkSession, data_dir: str, min_reviews: int = 10, min_strength: float = 4
+) -> DataFrame:
     """The month from which each business's rating differs most clearly from what it was before.
 
     An all-time mean hides a new owner or a decline. `strength` is the change in stars, weighted by
     the evidence on both sides, each of which must have `min_reviews`. Stars scatter by a little
-    over one, so a strength beyond about ±4 is unlikely to be chance.
+    over one, so a strength beyond about ±4 is unlikely to be chance. Every business has a clearest
+    month, so heed only the shifts that reach `min_strength` and are marked `is_significant`.
     """
     month = F.trunc(leading_day("date"), "month")
     reviews = read_table(spark, data_dir, "reviews").withColumn("month_start", month)
@@ -224,7 +227,8 @@ def business_rating_shifts(spark: SparkSession, data_dir: str, min_reviews: int
         .withColumn("strength", (F.col("rating_since") - F.col("rating_before")) / uncertainty)
     )
     clearest = top_per_group(splits, ["business_id"], [F.abs("strength").desc(), "month_start"], 1)
-    return clearest.select("business_id", "month_start", *measures, "strength")
+    significant = (F.abs("strength") >= min_strength).alias("is_significant")
+    return clearest.select("business_id", "month_start", *measures, "strength", significant)
 
 
 def business_rating_history(spark: SparkSession, data_dir: str, recent_days: int = 90) -> DataFrame:

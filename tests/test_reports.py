@@ -33,7 +33,13 @@ def test_a_rating_shift_is_dated_to_its_month(spark, tables):
     reviews = [review(str(at), date=after(10 * at), stars=5 if at < 13 else 2) for at in range(40)]
     (found,) = rows(opinions.business_rating_shifts(spark, tables(reviews=reviews)))
     assert found[:6] == ("b", date(2020, 10, 1), 13, 5.0, 27, 2.0)
-    assert found[6] < -4
+    assert found[6] < -4 and found[7]
+
+
+def test_the_clearest_month_of_steady_ratings_is_not_significant(spark, tables):
+    reviews = [review(str(at), date=after(10 * at), stars=3 + at % 2) for at in range(40)]
+    found = opinions.business_rating_shifts(spark, tables(reviews=reviews))
+    assert rows(found, "is_significant") == [(False,)]
 
 
 def test_only_the_latest_opinion_of_each_person_counts(spark, tables):
