@@ -24,17 +24,18 @@ from pyspark.sql import functions as F
 
 from highstreet.llm import suffix_sorting
 from highstreet.llm.buffers import flatten, merge_spans, owners, portions, ranges, text_portions
-from highstreet.llm.columns import keyed
+from highstreet.llm.columns import or_empty
 from highstreet.llm.workers import PORTION_BYTES, Batches, map_batches, text_function
 from highstreet.operators.skew import skew_join
 from highstreet.session import default_settings
 from highstreet.workspace import WorkingTable, materialize
 
-# A piece is the `data` of the row `row_key` from byte `start` on. The first pass takes whole texts.
-_PIECE = ["row_key", "start"]
-_RUNS = "row_key binary, start long, offset long, length long, anchor long, places long"
-_FETCHED = "row_key binary, start long, data binary, anchor long, shards long"
-_SORTED = "row_key binary, start long, end long, data binary"
+# A piece is the `data` of the text `digest` from byte `start` on. The first pass takes whole texts.
+_PLACE = ["digest", "start"]
+_DIGEST_BYTES = 16
+_RUNS = "piece binary, offset long, length long, anchor long, places long"
+_FETCHED = "digest binary, start long, data binary, anchor long, shards long"
+_SORTED = "digest binary, start long, end long, data binary"
 _CUT = "spans array<struct<start: long, end: long>>, kept binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 # Each step's result is in the shared folder, so its shuffle files need not wait for the collector.
@@ -61,14 +62,16 @@ def remove_repeated_passages(
     """
     if min(window, anchor_bytes) < 1 or bucket_bytes < 2 * window:
         raise ValueError("Windows and anchors need a byte, and a bucket must hold two windows")
-    rows = keyed(documents, id_column, text_column).withColumn("data", F.col("text").cast("binary"))
-    texts = rows.select("row_key", F.lit(0).cast("long").alias("start"), "data")
+    data = or_empty(text_column).cast("binary")
+    digest = F.substring(F.unhex(F.sha2(data, 256)), 1, _DIGEST_BYTES)
+    rows = documents.select(id_column, digest, data).toDF("doc_id", "digest", "data")
+    texts = rows.select("digest", F.lit(0).cast("long").alias("start"), "data")
     with default_settings(documents.sparkSession, _RELEASE_SHUFFLES):
         repeats = _repeats(texts, window, anchor_bytes, bucket_bytes)
-    found = repeats.groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    found = repeats.groupBy("digest").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     cut = text_function(_cut_out, _CUT)(F.when(F.isnotnull("found"), F.col("data")), "found")
     return (
-        skew_join(rows.drop("text"), found, "row_key", "left")
+        skew_join(rows, found, "digest", "left")
         .withColumn("cut", cut)
         .select(
             "doc_id",
@@ -80,11 +83,12 @@ def remove_repeated_passages(
 
 
 def _repeats(pieces: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int) -> DataFrame:
-    """Spans (`row_key`, `start`, `end`) that together cover exactly the repeated windows."""
+    """Spans (`digest`, `start`, `end`) that together cover exactly the repeated windows."""
     slack, spans = max(window - anchor_bytes, 0), []
     for seed in count():
+        pieces = pieces.withColumn("piece", F.concat("digest", F.hex("start").cast("binary")))
         cut = partial(_list_runs, window=window, anchor_bytes=window - slack, seed=seed)
-        runs = materialize(map_batches(pieces, cut, _RUNS), "runs")
+        runs = materialize(map_batches(pieces.select("piece", "data"), cut, _RUNS), "runs")
         buckets = _shared_buckets(pieces, runs, bucket_bytes)
         sort = partial(_sort_buckets, window=window, block_bytes=bucket_bytes)
         result = WorkingTable(map_batches(buckets, sort, _SORTED), "repeats", open=F.count("data"))
@@ -102,24 +106,26 @@ def _shared_buckets(pieces: DataFrame, runs: DataFrame, bucket_bytes: int) -> Da
         .where("places > 1")
         .select("anchor", F.ceil(F.col("bytes") / bucket_bytes).alias("shards"))
     )
-    wanted = (
+    wanted = materialize(
         skew_join(runs, shared, "anchor")
-        .groupBy(*_PIECE)
-        .agg(F.collect_set(F.struct("offset", "length", "anchor", "shards")).alias("runs"))
+        .groupBy("piece")
+        .agg(F.collect_set(F.struct("offset", "length", "anchor", "shards")).alias("runs")),
+        "wanted-runs",
     )
-    # Two copies of a repeated row show as much as any number of them.
-    distinct = pieces.groupBy(*_PIECE).agg(
-        F.any_value("data").alias("data"), F.least(F.count("*"), F.lit(2)).alias("copies")
+    # Two copies of a text show as much as any number of them.
+    distinct = pieces.groupBy("piece").agg(
+        *(F.any_value(name).alias(name) for name in [*_PLACE, "data"]),
+        F.least(F.count("*"), F.lit(2)).alias("copies"),
     )
-    requests = distinct.join(wanted, _PIECE).withColumn(
+    requests = distinct.join(wanted, "piece").withColumn(
         "runs", F.flatten(F.array_repeat("runs", F.col("copies").cast("int")))
     )
     return (
         map_batches(requests, _fetch_runs, _FETCHED)
-        .withColumn("shard", F.pmod(F.xxhash64(*_PIECE), "shards"))
+        .withColumn("shard", F.pmod(F.xxhash64(*_PLACE), "shards"))
         .repartition("anchor", "shard")
         .groupBy("anchor", "shard", (F.col("shards") > 1).alias("is_shard"))
-        .agg(F.collect_list(F.struct(*_PIECE, "data")).alias("runs"))
+        .agg(F.collect_list(F.struct(*_PLACE, "data")).alias("runs"))
         .select("is_shard", "runs")
     )
 
@@ -130,10 +136,14 @@ def _list_runs(batches: Batches, window: int, anchor_bytes: int, seed: int) -> B
             pieces = batch[part]
             data, offsets = flatten(pieces["data"])
             runs = suffix_sorting.anchored_runs(data, offsets, window, anchor_bytes, seed)
-            owner = pieces.select(_PIECE).take(runs.texts)
-            described = [runs.starts - offsets[runs.texts], runs.lengths, runs.anchors, runs.places]
-            names = [*_PIECE, "offset", "length", "anchor", "places"]
-            yield pa.record_batch([*owner.columns, *described], names)
+            fields = {
+                "piece": pieces["piece"].take(runs.texts),
+                "offset": runs.starts - offsets[runs.texts],
+                "length": runs.lengths,
+                "anchor": runs.anchors,
+                "places": runs.places,
+            }
+            yield pa.record_batch(fields)
 
 
 def _fetch_runs(batches: Batches) -> Batches:
@@ -141,11 +151,11 @@ def _fetch_runs(batches: Batches) -> Batches:
         data, offsets = flatten(batch["data"])
         all_runs, pieces = batch["runs"].flatten(), batch["runs"].value_parent_indices().to_numpy()
         for part in portions(all_runs.field("length").to_numpy(), PORTION_BYTES):
-            piece = pieces[part]
-            offset, length, anchor, shards = (field.to_numpy() for field in all_runs[part].flatten())
+            piece, runs = pieces[part], all_runs[part]
+            offset, length, anchor, shards = (field.to_numpy() for field in runs.flatten())
             first = offsets[piece] + offset
             fields = {
-                "row_key": batch["row_key"].take(piece),
+                "digest": batch["digest"].take(piece),
                 "start": batch["start"].to_numpy()[piece] + offset,
                 "data": _slices(data, first, first + length),
                 "anchor": anchor,
@@ -177,8 +187,8 @@ def _sort_block(buckets: pa.RecordBatch, window: int) -> Batches:
         starts, ends = edges[::2] - run, edges[1::2] - run + window - 1
         shift = runs.field("start").to_numpy()[run] - offsets[run]
         content = _slices(data, starts, ends) if with_data else pa.nulls(len(run), pa.binary())
-        columns = [runs.field("row_key").take(run), starts + shift, ends + shift, content]
-        return pa.record_batch(columns, [*_PIECE, "end", "data"])
+        columns = [runs.field("digest").take(run), starts + shift, ends + shift, content]
+        return pa.record_batch(columns, [*_PLACE, "end", "data"])
 
     def marks(chosen: np.ndarray, but: np.ndarray | None = None) -> np.ndarray:
         marked = np.zeros(len(data), bool)
