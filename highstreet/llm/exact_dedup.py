@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from highstreet.llm.columns import keyed
 from highstreet.llm.workers import text_function
-from highstreet.operators.skew import shard, skew_join
+from highstreet.operators.skew import broadcast_if_few, shard, skew_join
 from highstreet.workspace import WorkingTable, materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -108,7 +108,8 @@ def _confirmed_copies(fingerprints: DataFrame, texts: DataFrame, chunk_bytes: in
     any, get a model from among themselves in a further pass.
     """
     claims = _claims(fingerprints)
-    candidates = texts.dropDuplicates(["row_key"]).join(claims.rows, "row_key", "left_semi")
+    claimants = broadcast_if_few(claims.rows.select("row_key"), claims.size)
+    candidates = texts.dropDuplicates(["row_key"]).join(claimants, "row_key", "left_semi")
     chunks = materialize(_chunks(candidates, "row_key", "text", chunk_bytes, WHITE_SPACE), "chunks")
     confirmed = []
     while True:
