@@ -74,9 +74,7 @@ def commit_manifest(listing: DataFrame, location: str) -> DataFrame:
     spark = listing.sparkSession
     temporary = files.child(location, f"_{_MANIFEST}.{uuid.uuid4().hex}.tmp")
     listing.hint("rebalance").write.parquet(temporary)
-    file_system, path = files.resolve(spark, temporary)
-    if not file_system.rename(path, files.resolve(spark, files.child(location, _MANIFEST))[1]):
-        raise OSError(f"Could not commit the manifest of {location}")
+    files.rename(spark, temporary, files.child(location, _MANIFEST))
     return read_manifest(spark, location)
 
 
