@@ -1,6 +1,6 @@
 """Exact duplicates by composable polynomial fingerprints, confirmed chunk by chunk.
 
-The hash of bytes s is ``sum(s[i] * B**i) mod P``, so that of a concatenation follows from its parts:
+The hash of bytes s is ``sum(s[i] * B**i) mod P``, so hashes of parts combine into the whole:
 ``H(a + b) = H(a) + B**len(a) * H(b)``. The chunks of a huge text are therefore hashed by different
 tasks, and two texts agree even if white space puts their chunk borders in different places.
 """

@@ -151,7 +151,7 @@ def identify_languages(
 
 
 def is_identified(min_score: float = 0.65, max_bits_per_byte: float = 8.0) -> Column:
-    """Whether a row of `identify_languages` has a clear winner that codes it no worse than bytes."""
+    """Whether a judged row has a clear winner, which codes it no worse than plain bytes."""
     return (F.col("score") >= min_score) & F.coalesce(
         F.col("bits_per_byte") <= max_bits_per_byte, F.lit(False)
     )

@@ -1,7 +1,7 @@
 """Packing documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
 Pieces of one length are interchangeable, so the plan is made from the corpus-wide number of pieces
-of each length: at most `capacity` numbers, whatever the size of the corpus. It is a list of recipes,
+of each length: at most `capacity` numbers, however large the corpus. It is a list of recipes,
 each used for many sequences. Spark then numbers the pieces, and each number has its place.
 """
 

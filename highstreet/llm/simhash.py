@@ -144,7 +144,7 @@ def _hamming_balls(segments: int, radius: int) -> Column:
 
 
 def _divided(entries: DataFrame, parts: int) -> DataFrame:
-    """Deal the free bits into `parts`. A near pair agrees on a whole part, and meets again there."""
+    """Deal the free bits into `parts`. A near pair agrees on one of them, and meets there."""
     free_bits = F.expr(f"filter(sequence(0, {_BITS - 1}), bit -> bit_get(free, bit) = 1)")
 
     def part(number: int) -> Column:

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from highstreet.llm.tokenizing import tokenizer_file
+from tests.llm.corpus import in_order
 
 SECRET_KINDS = {
     "assign": (
@@ -48,7 +49,8 @@ def secrets(text: str | None) -> tuple:
         if len(match[group]) >= least
     ]
     counts = Counter(position for _, position, _ in found)
-    return *(counts[position] for position in range(3)), sha256(",".join(f[2] for f in sorted(found)))
+    spans = ",".join(span for *_, span in sorted(found))
+    return *(counts[position] for position in range(len(SECRET_KINDS))), sha256(spans)
 
 
 def simhash(text: str | None) -> int:
@@ -86,7 +88,7 @@ def near_duplicates(documents: Sequence[tuple]) -> list[tuple]:
 def archive_records(pages: Sequence[tuple]) -> list[tuple]:
     """Each id, payload size and digest, record type and the id referred to."""
     records, responses = [], {}
-    for page_id, _, html in sorted(pages, key=lambda p: (p[0] is not None, p[0] or 0), reverse=True):
+    for page_id, _, html in reversed(in_order(pages)):
         payload = (html or "").encode()
         kind = ("revisit", responses[payload]) if payload in responses else ("response", None)
         responses.setdefault(payload, page_id)

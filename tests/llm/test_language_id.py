@@ -47,7 +47,8 @@ def test_code_lengths_equal_the_textbook_coder(spark, monkeypatch, order):
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
     labels = queries.read_corpus_table(spark, sample_dir).select("doc_id", "lang")
-    held_out = queries.predicted_languages(spark, sample_dir).where("held_out").join(labels, "doc_id")
+    predicted = queries.predicted_languages(spark, sample_dir)
+    held_out = predicted.where("held_out").join(labels, "doc_id")
     assert held_out.agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] >= 0.98
 
 
@@ -57,7 +58,7 @@ def test_odd_rows_get_a_learned_language_or_none(spark, corpus):
     by_id = {row.doc_id: row for row in found}
 
     assert len(found) == len(documents) and all(0 <= row.score <= 1 for row in found)
-    assert {i for i, row in by_id.items() if row.lang_pred == "und"} == {-7, 100, 101, 102, 103, 106}
+    assert {i for i in by_id if by_id[i].lang_pred == "und"} == {-7, 100, 101, 102, 103, 106}
     assert all(by_id[d.doc_id].lang_pred == d.lang for d in documents[:30])
     assert by_id[None].held_out and by_id[205].lang_pred == "en"
 

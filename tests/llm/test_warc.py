@@ -92,7 +92,8 @@ def test_damaged_unfinished_and_occupied_folders_are_refused(spark, tmp_path):
 
     # The damage is made up for the test.
     [(name, content)] = archives(tmp_path).items()
-    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(content).replace(b"sound", b"wrong")))
+    damaged = gzip.decompress(content).replace(b"sound", b"wrong")
+    (tmp_path / name).write_bytes(gzip.compress(damaged))
     with pytest.raises(Exception, match="Wrong WARC-Block-Digest"):
         read_warc(spark, str(tmp_path)).collect()
 
