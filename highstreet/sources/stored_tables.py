@@ -35,7 +35,7 @@ def append_once(rows: DataFrame, path: str, batch: int) -> None:
 
 
 class _Layer(NamedTuple):
-    """The folder of what one batch wrote for one part. A snapshot sorts after its batch's changes."""
+    """What one batch wrote for one part. A snapshot sorts after its batch's changes."""
 
     batch: int
     is_snapshot: bool

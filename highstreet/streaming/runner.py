@@ -162,8 +162,9 @@ def _none_of(stream: DataFrame) -> DataFrame:
 
 
 def _appended(shape: DataFrame, folder: str) -> DataFrame:
-    stored = shape.sparkSession.read.schema(shape.schema).parquet(result_folder(folder))
-    return stored.select(*shape.columns)
+    spark, result = shape.sparkSession, result_folder(folder)
+    written = [result] if files.exists(spark, result) else []
+    return spark.read.schema(shape.schema).parquet(*written).select(*shape.columns)
 
 
 def _drain(replayed: DataFrame) -> None:

@@ -98,7 +98,7 @@ def delivered(spark, folder, line_ids):
     ]
     batches = []
     feed = table(spark, "feed_lines", lines).coalesce(1)
-    merging.apply_deliveries(feed, str(folder), lambda batch: batches.append(rows(batch, "line_id")))
+    merging.apply_deliveries(feed, str(folder), lambda some: batches.append(rows(some, "line_id")))
     return batches
 
 

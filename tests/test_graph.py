@@ -83,14 +83,17 @@ def test_the_core_loses_nodes_that_leaned_on_weak_ones(adjacency):
     assert rows(graph.k_core(adjacency, 4)) == list(zip(range(7)))
 
 
-@pytest.mark.parametrize(("length", "arcs_per_block", "most_writes"), [(200, 10**5, 1), (24, 120, 3)])
+@pytest.mark.parametrize(
+    ("length", "arcs_per_block", "most_writes"), [(200, 10**5, 1), (24, 120, 3)]
+)
 def test_a_band_is_peeled_many_layers_at_a_time(
     spark, monkeypatch, length, arcs_per_block, most_writes
 ):
     band = [(one, other) for one, other in combinations(range(length), 2) if other - one <= 5]
     clique = range(1000, 1011)
     links = frame(spark, "node long, neighbour long", [*band, *combinations(clique, 2), (0, 1000)])
-    adjacency, writes, replace = Adjacency.undirected(simple_edges(links)), [], WorkingTable.replace
+    adjacency = Adjacency.undirected(simple_edges(links))
+    writes, replace = [], WorkingTable.replace
 
     def noting(table, new_rows):
         writes.append("degree" in new_rows.columns)

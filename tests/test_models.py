@@ -1,7 +1,7 @@
 """The learned reports: their accuracy on held-out data, and their shape on awkward tables."""
 
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import islice, product
 from string import ascii_lowercase
 
 import numpy as np
@@ -236,7 +236,7 @@ def test_themes_keep_very_common_words_among_over_ten_thousand_others(spark, tab
     subjects = ["pizza crust cheese oven", "brake engine tyre garage", "hotel room lobby pillow"]
     rare = ("q" + "".join(letters) for letters in product(ascii_lowercase, repeat=3))
     reviews = [
-        made.review(f"{subject} {at}", text=" ".join([subject] * 6 + [next(rare) for _ in range(9)]))
+        made.review(f"{subject} {at}", text=" ".join([*[subject] * 6, *islice(rare, 9)]))
         for subject, at in product(subjects, range(400))
     ]
     data_dir = tables(reviews=[*reviews, made.review("all verdict", text="It was good")])

@@ -39,11 +39,12 @@ def test_crowded_cells_give_the_same_as_comparing_all(spark, crowded_dir, report
 
 def test_neighbours_without_a_shared_category_are_never_paired(spark):
     listed = [("a", ["X", "Y"], 0, 0), ("b", ["Y"], 0, METRE), ("c", ["Z"], METRE, 0)]
-    spots = frame(spark, "id string, kinds array<string>, latitude double, longitude double", listed)
-    probes = spots.select("id", "kinds", geo.point().alias("point"))
+    columns = "id string, kinds array<string>, latitude double, longitude double"
+    probes = frame(spark, columns, listed).select("id", "kinds", geo.point().alias("point"))
     found = proximity.surroundings(probes, probes.toDF("site", "site_kinds", "site_point"), 500)
     pairs = found.pairs_by_item("kinds", "site_kinds")
-    assert rows(pairs.where("id <> site"), "id", "site", "item") == [("a", "b", "Y"), ("b", "a", "Y")]
+    strangers = pairs.where("id <> site")
+    assert rows(strangers, "id", "site", "item") == [("a", "b", "Y"), ("b", "a", "Y")]
     assert re.search(r"Left keys .*item#.*cell#", plan_of(pairs))
 
 

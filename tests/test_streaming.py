@@ -67,7 +67,8 @@ def test_a_long_word_list_scores_a_stream_as_it_does_a_table(spark, feed):
     job.deliver(sent[:2])
     job.crash()
     streamed = rows(job.deliver(sent[2:]), "text", "sentiment_score")
-    assert streamed == rows(label_texts(table(spark, "tips", sent), listed), "text", "sentiment_score")
+    at_once = label_texts(table(spark, "tips", sent), listed)
+    assert streamed == rows(at_once, "text", "sentiment_score")
     assert [score for _, score in streamed] == [-1, -1, 1, 0]
 
 
