@@ -15,6 +15,8 @@ from importlib.resources import files
 def spec_sql(report: Callable[..., object]) -> str | None:
     """The complete SQL statement for a report function, or None if it has none."""
     package = report.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{report.__name__}.sql"
     return with_definitions(statement.read_text("utf-8")) if statement.is_file() else None
 
