@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highstreet.functions.times import leading_day
 from highstreet.network.friendships import friend_network
 from highstreet.operators.adjacency import both_ways
-from highstreet.operators.ranking import numbered, shortlists, top_per_group, with_position
+from highstreet.operators.ranking import numbered
 from highstreet.operators.reviews import GOOD_STARS
 from highstreet.operators.rules import all_present
 from highstreet.operators.skew import skew_join, tiled_join
+from highstreet.operators.votes import best_liked_by_friends
 from highstreet.reports import inputs
-from highstreet.sources import sinks
 from highstreet.sources.readers import read_table
-from highstreet.workspace import WorkingTable, materialize
-
-# A panel has at most this many members, whose numbers of likes differ by at most this factor.
-_PANEL_SIZE, _PANEL_SPREAD = 16, 16
+from highstreet.workspace import materialize
 
 
 def friend_led_reviews(spark: SparkSession, data_dir: str, within_days: int = 90) -> DataFrame:
@@ -73,11 +70,8 @@ def friend_based_suggestions(
 ) -> DataFrame:
     """For each user, the established businesses that most friends liked and they have not reviewed.
 
-    Passing on the likes of a user with more than `prolific` would multiply them by that user's
-    friends. So a user's most prolific friends form a panel, whose votes are counted once for all
-    who share it. The user gets only the head of the panel's list, long enough to fill the top even
-    if they have reviewed part of it, and its votes on other candidates are looked up. Whatever is
-    left out ranks below all of that head, so the result is exact.
+    The likes of a user with more than `prolific` are not copied to each of their friends. That
+    number changes only the plan.
     """
     network = friend_network(read_table(spark, data_dir, "user_profiles"))
     by_popularity = (
@@ -86,69 +80,33 @@ def friend_based_suggestions(
         .agg(F.max("popularity_score").alias("popularity"))
         .orderBy(F.desc("popularity"), "business_id")
     )
-    businesses = numbered(by_popularity.drop("popularity"), "business").rows
+    businesses = numbered(by_popularity.drop("popularity"), "item").rows
     opinions = (
         skew_join(read_table(spark, data_dir, "reviews"), businesses, "business_id")
-        .groupBy("user_id", "business")
+        .groupBy("user_id", "item")
         .agg((F.count_if(F.col("stars") >= GOOD_STARS) > 0).alias("liked"))
     )
     reviewed = materialize(network.by_node(opinions), "reviewed")
-    candidates = _liked_by_friends(both_ways(network.edges.rows), reviewed, top, prolific)
-    best = top_per_group(candidates, ["node"], [F.desc("votes"), "business"], top)
-    return skew_join(network.with_ids(best, "node", "user_id"), businesses, "business").select(
+    best = best_liked_by_friends(both_ways(network.edges.rows), reviewed, top, prolific)
+    return skew_join(network.with_ids(best, "node", "user_id"), businesses, "item").select(
         "user_id", "place", "business_id", F.col("votes").alias("liking_friends")
     )
 
 
-def _liked_by_friends(
-    friends: DataFrame, reviewed: DataFrame, top: int, prolific: int
+def people_you_may_know(
+    spark: SparkSession, data_dir: str, top: int = 5, min_mutual: int = 2, prolific: int = 100
 ) -> DataFrame:
-    """The `votes` of friends for each `node` and unreviewed `business` that may reach its top."""
-    likes = reviewed.where("liked").select(F.col("node").alias("neighbour"), "business")
-
-    def unreviewed(*offers: DataFrame) -> DataFrame:
-        return (
-            sinks.stack([*offers, reviewed])
-            .groupBy("node", "business")
-            .agg(F.count("neighbour").alias("votes"), F.count("liked").alias("own_reviews"))
-            .where(F.col("own_reviews") == 0)
-        )
-
-    panels = WorkingTable(_panels(friends, likes, prolific), "panels")
-    if not panels.size:
-        return unreviewed(skew_join(friends, likes, "neighbour"))
-
-    members = panels.rows.select("panel").distinct().withColumn("neighbour", F.explode("panel"))
-    panel_votes = with_position(
-        tiled_join(members, likes, "neighbour")
-        .groupBy("panel", "business")
-        .agg(F.count("*").alias("panel_votes")),
-        "panel",
-        [F.desc("panel_votes"), "business"],
-    )
-    requests = panels.rows.join(reviewed.groupBy("node").count(), "node", "left")
-    heads = shortlists(requests, panel_votes, "panel", F.zeroifnull("count") + top)
+    """For each user, the people with whom they share the most friends without being friends yet.
 
-    on_panel = F.array_contains("panel", F.col("neighbour")).eqNullSafe(True)
-    others = skew_join(friends, panels.rows, "node", "left").where(~on_panel).drop("panel")
-    candidates = unreviewed(tiled_join(others, likes, "neighbour"), heads)
-    candidates = skew_join(candidates, panels.rows, "node", "left")
-    candidates = skew_join(candidates, panel_votes, ["panel", "business"], "left")
-    return candidates.withColumn("votes", F.col("votes") + F.zeroifnull("panel_votes"))
-
-
-def _panels(friends: DataFrame, likes: DataFrame, prolific: int) -> DataFrame:
-    """The `panel` of each `node` that has prolific friends.
-
-    It takes only friends whose likes come near those of the most prolific one, so that counting a
-    panel that nobody else shares never costs much more than passing their likes on.
+    Every shared friend counts, but the friends of a user with more than `prolific` are never
+    paired with each other. That number changes only the plan.
     """
-    keen = likes.groupBy("neighbour").count().where(F.col("count") > prolific)
-    advisers = skew_join(friends, keen, "neighbour")
-    return (
-        top_per_group(advisers, ["node"], [F.desc("count"), "neighbour"], _PANEL_SIZE)
-        .withColumn("most", F.max("count").over(Window.partitionBy("node")))
-        .where(F.col("count") * _PANEL_SPREAD >= F.col("most"))
-        .groupBy("node")
-        .agg(F.array_sort(F.collect_list("neighbour")).alias("panel"))
+    network = friend_network(read_table(spark, data_dir, "user_profiles"))
+    friends = both_ways(network.edges.rows)
+    themselves = network.users.rows.select("node", "node", F.lit(False))
+    known = friends.withColumn("liked", F.lit(True)).union(themselves).toDF("node", "item", "liked")
+    best = best_liked_by_friends(friends, known, top, prolific, min_mutual)
+    named = network.with_ids(network.with_ids(best, "item", "suggested_user_id"), "node", "user_id")
+    return named.select(
+        "user_id", "place", "suggested_user_id", F.col("votes").alias("mutual_friends")
     )
