@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from highstreet.functions.text import words
 from highstreet.functions.vibes import VIBES, Taxonomy
 from highstreet.operators.rules import all_present
 from highstreet.operators.sentiment import Sentiment, label_texts
+from highstreet.operators.skew import spread
 
 # A review with at least this many stars recommends the business.
 GOOD_STARS = 4
@@ -27,6 +29,18 @@ def reviewed_pairs(reviews: DataFrame) -> DataFrame:
     return reviews.where(all_present(pair)).select(*pair).distinct()
 
 
+def business_words(reviews: DataFrame, tips: DataFrame) -> DataFrame:
+    """The `occurrences` of each `word` per `business_id`, in its reviews, each once, and tips."""
+    about = ["business_id", "text"]
+    single = each_once(spread(reviews.where(all_present(about))), *about).select(*about)
+    return (
+        single.union(spread(tips.where(all_present(about)).select(*about)))
+        .select("business_id", F.explode(words("text")).alias("word"))
+        .groupBy("business_id", "word")
+        .agg(F.count("*").alias("occurrences"))
+    )
+
+
 def opinionated(reviews: DataFrame) -> DataFrame:
     """The texts with a clear verdict: `label` 1 for four or five stars and 0 for one or two."""
     clear = reviews.where(F.col("stars").isin(1, 2, 4, 5) & F.col("text").isNotNull())
