@@ -114,15 +114,29 @@ def dumped_records(dump: DataFrame, entity: str) -> DataFrame:
     return records.drop("place").withColumn("line_id", F.lit(None).cast("long"))
 
 
+def typed_records(lines: DataFrame, entity: str, required_types: dict[str, str]) -> DataFrame:
+    """An entity's lines that have the required fields, typed; other misfitting fields are null."""
+    schema = schemas.BY_ENTITY[entity]
+    # Through a generator, the filters below cannot be pushed down to parse each line again.
+    parsed = F.struct(
+        json_fields("raw_line").alias("fields"), F.from_json("raw_line", schema).alias("record")
+    )
+    rows = lines.where(F.col("entity") == entity).select("*", F.inline(F.array(parsed)))
+    for name, json_type in required_types.items():
+        rows = rows.where(has_value(F.col("fields"), name, json_type))
+    columns = well_typed_columns(F.col("record"), F.col("fields"), schema)
+    return rows.select(*columns, "line_id", "received_at")
+
+
 def changed_records(lines: DataFrame, entity: str) -> DataFrame:
     """The records in the business or user lines that have a string id and a whole review count."""
     id_field = schemas.BY_ENTITY[entity].names[0]
-    return _records(lines, entity, {id_field: "string", "review_count": "integer"})
+    return typed_records(lines, entity, {id_field: "string", "review_count": "integer"})
 
 
 def checkin_lists(lines: DataFrame) -> DataFrame:
     """The lists in the check-in lines that have a string id and a string of times."""
-    return _records(lines, "checkin", {"business_id": "string", "date": "string"})
+    return typed_records(lines, "checkin", {"business_id": "string", "date": "string"})
 
 
 def apply_deliveries(lines: DataFrame, path: str, merge: Callable[[DataFrame], None]) -> None:
@@ -212,17 +226,3 @@ def _merge_records(
 
 def _feed(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines").where(F.col("entity") == entity)
-
-
-def _records(lines: DataFrame, entity: str, required_types: dict[str, str]) -> DataFrame:
-    """An entity's lines that have the required fields, typed; other misfitting fields are null."""
-    schema = schemas.BY_ENTITY[entity]
-    # Through a generator, the filters below cannot be pushed down to parse each line again.
-    parsed = F.struct(
-        json_fields("raw_line").alias("fields"), F.from_json("raw_line", schema).alias("record")
-    )
-    rows = lines.where(F.col("entity") == entity).select("*", F.inline(F.array(parsed)))
-    for name, json_type in required_types.items():
-        rows = rows.where(has_value(F.col("fields"), name, json_type))
-    columns = well_typed_columns(F.col("record"), F.col("fields"), schema)
-    return rows.select(*columns, "line_id", "received_at")
