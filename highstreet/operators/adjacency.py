@@ -17,11 +17,18 @@ from highstreet.workspace import WorkingTable
 NEIGHBOURS_PER_ROW = 4096
 
 
-def simple_edges(links: DataFrame) -> WorkingTable:
-    """Store links (`node`, `neighbour`) once each, from the lower node, and without loops."""
+def simple_edges(links: DataFrame, replacing: WorkingTable | None = None) -> WorkingTable:
+    """Store links (`node`, `neighbour`) once each, from the lower node, and without loops.
+
+    They go to a new table, or take the place of the rows of `replacing`.
+    """
     ends = ["node", "neighbour"]
     ordered = links.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-    return WorkingTable(ordered.where(F.col("node") < F.col("neighbour")).distinct(), "edges")
+    edges = ordered.where(F.col("node") < F.col("neighbour")).distinct()
+    if replacing is None:
+        return WorkingTable(edges, "edges")
+    replacing.replace(edges)
+    return replacing
 
 
 def both_ways(edges: DataFrame) -> DataFrame:

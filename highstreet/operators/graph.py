@@ -35,6 +35,7 @@ def connected_components(edges: WorkingTable) -> DataFrame:
     has won a low hash, absorb all its small neighbours at once.
     """
     merges: list[WorkingTable] = []
+    own_edges = None
     while edges.size:
         draw = F.lit(len(merges) // _MERGE_STEPS_PER_DRAW)
         own, drawn = F.xxhash64("node", draw), F.xxhash64("neighbour", draw)
@@ -43,7 +44,8 @@ def connected_components(edges: WorkingTable) -> DataFrame:
         merge = WorkingTable(_relabelled(pointers, "label", pointers, 2 * edges.size), "merges")
         merges.append(merge)
         contracted = _relabelled(edges.rows, "node", merge.rows, merge.size)
-        edges = simple_edges(_relabelled(contracted, "neighbour", merge.rows, merge.size))
+        contracted = _relabelled(contracted, "neighbour", merge.rows, merge.size)
+        edges = own_edges = simple_edges(contracted, replacing=own_edges)
     if not merges:
         return edges.rows.toDF("node", "label")
 
