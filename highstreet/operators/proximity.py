@@ -77,6 +77,26 @@ def nearest_candidates(
     return _search(probes, sites, keys, radius_m, crowded_sites, nearest_only=True).pairs(keys)
 
 
+def connecting_links(
+    points: DataFrame, keys: Sequence[str], radius_m: float, crowded_sites: int = CROWDED_CELL_SITES
+) -> DataFrame:
+    """Links (`node`, `neighbour`) that connect the same nodes as all near pairs with equal `keys`.
+
+    A covered cell's sites, and the points that reach them all, are linked to just one of them.
+    """
+    sites = points.withColumnsRenamed({"node": "neighbour", "point": "site_point"})
+    found = _search(points, sites, keys, radius_m, crowded_sites, nearest_only=False)
+    links = found.pairs(keys).select("node", "neighbour")
+    if found.covered is None:
+        return links
+    cell = [*keys, "cell"]
+    cells = found.covered.select(*cell).distinct()
+    inside = skew_join(found.members, cells, cell, "left_semi").select(*cell, "neighbour")
+    centres = inside.groupBy(*cell).agg(F.min("neighbour").alias("neighbour"))
+    spokes = found.covered.select(*cell, "node").union(inside).distinct()
+    return links.unionByName(skew_join(spokes, centres, cell).drop(*cell))
+
+
 def _search(
     probes: DataFrame,
     sites: DataFrame,

@@ -12,45 +12,21 @@ from highstreet.operators.businesses import business_category_lists, business_po
 from highstreet.operators.overlaps import overlapping_weight
 from highstreet.operators.ranking import numbered, top_per_group
 from highstreet.operators.rules import all_present
-from highstreet.operators.skew import skew_join, spread, tiled_join
+from highstreet.operators.same_place import suspected_duplicates
+from highstreet.operators.skew import skew_join, tiled_join
 from highstreet.sources import sinks
 from highstreet.sources.readers import read_table
 from highstreet.workspace import materialize
 
-# In cells this many times as wide as the radius, most listings need to look at their own only.
-_DUPLICATE_CELL_RADII = 16
-
 
 def duplicate_business_listings(
     spark: SparkSession, data_dir: str, radius_m: float = 100
 ) -> DataFrame:
     """Pairs of ids that are probably one place: close together, and named alike but for a typo.
 
-    Names are compared by their letters and digits. Two that differ by one edit become equal when
-    at most one character is deleted from each, so listings meet only if they share such a variant
-    as well as a grid cell. A crowded street of different names produces no comparisons.
+    Names are compared by their letters and digits, and may differ by one edit.
     """
-    plain_name = F.regexp_replace(F.lower("name"), "[^a-z0-9]+", "").alias("name")
-    listings = (
-        spread(read_table(spark, data_dir, "businesses"))
-        .where(F.col("business_id").isNotNull() & geo.has_position())
-        .select("business_id", plain_name, geo.point().alias("point"))
-        .where(F.col("name") != "")
-    )
-    side_m = _DUPLICATE_CELL_RADII * radius_m
-    entries = (
-        listings.withColumn("cell", F.explode(geo.cells_around(F.col("point"), radius_m, side_m)))
-        .withColumn("deleted", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
-        .select(
-            F.xxhash64("cell", F.overlay("name", F.lit(""), "deleted", 1)).alias("variant"),
-            F.struct(*listings.columns).alias("listing"),
-        )
-    )
-    id_hash = F.xxhash64("listing.business_id")
-    contested = entries.groupBy("variant").agg((F.min(id_hash) < F.max(id_hash)).alias("shared"))
-    suspects = materialize(
-        skew_join(entries, contested.where("shared"), "variant", "left_semi").distinct(), "suspects"
-    )
+    suspects = suspected_duplicates(read_table(spark, data_dir, "businesses"), radius_m)
     return (
         tiled_join(suspects.toDF("variant", "a"), suspects.toDF("variant", "b"), "variant")
         .where(F.col("a.business_id") < F.col("b.business_id"))
@@ -136,13 +112,8 @@ def business_districts(
     cubes = in_cubes.groupBy("cube").agg(F.min("number").alias("node"))
     places = materialize(skew_join(in_cubes, cubes, "cube").drop("cube", "number"), "places")
 
-    probes = materialize(places.select("node", "point").distinct(), "points")
-    sites = probes.toDF("neighbour", "site_point")
-    found = proximity.surroundings(probes, sites, radius_m, crowded_sites)
-    links = found.pairs().select("node", "neighbour")
-    if found.covered is not None:
-        links = links.unionByName(_links_through_covered_cells(found))
-
+    points = materialize(places.select("node", "point").distinct(), "points")
+    links = proximity.connecting_links(points, [], radius_m, crowded_sites)
     labels = graph.connected_components(simple_edges(links))
     districts = graph.name_groups(places, labels, "business_id", "district")
     large = F.col("district_size") >= min_businesses
@@ -214,12 +185,3 @@ def _nearest_rivals(
     )
     itself = F.col("is_open") & (F.col("point") == F.col("site_point"))
     return candidates.where(F.col("weight") > itself.cast("int")).select("spot", "distance_m")
-
-
-def _links_through_covered_cells(found: proximity.Surroundings) -> DataFrame:
-    """Link a covered cell's sites, and the probes that reach them all, to one of those sites."""
-    cells = found.covered.select("cell").distinct()
-    inside = skew_join(found.members, cells, "cell", "left_semi").select("cell", "neighbour")
-    centres = inside.groupBy("cell").agg(F.min("neighbour").alias("neighbour"))
-    spokes = found.covered.select("cell", "node").union(inside).distinct()
-    return skew_join(spokes, centres, "cell").drop("cell")
