@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from highstreet.functions.opening_hours import is_open_at, minute_of_week
-from highstreet.functions.times import weekday_name
+from highstreet.functions.times import exact_times, weekday_name
 from highstreet.operators.businesses import business_categories, business_schedules
 from highstreet.operators.checkins import (
     busiest,
@@ -23,6 +23,7 @@ from highstreet.operators.ranking import top_per_group
 from highstreet.operators.skew import skew_join, spread
 from highstreet.reports import inputs
 from highstreet.sources.readers import read_table
+from highstreet.workspace import WorkingTable
 
 
 def business_visit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,19 +84,32 @@ def trending_businesses(
 ) -> DataFrame:
     """Each city's businesses whose check-ins rose most in the latest period over the one before.
 
-    The latest day is found by a scan of its own, so that only the two periods are shuffled.
+    The lists are read once. Of each, only the two periods before its own last check-in are kept,
+    because the latest day of all is no earlier than that.
     """
-    check_ins = inputs.check_ins(spark, data_dir)
-    latest_day = check_ins.agg(F.max("check_in_date")).scalar()
+    times = F.explode(F.array(exact_times("date"))).alias("times")
+    days = WorkingTable(
+        count_by(
+            inputs.checkin_lists(spark, data_dir)
+            .where(F.col("business_id").isNotNull())
+            .select("business_id", times)
+            .withColumn("own_last", F.array_max("times"))
+            .select("business_id", "own_last", F.explode("times").alias("time"))
+            .where(F.date_diff("own_last", "time") < 2 * period_days),
+            F.col("time").cast("date").alias("day"),
+        ),
+        "latest-days",
+        latest=F.max("day"),
+    )
     recent = F.col("age") < period_days
     gain = F.col("recent_check_ins") - F.col("earlier_check_ins")
     rising = (
-        check_ins.withColumn("age", F.date_diff(latest_day, "check_in_date"))
+        days.rows.withColumn("age", F.date_diff(F.lit(days.metrics["latest"]), "day"))
         .where(F.col("age") < 2 * period_days)
         .groupBy("business_id")
         .agg(
-            F.count_if(recent).alias("recent_check_ins"),
-            F.count_if(~recent).alias("earlier_check_ins"),
+            F.sum(F.when(recent, F.col("check_ins")).otherwise(0)).alias("recent_check_ins"),
+            F.sum(F.when(recent, 0).otherwise(F.col("check_ins"))).alias("earlier_check_ins"),
         )
         .where(gain > 0)
         .join(inputs.cities(spark, data_dir), "business_id")
