@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,20 +11,29 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def get_session(
     app_name: str = "highstreet", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return the running session or start one. Master and resources are left to spark-submit.
 
-    A new session serves no web page unless `settings` switch it on.
+    A new session serves no web page unless `settings` switch it on. A session that cannot split
+    the hot key of a join gets a warning.
     """
     active = SparkSession.getActiveSession()
     defaults = {} if active else {"spark.app.name": app_name, "spark.ui.enabled": "false"}
-    return SparkSession.builder.config(map=defaults | dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.config(map=defaults | dict(settings or {})).getOrCreate()
+    for setting in _SKEW_SETTINGS:
+        if spark.conf.get(setting).lower() != "true":
+            logger.warning("%s is off, so one task will join all rows of a hot key.", setting)
+    return spark
 
 
 @contextmanager
