@@ -7,7 +7,8 @@ of that radius around each of its segments, and is compared in full with what th
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import combinations, pairwise, repeat
 
@@ -26,7 +27,9 @@ from highstreet.workspace import WorkingTable, materialize
 
 _BITS = 64
 _HASH_SEED = 42
-_HASHES_PER_COUNT = 1 << 15
+# A tile has about half as many words at most, so its votes fit 16 bits.
+_TILE_BYTES = 1 << 16
+_WHITE_SPACE = re.compile(rb"\s")
 # A bucket holds the fingerprints that came for one `value` of the bits outside the mask `free`.
 _BUCKET = ["free", "value"]
 
@@ -117,15 +120,30 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
-    # On bytes, `lower` and `split` know only A-Z and ASCII white space.
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-    votes = np.zeros(_BITS, np.int64)
-    for start in range(0, len(hashes), _HASHES_PER_COUNT):
-        some = hashes[start : start + _HASHES_PER_COUNT].view(np.uint8)
-        votes += np.unpackbits(some, bitorder="little").reshape(-1, _BITS).sum(0, np.uint16)
-    return 2 * votes > len(hashes)
+    votes, total = np.zeros(_BITS, np.int64), 0
+    for words in _word_tiles(text, shingle_words):
+        shifted = (words[at:] for at in range(min(shingle_words, len(words))))
+        shingles = map(b" ".join, zip(*shifted))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, _BITS)
+        votes += bits.sum(0, np.uint16)
+        total += len(hashes)
+    return 2 * votes > total
+
+
+def _word_tiles(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """The words in short lists, which overlap so that each shingle lies in exactly one of them."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        border = _WHITE_SPACE.search(text, start + _TILE_BYTES)
+        end = border.end() if border else len(text)
+        # On bytes, `lower` and `split` know only A-Z and ASCII white space.
+        words, start = words + text[start:end].lower().split(), end
+        if len(words) >= shingle_words:
+            yield words
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if is_short:
+        yield words
 
 
 def _hamming_balls(segments: int, radius: int) -> Column:

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from highstreet.llm import queries
-from highstreet.llm.simhash import near_links
+from highstreet.llm.simhash import find_near_duplicates, near_links
 from tests.llm import brute_force
 from tests.llm.corpus import in_order, odd_documents
 from tests.support.comparing import rows
@@ -25,6 +25,15 @@ def test_fingerprints_and_groups_equal_brute_force(spark, corpus, without_broadc
     assert {(202, 27), (203, 27), (100, -7)} <= {(row[0], row[2]) for row in expected}
 
 
+def test_shingles_run_across_any_stretch_of_a_long_text(spark):
+    gap = " " * 100_000
+    texts = [gap, f"one{gap}two", f"a b C{gap}d{gap}e\x0bf", "x" * 100_000 + " y", "z " * 100_000]
+    documents = spark.createDataFrame(enumerate(texts), "doc_id long, text string").coalesce(1)
+    assert rows(find_near_duplicates(documents), "doc_id", "fingerprint") == [
+        (number, signed(brute_force.simhash(text))) for number, text in enumerate(texts)
+    ]
+
+
 @pytest.mark.parametrize(("distance", "segments"), [(3, 2), (3, 4), (5, 2), (0, 2)])
 def test_links_connect_exactly_the_near_fingerprints(spark, distance, segments):
     draw, values = random.Random(distance), [0, 2**64 - 1, 2**63]
