@@ -31,8 +31,8 @@ class Surroundings:
     """What lies within the radius of each probe. Every such site is reported exactly once.
 
     `opened` has the columns of a probe and a `cell` whose sites it must be compared with. `covered`
-    has those of a probe and a `cell` whose sites are all in range, and is None if nothing is
-    crowded. `members` has the sites of every `cell`.
+    has those of a probe and a `cell` whose sites are all in range, and is None if there is no such
+    cell. `members` has the sites of every `cell`.
     """
 
     opened: DataFrame
@@ -57,10 +57,21 @@ class Surroundings:
 
 
 def surroundings(
-    probes: DataFrame, sites: DataFrame, radius_m: float, crowded_sites: int = CROWDED_CELL_SITES
+    probes: DataFrame,
+    sites: DataFrame,
+    radius_m: float,
+    crowded_sites: int = CROWDED_CELL_SITES,
+    site_items: str | None = None,
 ) -> Surroundings:
-    """All sites within `radius_m` of each probe."""
-    return _search(probes, sites, [], radius_m, crowded_sites, nearest_only=False)
+    """All sites within `radius_m` of each probe.
+
+    For `pairs_by_item`, name the sites' array column in `site_items`. A probe then meets the sites
+    of one item at a time, so a cell is crowded only if too many of its sites have the same item.
+    Sites without an item may be left out.
+    """
+    return _search(
+        probes, sites, [], radius_m, crowded_sites, nearest_only=False, site_items=site_items
+    )
 
 
 def nearest_candidates(
@@ -104,6 +115,7 @@ def _search(
     radius_m: float,
     crowded_sites: int,
     nearest_only: bool,
+    site_items: str | None = None,
 ) -> Surroundings:
     side_m = widest_m = 2.0 * radius_m
     members = sites.withColumn("parent", geo.cell_of(F.col("site_point"), side_m))
@@ -114,7 +126,7 @@ def _search(
     while True:
         members = members.withColumn("cell", geo.cell_of(F.col("site_point"), side_m))
         all_members.append(members.drop("parent"))
-        cells = WorkingTable(_boxes(members, keys), "cells", fullest=F.max("sites"))
+        cells = WorkingTable(_boxes(members, keys, site_items), "cells", fullest=F.max("sites"))
         visits = _within_reach(skew_join(visits, cells.rows, [*keys, "parent"]), radius_m)
         if nearest_only:
             visits = _not_outdone(visits, probes.columns)
@@ -125,8 +137,11 @@ def _search(
         crowded = F.col("sites") > crowded_sites
         whole = (F.col("farthest_m") <= radius_m) & (crowded | F.lit(side_m < widest_m))
         whole = whole & F.lit(not nearest_only)
-        level = WorkingTable(visits, "visits", undecided=F.count_if(crowded & ~whole))
-        covered.append(level.rows.where(whole))
+        level = WorkingTable(
+            visits, "visits", covered=F.count_if(whole), undecided=F.count_if(crowded & ~whole)
+        )
+        if level.metrics["covered"]:
+            covered.append(level.rows.where(whole))
         opened.append(level.rows.where(~crowded & ~whole))
         if not level.metrics["undecided"]:
             break
@@ -144,13 +159,26 @@ def _search(
     return Surroundings(together(opened), together(covered) if covered else None, members, radius_m)
 
 
-def _boxes(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each cell's number of `sites`, and the corners `low` and `high` of the box around them."""
-    corners = (
-        F.struct(*(extreme(f"site_point.{axis}").alias(axis) for axis in geo.AXES)).alias(name)
+def _boxes(members: DataFrame, keys: Sequence[str], site_items: str | None) -> DataFrame:
+    """Each cell's number of `sites`, and the corners `low` and `high` of the box around them.
+
+    With `site_items`, `sites` counts only those that have the cell's commonest item.
+    """
+    cell = [*keys, "parent", "cell"]
+    corners = [
+        F.struct(*(extreme(f"{name}.{axis}").alias(axis) for axis in geo.AXES)).alias(name)
         for name, extreme in (("low", F.min), ("high", F.max))
+    ]
+    points = members.withColumns({"low": F.col("site_point"), "high": F.col("site_point")})
+    if site_items is None:
+        return points.groupBy(*cell).agg(F.count("*").alias("sites"), *corners)
+    return (
+        points.withColumn("item", F.explode(site_items))
+        .groupBy(*cell, "item")
+        .agg(F.count("*").alias("sites"), *corners)
+        .groupBy(*cell)
+        .agg(F.max("sites").alias("sites"), *corners)
     )
-    return members.groupBy(*keys, "parent", "cell").agg(F.count("*").alias("sites"), *corners)
 
 
 def _within_reach(visits: DataFrame, radius_m: float) -> DataFrame:

@@ -71,7 +71,7 @@ def nearby_competitors(
         *(F.col(name).alias(f"site_{name}") for name in ("spot", "point", "categories")), "weight"
     )
 
-    found = proximity.surroundings(probes, rivals, radius_m, crowded_sites)
+    found = proximity.surroundings(probes, rivals, radius_m, crowded_sites, "site_categories")
     someone_else = (F.col("spot") != F.col("site_spot")) | (F.col("weight") > 1)
     first_shared = F.array_min(F.array_intersect("categories", "site_categories"))
     tallies = [

@@ -37,6 +37,21 @@ def test_crowded_cells_give_the_same_as_comparing_all(spark, crowded_dir, report
     assert_meets_spec(report, spark, crowded_dir, crowded_sites=20)
 
 
+def test_crowds_of_one_category_give_the_same_as_comparing_all(spark, crowded_dir):
+    assert_meets_spec(places.nearby_competitors, spark, crowded_dir, crowded_sites=3)
+
+
+@pytest.mark.parametrize(("kinds", "is_crowded"), [(1, True), (20, False)])
+def test_a_cell_is_crowded_by_its_commonest_item(spark, kinds, is_crowded):
+    listed = [(at, [f"kind{at % kinds}"], at * METRE, 30.0) for at in range(40)]
+    columns = "id int, kinds array<string>, latitude double, longitude double"
+    probes = frame(spark, columns, listed).select("id", "kinds", geo.point().alias("point"))
+    sites = probes.toDF("site", "site_kinds", "site_point")
+    found = proximity.surroundings(probes, sites, 500, crowded_sites=5, site_items="site_kinds")
+    assert (found.covered is not None) == is_crowded
+    assert found.pairs_by_item("kinds", "site_kinds").count() == (0 if is_crowded else 80)
+
+
 def test_neighbours_without_a_shared_category_are_never_paired(spark):
     listed = [("a", ["X", "Y"], 0, 0), ("b", ["Y"], 0, METRE), ("c", ["Z"], METRE, 0)]
     columns = "id string, kinds array<string>, latitude double, longitude double"
