@@ -6,6 +6,8 @@ Businesses are ranked by BM25 (Robertson and Zaragoza, "The probabilistic releva
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from highstreet.operators.skew import skew_join
 from highstreet.reports import inputs
 from highstreet.sources import files, sinks
 from highstreet.sources.readers import read_table
-from highstreet.workspace import scratch_path
+from highstreet.workspace import WorkingTable, scratch_path
 
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 # Part of the stored layout: an index must be searched with the number that it was built with.
 _WORD_BUCKETS = 32
+# One task sorts the postings of a file.
+_POSTINGS_PER_FILE = 500_000
 _COLUMNS = {
     "postings": "business_id string, word string, occurrences long, bucket int",
     "lengths": "business_id string, length long",
@@ -36,15 +40,16 @@ class TextIndex:
     def build(self, reviews: DataFrame, tips: DataFrame) -> None:
         """Index all words of all texts that name a business. The index must not exist yet."""
         sinks.require_absent(self._spark, self._folders.values())
+        counts = WorkingTable(business_words(reviews, tips), "business-words")
+        parts = math.ceil(counts.size / (_WORD_BUCKETS * _POSTINGS_PER_FILE)) or 1
+        file = F.col("bucket") * parts + F.pmod(F.xxhash64("business_id"), F.lit(parts))
         postings = (
-            business_words(reviews, tips)
-            .withColumn("bucket", _bucket())
-            .hint("rebalance", "bucket")
+            counts.rows.withColumn("bucket", _bucket())
+            .repartitionById(_WORD_BUCKETS * parts, file.cast("int"))
             .sortWithinPartitions("bucket", "word")
         )
         sinks.write(postings, self._folders["postings"], "parquet", partition_by=["bucket"])
-        length = F.sum("occurrences").alias("length")
-        lengths = self._read("postings").groupBy("business_id").agg(length)
+        lengths = counts.rows.groupBy("business_id").agg(F.sum("occurrences").alias("length"))
         sinks.write(lengths, self._folders["lengths"], "parquet")
 
     def search(self, searches: DataFrame) -> DataFrame:

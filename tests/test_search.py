@@ -1,13 +1,17 @@
 """The text index and its ranking."""
 
 import math
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
+from highstreet.operators.reviews import business_words
 from highstreet.reports.search import TextIndex, business_text_search
 from highstreet.sources.sinks import OutputExistsError
 from tests.support.comparing import plan_of, rows
-from tests.support.tables import frame, listing, review, tip
+from tests.support.measuring import measured
+from tests.support.tables import frame, listing, review, table, tip
 
 
 def test_scores_are_bm25_and_later_searches_need_only_the_index(spark, tables, tmp_path):
@@ -38,3 +42,24 @@ def test_scores_are_bm25_and_later_searches_need_only_the_index(spark, tables, t
     assert data_dir not in plan_of(later)
     with pytest.raises(OutputExistsError):
         business_text_search(spark, data_dir, path)
+
+
+def test_postings_are_shared_out_however_few_partitions_are_set(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 1)
+    words = list(map("".join, product(ascii_lowercase, repeat=2)))
+    tips = [tip(" ".join(words), business_id=str(number)) for number in range(50)]
+    index = TextIndex(spark, str(tmp_path / "index"))
+    with measured(spark) as usage:
+        index.build(table(spark, "reviews", [review("r")]), table(spark, "tips", tips))
+    assert usage.rows_per_task < len(tips) * len(words) / 10
+
+
+def test_more_text_is_counted_by_more_tasks_even_within_one_business(spark):
+    reviews = [review(str(number), business_id="big", text="soup, Soup") for number in range(200)]
+    reviews += [review(name, business_id="small", text="soup") for name in "ab"]
+    tips = [tip("soup", business_id=name) for name in ("big", "small", None)]
+    counts = business_words(
+        table(spark, "reviews", reviews * 2), table(spark, "tips", tips * 3), task_bytes=100
+    )
+    assert rows(counts) == [("big", "soup", 403), ("small", "soup", 5)]
+    assert counts.rdd.getNumPartitions() > 40
