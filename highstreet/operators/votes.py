@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from highstreet.operators.ranking import shortlists, top_per_group, with_position
+from highstreet.operators.relay import relay
 from highstreet.operators.skew import skew_join, tiled_join
 from highstreet.sources import sinks
-from highstreet.workspace import WorkingTable
+from highstreet.workspace import WorkingTable, materialize
 
 # A panel has at most this many members, whose numbers of likes differ by at most this factor.
 _PANEL_SIZE, _PANEL_SPREAD = 16, 16
@@ -28,46 +29,74 @@ def best_liked_by_friends(
     if it knows part of it, and the panel's votes on other candidates are looked up. Whatever is
     left out ranks below all of that head, so the result is exact.
     """
-    candidates = _candidates(friends, known, top, prolific).where(F.col("votes") >= min_votes)
-    best = top_per_group(candidates, ["node"], [F.desc("votes"), "item"], top)
+    candidates = _candidates(friends, known, top, prolific, min_votes)
+    enough = candidates.where(F.col("votes") >= min_votes)
+    best = top_per_group(enough, ["node"], [F.desc("votes"), "item"], top)
     return best.select("node", "place", "item", "votes")
 
 
-def _candidates(friends: DataFrame, known: DataFrame, top: int, prolific: int) -> DataFrame:
+def _candidates(
+    friends: DataFrame, known: DataFrame, top: int, prolific: int, min_votes: int
+) -> DataFrame:
     """The `votes` of friends for each `node` and unknown `item` that may reach its top."""
     likes = known.where("liked").select(F.col("node").alias("neighbour"), "item")
-
-    def unknown(*offers: DataFrame) -> DataFrame:
-        return (
-            sinks.stack([*offers, known])
-            .groupBy("node", "item")
-            .agg(F.count("neighbour").alias("votes"), F.count("liked").alias("own"))
-            .where(F.col("own") == 0)
-        )
-
+    own = known.select("node", "item", F.lit(True).alias("is_known"))
     panels = WorkingTable(_panels(friends, likes, prolific), "panels")
     if not panels.size:
-        return unknown(skew_join(friends, likes, "neighbour"))
+        offered = relay(friends, likes, own).withColumn("panel_size", F.lit(0))
+        return _contenders(offered, top, min_votes)
 
     members = panels.rows.select("panel").distinct().withColumn("neighbour", F.explode("panel"))
-    panel_votes = with_position(
+    panel_votes = materialize(
         tiled_join(members, likes, "neighbour")
         .groupBy("panel", "item")
         .agg(F.count("*").alias("panel_votes")),
-        "panel",
-        [F.desc("panel_votes"), "item"],
+        "panel-votes",
+    )
+    # An item that no other friend offers needs all of its votes from the panel.
+    sufficient = panel_votes.where(F.col("panel_votes") >= min_votes)
+    ranked = with_position(sufficient, "panel", [F.desc("panel_votes"), "item"])
+    large = panels.rows.where(F.size("panel") >= min_votes)
+    requests = large.join(known.groupBy("node").count(), "node", "left")
+    panel_size = F.zeroifnull(F.array_size("panel")).alias("panel_size")
+    heads = shortlists(requests, ranked, "panel", F.zeroifnull("count") + top).select(
+        "node", "item", F.lit(False).alias("is_known"), panel_size
     )
-    requests = panels.rows.join(known.groupBy("node").count(), "node", "left")
-    heads = shortlists(requests, panel_votes, "panel", F.zeroifnull("count") + top)
 
     on_panel = F.array_contains("panel", F.col("neighbour")).eqNullSafe(True)
-    others = skew_join(friends, panels.rows, "node", "left").where(~on_panel).drop("panel")
-    candidates = unknown(tiled_join(others, likes, "neighbour"), heads)
-    candidates = skew_join(candidates, panels.rows, "node", "left")
+    others = skew_join(friends, panels.rows, "node", "left").where(~on_panel)
+    others = materialize(others.select("node", "neighbour", panel_size), "other-friends")
+    offered = relay(others, likes, sinks.stack([own, materialize(heads, "heads")]))
+    candidates = skew_join(_contenders(offered, top, min_votes), panels.rows, "node", "left")
     candidates = skew_join(candidates, panel_votes, ["panel", "item"], "left")
     return candidates.withColumn("votes", F.col("votes") + F.zeroifnull("panel_votes"))
 
 
+def _contenders(offered: DataFrame, top: int, min_votes: int) -> DataFrame:
+    """The `votes` from outside the panel, for the items that the panel could lift into the top.
+
+    The others would trail `top` items even with all of the panel's votes, so they never leave the
+    task that counted them.
+    """
+    most = F.col("votes") + F.col("panel_size")
+    standings = Window.partitionBy("node", "shard").orderBy(F.desc("votes"), "item")
+    so_far = standings.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_votes, last_item = (F.nth_value(name, top).over(so_far) for name in ("votes", "item"))
+    loses_tie = (F.col("item") > last_item).cast("int")
+    return (
+        offered.groupBy("node", "shard", "item")
+        .agg(
+            F.count_if(F.isnull("is_known")).alias("votes"),
+            F.bool_or("is_known").eqNullSafe(True).alias("is_own"),
+            F.max("panel_size").alias("panel_size"),
+        )
+        .where(~F.col("is_own") & (most >= min_votes))
+        .withColumn("needed", F.zeroifnull(last_votes + loses_tie))
+        .where(most >= F.col("needed"))
+        .select("node", "item", "votes")
+    )
+
+
 def _panels(friends: DataFrame, likes: DataFrame, prolific: int) -> DataFrame:
     """The `panel` of each `node` that has prolific friends.
 

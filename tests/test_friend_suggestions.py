@@ -1,8 +1,13 @@
 """Suggesting people by their mutual friends."""
 
+import random
+
+import pytest
+
 from highstreet.network.word_of_mouth import people_you_may_know
 from highstreet.specs import spec_sql
-from tests.support.comparing import differences, run_sql
+from tests.support.comparing import assert_meets_spec, differences, run_sql
+from tests.support.measuring import measured
 from tests.support.tables import profile
 
 
@@ -21,3 +26,18 @@ def test_friends_of_hubs_are_counted_exactly_without_being_paired(spark, tables)
     of_first = sorted(row[1:] for row in zip(*found.to_pydict().values()) if row[0] == "u00")
     assert of_first == [(1, "u19", 3), (2, "u02", 2), (3, "u03", 2), (4, "u04", 2), (5, "u05", 2)]
     assert differences(found, run_sql(spec_sql(people_you_may_know), data_dir)) == []
+
+
+def test_friends_of_friends_are_not_shuffled_one_by_one(spark, tables):
+    chance, users = random.Random(1), [f"u{number}" for number in range(2000)]
+    data_dir = tables(user_profiles=[profile(user, *chance.sample(users, 30)) for user in users])
+    with measured(spark) as usage:
+        assert_meets_spec(people_you_may_know, spark, data_dir)
+    assert usage.shuffled_rows < len(users) * 60 * 60 / 5
+
+
+@pytest.mark.parametrize("prolific", [6, 14])
+def test_candidates_that_only_prolific_friends_lift_into_the_top_are_kept(spark, tables, prolific):
+    chance, users = random.Random(2), [f"u{number}" for number in range(80)]
+    profiles = [profile(user, *chance.sample(users, chance.randrange(12))) for user in users]
+    assert_meets_spec(people_you_may_know, spark, tables(user_profiles=profiles), prolific=prolific)
