@@ -40,15 +40,29 @@ def _candidates(
 ) -> DataFrame:
     """The `votes` of friends for each `node` and unknown `item` that may reach its top."""
     likes = known.where("liked").select(F.col("node").alias("neighbour"), "item")
-    own = known.select("node", "item", F.lit(True).alias("is_known"))
-    panels = WorkingTable(_panels(friends, likes, prolific), "panels")
+    counts = materialize(
+        known.groupBy("node").agg(F.count("*").alias("count"), F.count_if("liked").alias("likes")),
+        "known-counts",
+    )
+    like_counts = counts.where("likes > 0").select("node", "likes").toDF("neighbour", "count")
+    # Stored apart, so that Spark knows how few they are before it shuffles what they are joined to.
+    keen = materialize(like_counts.where(F.col("count") > prolific), "keen")
+
+    # A node's likes reach it as lists, over a link to itself. Only the rest travels item by item.
+    is_known = F.lit(True).alias("is_known")
+    loops = like_counts.select(F.col("neighbour").alias("node"), "neighbour", is_known)
+    looped = F.col("liked").eqNullSafe(True) & F.isnotnull("node")
+    own = known.where(~looped).select("node", "item", is_known)
+
+    panels = WorkingTable(_panels(friends, keen), "panels")
     if not panels.size:
-        offered = relay(friends, likes, own).withColumn("panel_size", F.lit(0))
-        return _contenders(offered, top, min_votes)
+        offered = relay(sinks.stack([friends, loops]), likes, own, like_counts)
+        return _contenders(offered.withColumn("panel_size", F.lit(0)), top, min_votes)
 
     members = panels.rows.select("panel").distinct().withColumn("neighbour", F.explode("panel"))
+    keen_likes = materialize(skew_join(likes, keen, "neighbour", "left_semi"), "keen-likes")
     panel_votes = materialize(
-        tiled_join(members, likes, "neighbour")
+        tiled_join(members, keen_likes, "neighbour", keep=materialize)
         .groupBy("panel", "item")
         .agg(F.count("*").alias("panel_votes")),
         "panel-votes",
@@ -57,7 +71,7 @@ def _candidates(
     sufficient = panel_votes.where(F.col("panel_votes") >= min_votes)
     ranked = with_position(sufficient, "panel", [F.desc("panel_votes"), "item"])
     large = panels.rows.where(F.size("panel") >= min_votes)
-    requests = large.join(known.groupBy("node").count(), "node", "left")
+    requests = large.join(counts.drop("likes"), "node", "left")
     panel_size = F.zeroifnull(F.array_size("panel")).alias("panel_size")
     heads = shortlists(requests, ranked, "panel", F.zeroifnull("count") + top).select(
         "node", "item", F.lit(False).alias("is_known"), panel_size
@@ -66,7 +80,8 @@ def _candidates(
     on_panel = F.array_contains("panel", F.col("neighbour")).eqNullSafe(True)
     others = skew_join(friends, panels.rows, "node", "left").where(~on_panel)
     others = materialize(others.select("node", "neighbour", panel_size), "other-friends")
-    offered = relay(others, likes, sinks.stack([own, materialize(heads, "heads")]))
+    own = sinks.stack([own, materialize(heads, "heads")])
+    offered = relay(sinks.stack([others, loops]), likes, own, like_counts)
     candidates = skew_join(_contenders(offered, top, min_votes), panels.rows, "node", "left")
     candidates = skew_join(candidates, panel_votes, ["panel", "item"], "left")
     return candidates.withColumn("votes", F.col("votes") + F.zeroifnull("panel_votes"))
@@ -97,13 +112,12 @@ def _contenders(offered: DataFrame, top: int, min_votes: int) -> DataFrame:
     )
 
 
-def _panels(friends: DataFrame, likes: DataFrame, prolific: int) -> DataFrame:
-    """The `panel` of each `node` that has prolific friends.
+def _panels(friends: DataFrame, keen: DataFrame) -> DataFrame:
+    """The `panel` of each `node` that has prolific friends, whose `count` of likes is in `keen`.
 
     It takes only friends whose likes come near those of the most prolific one, so that counting a
     panel that nobody else shares never costs much more than passing their likes on.
     """
-    keen = likes.groupBy("neighbour").count().where(F.col("count") > prolific)
     advisers = skew_join(friends, keen, "neighbour")
     return (
         top_per_group(advisers, ["node"], [F.desc("count"), "neighbour"], _PANEL_SIZE)

@@ -5,10 +5,12 @@ import random
 import pytest
 
 from highstreet.network.word_of_mouth import people_you_may_know
+from highstreet.operators.votes import best_liked_by_friends
 from highstreet.specs import spec_sql
-from tests.support.comparing import assert_meets_spec, differences, run_sql
+from highstreet.workspace import materialize
+from tests.support.comparing import assert_meets_spec, differences, rows, run_sql
 from tests.support.measuring import measured
-from tests.support.tables import profile
+from tests.support.tables import frame, profile
 
 
 def test_friends_of_hubs_are_counted_exactly_without_being_paired(spark, tables):
@@ -41,3 +43,46 @@ def test_candidates_that_only_prolific_friends_lift_into_the_top_are_kept(spark,
     chance, users = random.Random(2), [f"u{number}" for number in range(80)]
     profiles = [profile(user, *chance.sample(users, chance.randrange(12))) for user in users]
     assert_meets_spec(people_you_may_know, spark, tables(user_profiles=profiles), prolific=prolific)
+
+
+def test_friendships_are_not_shuffled_to_meet_a_few_hubs(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "16k")
+    chance, nodes = random.Random(3), range(1, 5000)
+    pairs = {(node, other) for node in nodes for other in chance.sample(nodes, 8) if other != node}
+    pairs |= {(0, node) for node in nodes[:300]}
+    arcs = pairs | {pair[::-1] for pair in pairs}
+    friends = materialize(frame(spark, "node long, neighbour long", arcs).coalesce(1))
+    known = friends.selectExpr("node", "neighbour AS item", "true AS liked")
+    with measured(spark) as usage:
+        assert best_liked_by_friends(friends, known, 1, 100, 2).collect()
+    assert usage.shuffled_rows < 6 * len(arcs)
+
+
+@pytest.mark.parametrize("prolific", [1, 100])
+def test_null_repeated_and_empty_profiles_add_no_mutual_friend(spark, tables, prolific):
+    square = [profile("a", "b", "c"), profile("d", "b", "c", "c")]
+    odd = [
+        profile(None, "a", "d"),
+        profile("b") | {"friends": None},
+        profile("c") | {"friends": ""},
+        profile("alone", "alone", "unknown"),
+    ]
+    data_dir = tables(user_profiles=[*square, *square, *odd])
+    assert rows(people_you_may_know(spark, data_dir, prolific=prolific)) == [
+        (user, 1, other, 2) for user, other in zip("abcd", "dcba")
+    ]
+
+
+def test_no_profiles_give_no_suggestions(spark, tables):
+    assert rows(people_you_may_know(spark, tables())) == []
+
+
+@pytest.mark.parametrize("prolific", [2, 100])
+def test_a_known_item_is_never_suggested_whether_liked_or_not(spark, prolific):
+    friends = frame(spark, "node long, neighbour long", [(1, 9), (None, 9), (2, 9), (2, None)])
+    opinions = [(10, True), (11, False), (12, None)]
+    known = [(node, *opinion) for node in (1, None) for opinion in opinions]
+    known += [(9, item, True) for item in range(10, 14)]
+    known = frame(spark, "node long, item long, liked boolean", known)
+    best = best_liked_by_friends(friends, known, 4, prolific)
+    assert rows(best, "node", "item") == [(None, 13), (1, 13), (2, 10), (2, 11), (2, 12), (2, 13)]
