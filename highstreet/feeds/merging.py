Read stored check-ins once for all deliveries

Symptom: checkin_counts_incremental read 22.8 million rows to count 2 million check-ins.
Evidence: The dump's check-ins were read back five times, three of them to look them up in empty tables. Each of the four deliveries then scanned nearly all stored check-ins and counts again.
Fix: Store the dump directly and count it from there. Work out what all waiting deliveries change in one pass over the stored tables, then store each as its own batch in order, as before. A stored table skips the lookup while it is new, and the ranking of versions when it reads a single batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 663 -> 509 s, shuffle 2.62 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 2.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2828 -> 1633 s, shuffle 40.47 -> 21.24 GB, spill 0.00 -> 0.00 GB, read 39.99 -> 13.04 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 569 -> 507 s, shuffle 2.62 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 2.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from highstreet.functions.json_lines import has_value, json_fields, well_typed_columns
 from highstreet.operators.checkins import valid_check_ins
 from highstreet.operators.ranking import top_per_group
-from highstreet.operators.skew import spread
+from highstreet.operators.skew import skew_join, spread
 from highstreet.sources import files, schemas, sinks
 from highstreet.sources.readers import read_table
 from highstreet.sources.stored_tables import KeyedTable
@@ -81,20 +81,67 @@ class MonthlyCheckIns:
 
     def merge(self, lists: DataFrame) -> None:
         """Add the check-ins in `lists` that have not been seen before."""
+        if self._seen.last_batch() < 0:
+            # The first batch has nothing to look up, so it is counted from where it is stored.
+            self._remember(valid_check_ins(lists).select(*self._CHECK_IN).distinct(), 0)
+            self._count(self._seen.read(), 0)
+        else:
+            self.apply(self.changes(lists.withColumn("received_at", F.localtimestamp())))
+
+    def changes(self, lists: DataFrame) -> DataFrame:
+        """What the deliveries in `lists` change if they are applied in the order of `received_at`.
+
+        A delivery has a row with the `timestamp` of each check-in that it is the first to bring,
+        and a row with the new totals of each `month_start` among those. The stored tables are read
+        once, however many deliveries there are.
+        """
         last = self._seen.last_batch()
         if self._counts.last_batch() < last:
             # The run before stopped between its two writes.
             self._count(self._seen.read().where(F.col("batch") == last), last)
-        arrived = materialize(valid_check_ins(lists).select(*self._CHECK_IN).distinct(), "arrived")
-        unseen = arrived.join(self._seen.read(only=arrived), self._CHECK_IN, "left_anti")
-        new = materialize(unseen.withColumn("batch", F.lit(last + 1).cast("long")), "unseen")
-        self._seen.upsert(new, last + 1)
-        self._count(new, last + 1)
+
+        earliest = F.min("received_at").alias("received_at")
+        distinct = valid_check_ins(lists).groupBy(*self._CHECK_IN).agg(earliest)
+        arrived = materialize(distinct.where(F.isnotnull("received_at")), "arrived")
+        arrived = arrived.withColumn("month_start", F.trunc("timestamp", "month"))
+        months = materialize(arrived.select(*self._MONTH).distinct(), "months")
+        counted = materialize(self._counts.read(only=months), "counted")
+        new = materialize(self._unseen(arrived, counted), "unseen")
+        both = sinks.stack([new.drop("month_start"), self._totals(new, counted)])
+        return materialize(both.sortWithinPartitions("received_at"), "changes")
+
+    def apply(self, changes: DataFrame) -> None:
+        """Store one delivery's rows of `changes`, after those of all earlier deliveries."""
+        batch = self._seen.last_batch() + 1
+        self._remember(changes.where(F.isnotnull("timestamp")), batch)
+        self._counts.upsert(changes.where(F.isnotnull("month_start")), batch)
 
     def read(self) -> DataFrame:
         """One row per business and month with a check-in."""
         return self._counts.read()
 
+    def _unseen(self, arrived: DataFrame, counted: DataFrame) -> DataFrame:
+        """A check-in after the last of its month is new; only the others are looked up."""
+        earlier = skew_join(arrived, counted, self._MONTH).where("timestamp <= last_check_in")
+        doubtful = materialize(earlier.select(*self._CHECK_IN), "doubtful")
+        return arrived.join(self._seen.read(only=doubtful), self._CHECK_IN, "left_anti")
+
+    def _totals(self, new: DataFrame, counted: DataFrame) -> DataFrame:
+        """Each month after each delivery: its stored row plus the deliveries' sums so far."""
+        added = new.groupBy(*self._MONTH, "received_at").agg(
+            F.count("*").alias("check_ins"), F.max("timestamp").alias("last_check_in")
+        )
+        so_far = Window.partitionBy(*self._MONTH).orderBy(F.asc_nulls_first("received_at"))
+        running = {"check_ins": F.sum("check_ins"), "last_check_in": F.max("last_check_in")}
+        return (
+            sinks.stack([counted, added])
+            .withColumns({name: total.over(so_far) for name, total in running.items()})
+            .where(F.isnotnull("received_at"))
+        )
+
+    def _remember(self, new: DataFrame, batch: int) -> None:
+        self._seen.upsert(new.withColumn("batch", F.lit(batch).cast("long")), batch)
+
     def _count(self, new: DataFrame, batch: int) -> None:
         singles = new.select("business_id", F.trunc("timestamp", "month"), F.lit(1), "timestamp")
         singles = singles.toDF(*self._MONTH, "check_ins", "last_check_in")
@@ -139,21 +186,32 @@ def checkin_lists(lines: DataFrame) -> DataFrame:
     return typed_records(lines, "checkin", {"business_id": "string", "date": "string"})
 
 
-def apply_deliveries(lines: DataFrame, path: str, merge: Callable[[DataFrame], None]) -> None:
+def apply_deliveries(
+    lines: DataFrame,
+    path: str,
+    merge: Callable[[DataFrame], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda waiting: waiting,
+) -> None:
     """Call `merge` with each delivery's lines that the table at `path` has not had yet.
 
     Deliveries come singly in the order of `received_at`, however many wait. Their lines are noted
     as applied afterwards, so a run that stops in between repeats one delivery.
+
+    `prepare` does once, for all waiting lines, what each delivery would repeat. It must keep
+    `received_at`, and `merge` gets each delivery's rows of its result in place of the lines.
     """
     ids = lines.select("line_id")
     applied = KeyedTable(lines.sparkSession, files.child(path, "applied"), ids.schema, ids.columns)
     waiting = lines.join(applied.read(), "line_id", "left_anti")
     waiting = materialize(waiting.sortWithinPartitions("received_at"), "deliveries")
     times = waiting.select(F.col("received_at").cast("string")).distinct().orderBy("received_at")
+    prepared = None
     for (time,) in times.toLocalIterator():
-        delivery = waiting.where(F.col("received_at") == F.lit(time).cast("timestamp_ntz"))
-        merge(delivery)
-        applied.upsert(delivery, applied.last_batch() + 1)
+        if prepared is None:
+            prepared = prepare(waiting)
+        delivered = F.col("received_at") == F.lit(time).cast("timestamp_ntz")
+        merge(prepared.where(delivered))
+        applied.upsert(waiting.where(delivered), applied.last_batch() + 1)
 
 
 def business_feed_upsert(
@@ -180,7 +238,7 @@ def checkin_counts_incremental(
     table = MonthlyCheckIns(spark, path)
     table.start(spread(read_table(spark, data_dir, "checkins")))
     lines = _feed(spark, data_dir, "checkin")
-    apply_deliveries(lines, path, lambda delivery: table.merge(checkin_lists(delivery)))
+    apply_deliveries(lines, path, table.apply, lambda new: table.changes(checkin_lists(new)))
     return table.read()
 
 

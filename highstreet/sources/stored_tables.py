@@ -95,10 +95,10 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, those whose `lookup` columns occur in that table.
 
-        `only` is computed twice, so it should be cheap.
+        `only` is computed twice, unless the table is new, so it should be cheap.
         """
-        if only is None:
-            return self._merged(_live(self._layers()))
+        if only is None or self.last_batch() < 0:
+            return self._merged(_live(self._layers()), only)
         touched = {part for (part,) in only.select(self._part).distinct().collect()}
         return self._merged(_live(self._layers(touched)), only)
 
@@ -116,6 +116,9 @@ class KeyedTable:
         if only is not None:
             wanted = only.select(*self._lookup).distinct()
             versions = skew_join(versions, wanted, self._lookup, "left_semi")
+        if len({layer.batch for layer in layers}) == 1:
+            # Rows of the same batch never replace each other.
+            return versions.drop(_BATCH)
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH))
         current = versions.withColumn(_BATCH, F.rank().over(newest_first)).where(F.col(_BATCH) == 1)
         return current.drop(_BATCH)

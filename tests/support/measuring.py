@@ -1,4 +1,4 @@
-"""How many rows some Spark work shuffled, in all and to each task."""
+"""How many rows some Spark work read, and how many it shuffled, in all and to each task."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Usage:
     """`rows_per_task` is the mean of shuffled rows read, in the stage where that is largest."""
 
+    rows_read: int = 0
     shuffled_rows: int = 0
     rows_per_task: float = 0
 
@@ -35,6 +36,7 @@ def measured(spark: SparkSession) -> Iterator[Usage]:
     # A long session soon forgets the stages that it skipped.
     for number in filter(tracker.getStageInfo, stages):
         stage = engine.statusStore().lastStageAttempt(number)
+        usage.rows_read += stage.inputRecords()
         usage.shuffled_rows += stage.shuffleWriteRecords()
         per_task = stage.shuffleReadRecords() / max(1, stage.numTasks())
         usage.rows_per_task = max(usage.rows_per_task, per_task)

@@ -7,7 +7,8 @@ import pytest
 from highstreet.feeds import merging, validation
 from highstreet.sources import sinks
 from highstreet.sources.stored_tables import KeyedTable
-from tests.support.comparing import rows
+from tests.support.comparing import assert_meets_spec, rows
+from tests.support.measuring import measured
 from tests.support.tables import NOON, feed_line, listing, table, visits
 
 
@@ -90,6 +91,56 @@ def test_check_ins_stored_but_not_counted_are_counted_on_restart(spark, tmp_path
     assert rows(counts.read(), "business_id", "check_ins") == [("a", 1)]
 
 
+def test_stored_check_ins_are_read_once_for_all_deliveries(spark, tables):
+    times = [str(datetime(2020, 6, 1) + timedelta(minutes=at)) for at in range(20_000)]
+    lines = [
+        feed_line(day, "checkin", visits("a", *times[:50], f"2020-07-0{day} 12:00:00"), day)
+        for day in (1, 2, 3)
+    ]
+    data_dir = tables(checkins=[visits("a", *times)], feed_lines=lines)
+    with measured(spark) as usage:
+        assert_meets_spec(merging.checkin_counts_incremental, spark, data_dir)
+    # Once to count them, and once to find those that were resent.
+    assert usage.rows_read < 2.5 * len(times)
+
+
+def test_odd_and_repeated_lists_are_counted_once_or_not_at_all(spark, tables):
+    odd = [visits(None, NOON), visits("b"), visits("b", "junk"), {"business_id": "b", "date": None}]
+    sent = [*odd, "{", *[visits("a", NOON, "2020-06-01 08:00:00", "2020-02-30 08:00:00")] * 2]
+    lines = [feed_line(at, "checkin", content) for at, content in enumerate(sent)]
+    timeless = feed_line(99, "checkin", visits("a", "2020-06-09 09:00:00")) | {"received_at": None}
+    data_dir = tables(checkins=[*odd, *[visits("a", NOON)] * 2], feed_lines=[*lines, timeless])
+    assert rows(merging.checkin_counts_incremental(spark, data_dir)) == [
+        ("a", date(2020, 6, 1), 2, datetime(2020, 6, 1, 12))
+    ]
+    assert_meets_spec(merging.checkin_counts_incremental, spark, tables(feed_lines=lines))
+
+
+@pytest.mark.parametrize(("stop_in", "so_far"), [("counts", (2, 13)), ("applied", (4, 15))])
+def test_a_stopped_run_leaves_whole_deliveries_and_resumes(
+    spark, tables, tmp_path, monkeypatch, stop_in, so_far
+):
+    lines = [
+        feed_line(-day, "checkin", visits("a", *(f"2020-06-01 {at}:00:00" for at in hours)), day)
+        for day, hours in {3: (15, 18), 2: (13, 10, 15), 1: (12, 13)}.items()
+    ]
+    data_dir, path = tables(checkins=[visits("a", NOON)], feed_lines=lines), str(tmp_path)
+    second_delivery = f"/{stop_in}/changes/{2 if stop_in == 'counts' else 1:010d}-"
+
+    def write(frame, folder, *arguments, real=sinks.write, **options):
+        if second_delivery in folder:
+            raise InterruptedError
+        return real(frame, folder, *arguments, **options)
+
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(sinks, "write", write)
+        merging.checkin_counts_incremental(spark, data_dir, path)
+    totals = ["check_ins", "hour(last_check_in)"]
+    assert rows(merging.MonthlyCheckIns(spark, path).read().selectExpr(*totals)) == [so_far]
+    resumed = merging.checkin_counts_incremental(spark, data_dir, path)
+    assert rows(resumed.selectExpr(*totals)) == [(5, 18)]
+
+
 def delivered(spark, folder, line_ids):
     """The batches in which lines are applied, if each came an hour before the one below it."""
     lines = [
