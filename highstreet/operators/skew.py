Stop repeating stages when matching tips with reviews

Symptom: stream_tip_review_match ran 52 stages and shuffled 495 MB for two batches of 756,000 tips and reviews in all.
Evidence: A batch removed copies twice, counted its crowded slots once for each side of the join, and shuffled both sides to join them with that count, which was empty.
Fix: Remove copies only where a batch meets its history. Count crowded slots once ahead of the join and put them into the plan if there are at most 10,000; more are joined as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 596 -> 562 s, shuffle 4.70 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 15.70 -> 9.33 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2205 -> 1779 s, shuffle 28.16 -> 19.03 GB, spill 3.79 -> 2.76 GB, read 94.35 -> 55.39 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1074 -> 742 MB; with hot keys, at 1 GB of input CPU 536 -> 504 s, shuffle 4.23 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 15.71 -> 9.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Narrow rows of a few numbers or ids; this many take some tens of megabytes as a hash table.
 BROADCAST_ROW_LIMIT = 500_000
+# This many take about a megabyte as part of a plan.
+_INLINE_ROW_LIMIT = 10_000
 
 
 def skew_join(
@@ -95,6 +97,17 @@ def broadcast_if_few(frame: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(frame) if allowed else frame
 
 
+def inline_if_few(frame: DataFrame) -> DataFrame:
+    """Compute a narrow table now and make its rows part of the plan; a longer one stays as it is.
+
+    Unlike `materialize` this leaves no files behind, so a stream can do it in every batch.
+    """
+    head = frame.limit(_INLINE_ROW_LIMIT + 1).toArrow()
+    if head.num_rows > _INLINE_ROW_LIMIT:
+        return frame
+    return frame.sparkSession.createDataFrame(head, frame.schema)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small scan that might not keep all cores busy to all of them.
 

@@ -100,7 +100,7 @@ def remembering(rows: DataFrame, folder: str, seen: KeyedTable, step: Step) -> S
     """Like `appending`, but `step` gets `with_history` of each batch. `seen` stores all rows."""
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived.distinct()) as distinct, cached(with_history(distinct, seen)) as known:
+        with cached(arrived), cached(with_history(arrived, seen)) as known:
             append_once(step(known), result_folder(folder), batch)
             seen.upsert(known.where("is_new"), batch)
 
@@ -158,7 +158,8 @@ def _batch_by_batch(
 
 
 def _none_of(stream: DataFrame) -> DataFrame:
-    return stream.sparkSession.createDataFrame([], stream.schema)
+    # The limit shows the optimiser that it is empty, so a step that looks at it starts no task.
+    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
 
 
 def _appended(shape: DataFrame, folder: str) -> DataFrame:

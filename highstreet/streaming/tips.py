@@ -9,7 +9,7 @@ from highstreet.functions.english import english_polarity
 from highstreet.functions.times import clock_seconds, exact_time
 from highstreet.operators.rules import all_present
 from highstreet.operators.sentiment import Sentiment, label_texts
-from highstreet.operators.skew import tiled_join
+from highstreet.operators.skew import inline_if_few, tiled_join
 from highstreet.operators.tips import clean_tips
 from highstreet.sources import files, sinks
 from highstreet.sources.stored_tables import KeyedTable
@@ -59,7 +59,7 @@ def review_match_job(
         tipped = known.where("is_tip").selectExpr("slot", "time AS tipped_at", "is_new AS new_tip")
         gap = clock_seconds(F.col("tipped_at")) - clock_seconds(F.col("time"))
         return (
-            tiled_join(tipped, known.where("NOT is_tip"), "slot")
+            tiled_join(tipped, known.where("NOT is_tip"), "slot", keep=inline_if_few)
             .where((F.col("new_tip") | F.col("is_new")) & (F.abs(gap) <= limit))
             .select("review_id", "tipped_at", "slot.*", "stars", gap.alias("gap_seconds"))
             .drop("block")

@@ -72,6 +72,13 @@ def test_a_tiled_join_is_whole_and_spreads_a_big_key(spark, without_broadcasts):
     assert max(Counter(row[3] for row in found).values()) < len(found) / 4
 
 
+@pytest.mark.parametrize(("size", "inlined"), [(0, True), (10_000, True), (10_002, False)])
+def test_only_a_short_table_is_inlined_and_none_is_cut(spark, size, inlined):
+    result = skew.inline_if_few(spark.range(size))
+    assert ("LocalTableScan" in plan_of(result)) == inlined
+    assert rows(result) == [(number,) for number in range(size)]
+
+
 def test_a_hot_key_is_split_when_joined_with_its_own_totals(spark, configure, without_broadcasts):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")

@@ -12,6 +12,7 @@ from highstreet.sources.stored_tables import KeyedTable
 from highstreet.streaming import checkins, reviews, tips
 from highstreet.streaming.runner import read_arrivals, with_history
 from tests.support.comparing import plan_of, rows
+from tests.support.measuring import measured
 from tests.support.tables import NOON, frame, listing, review, table, tip, visits, write_export
 
 
@@ -141,3 +142,31 @@ def test_tips_and_reviews_meet_whichever_arrives_first(feed):
         [review("second"), review("second"), review("first", business_id="c")],
     )
     assert rows(result, "review_id", "gap_seconds") == [("first", 0), ("second", -86_400)]
+
+
+def test_a_batch_of_tips_and_reviews_is_not_shuffled_over_and_over(spark, feed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    job = feed(tips.review_match_job, "tip", "review")
+    job.deliver([tip(user_id="u0")], [review("first")])
+    written = [review(str(number), user_id=f"u{number}") for number in range(3000)]
+    with measured(spark) as usage:
+        assert rows(job.deliver([tip(user_id="u1")], written), "review_id") == [("0",), ("1",)]
+    assert len(written) < usage.shuffled_rows < 7 * len(written)
+
+
+def test_odd_rows_and_copies_add_no_match_even_in_a_crowded_slot(feed):
+    gaps = range(1500)
+    crowd = [tip(date=str(at(2) + timedelta(seconds=gap))) for gap in gaps]
+    unrated = review("unrated", date=str(at(2)), stars=None)
+    blanks = [{name: None} for name in ("user_id", "business_id", "date")]
+    odd_tips = [crowd[0] | blank for blank in blanks]
+    odd_reviews = [unrated | blank | {"review_id": str(blank)} for blank in blanks]
+
+    job = feed(tips.review_match_job, "tip", "review")
+    assert rows(job.deliver(odd_tips, odd_reviews)) == []
+    job.deliver(crowd[:1200] * 2, [unrated, unrated])
+    job.crash()
+    result = job.deliver([*crowd[1000:], *odd_tips], [unrated, *odd_reviews])
+    assert rows(result, "review_id", "stars", "gap_seconds") == [
+        ("unrated", None, gap) for gap in gaps
+    ]
